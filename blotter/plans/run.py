@@ -39,41 +39,52 @@ class ReportRunError(RuntimeError):
     """A report of the run failed; no catalog table was changed."""
 
 
-def run_reports(
+def stage_summary(raw: DataFrame, staging_dir: str, hour_mode: str = "compat",
+                  band: tuple[int, int] = R.NIGHT_BAND) -> DataFrame:
+    """Enrich and summarise the raw records once, stage the summary and read it back."""
+    spark = raw.sparkSession
+    summary_dir = f"{staging_dir.rstrip('/')}/{SUMMARY_FOLDER}"
+    write_parquet(R.summarize(enrich(raw, hour_mode=hour_mode), band), summary_dir)
+    return spark.read.parquet(summary_dir)
+
+
+def stage_reports(
     raw: DataFrame,
     as_of_year: int,
     staging_dir: str,
-    database: str,
-    tables_base: str | None = None,
     hour_mode: str = "compat",
     band: tuple[int, int] = R.NIGHT_BAND,
+    names: tuple[str, ...] | None = None,
     build_reports: Callable[[DataFrame, int, str | None], dict[str, DataFrame]] = R.report_set,
-) -> DataFrame:
-    """Run the report set over raw incident records and return the run manifest.
+) -> list[str]:
+    """Write each report to ``<staging_dir>/<table name>``; raise if any report fails.
 
-    ``raw`` holds records with ``id``, ``occurred_raw``, ``primary_type``,
-    ``location_description`` and ``arrest``.  The manifest has one row per report: its
-    table name, column names and simple type names, the loaded table's row count and
-    ``SUCCESS``.
+    ``names`` restricts the run to some of the published names.  Folders are replaced
+    whole, so a rerun leaves no part file of an earlier write.
     """
-    spark = raw.sparkSession
     staging_dir = staging_dir.rstrip("/")
-    summary_dir = f"{staging_dir}/{SUMMARY_FOLDER}"
-    write_parquet(R.summarize(enrich(raw, hour_mode=hour_mode), band), summary_dir)
-    summary = spark.read.parquet(summary_dir)
-
     current = None
     try:
+        summary = stage_summary(raw, staging_dir, hour_mode, band)
         reports = build_reports(summary, as_of_year, "n")
-        for current, df in reports.items():
-            write_parquet(df, f"{staging_dir}/{current}")
+        unknown = set(names or ()) - set(reports)
+        if unknown:
+            raise ValueError(f"unknown report names {sorted(unknown)}")
+        chosen = [n for n in reports if names is None or n in names]
+        for current in chosen:
+            write_parquet(reports[current], f"{staging_dir}/{current}")
     except Exception as exc:
         raise ReportRunError(
-            f"report {current or '(building)'} failed; no table was changed"
+            f"report {current or '(summary)'} failed; no table was changed"
         ) from exc
+    return chosen
 
+
+def publish_tables(spark: SparkSession, staging_dir: str, names: list[str], database: str,
+                   tables_base: str | None = None) -> DataFrame:
+    """Replace each table from its complete staged folder; return the run manifest."""
     manifest = []
-    for name in reports:
+    for name in names:
         full_name = load_staged_table(spark, staging_dir, database, name, tables_base)
         schema = spark.table(full_name).schema
         manifest.append((
@@ -86,6 +97,28 @@ def run_reports(
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
+def run_reports(
+    raw: DataFrame,
+    as_of_year: int,
+    staging_dir: str,
+    database: str,
+    tables_base: str | None = None,
+    hour_mode: str = "compat",
+    band: tuple[int, int] = R.NIGHT_BAND,
+    build_reports: Callable[[DataFrame, int, str | None], dict[str, DataFrame]] = R.report_set,
+) -> DataFrame:
+    """Run the report set over raw incident records and return the run manifest.
+
+    ``raw`` holds records with ``id``, ``occurred_raw``, ``primary_type``,
+    ``location_description`` and ``arrest``.  The manifest has one row per report: its
+    table name, column names and simple type names, the loaded table's row count and
+    ``SUCCESS``.  Tables are replaced only after every report folder is complete.
+    """
+    names = stage_reports(raw, as_of_year, staging_dir, hour_mode, band,
+                          build_reports=build_reports)
+    return publish_tables(raw.sparkSession, staging_dir.rstrip("/"), names, database, tables_base)
+
+
 def default_locations(spark: SparkSession, job_name: str) -> tuple[str, str]:
     """Staging folder and table folder of a job below the shared folder."""
     return job_folder(spark, job_name, "staged"), job_folder(spark, job_name, "tables")

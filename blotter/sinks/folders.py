@@ -62,10 +62,15 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
     """Replace ``folder`` with CSV text: a header line, then one line per row.
 
     NULL is an empty field and an empty string is ``""``; fields holding the delimiter,
-    quotes or line breaks are quoted, with inner quotes doubled.  ``single_file`` merges
-    the rows into one part file, meant for report-sized results.
+    quotes or line breaks are quoted, with inner quotes doubled; white space is kept.
+    ``single_file`` merges the rows into one part file, meant for report-sized results.
+    Spark's CSV writer drops a row whose only field is NULL, so a one-column frame is
+    written as text lines built with column functions instead.
     """
     out = df.coalesce(1) if single_file else df
+    if len(df.columns) == 1:
+        _write_one_column_csv(df, folder, single_file)
+        return
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -73,16 +78,53 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 
 
+def csv_field(c) -> "Column":
+    """CSV text of one value: empty for NULL, quoted when needed, inner quotes doubled."""
+    from pyspark.sql import functions as F
+
+    text = c.cast("string")
+    needs_quotes = (text == "") | text.rlike(r'[,"\r\n]|^\s|\s$')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+
+
+def _write_one_column_csv(df: DataFrame, folder: str, single_file: bool) -> None:
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    name = df.columns[0]
+    header = spark.createDataFrame([(name,)], "value string").select(csv_field(F.col("value")).alias("value"))
+    lines = df.select(csv_field(F.col(name)).alias("value"))
+    # The header frame's single partition comes first in the union, and coalescing to one
+    # partition concatenates partitions in order, so the header is the first line.
+    out = header.unionAll(lines)
+    out = out.coalesce(1) if single_file else out
+    out.write.mode("overwrite").option("lineSep", "\n").text(folder)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` back with the given column types."""
+    """Read a folder written by ``write_csv`` back with the given column types.
+
+    An unquoted empty field reads as NULL and a quoted empty field as empty text; no text
+    value is taken for NULL (the NUL character stands for "never").  Spark's CSV reader
+    skips blank lines, which in a one-column file are NULL rows, so such files are read
+    with Arrow's CSV reader inside the tasks instead.
+    """
+    if len(schema.fields) == 1:
+        return _read_one_column_csv(spark, folder, schema)
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
@@ -102,3 +144,34 @@ def staged_scan(spark: SparkSession, base: str, name: str) -> DataFrame:
     if not is_complete(spark, folder):
         raise RuntimeError(f"staged folder {folder} is incomplete: no {SUCCESS_MARKER} marker")
     return spark.read.parquet(folder)
+
+
+def _one_column_lines(batches):
+    import io
+
+    import pyarrow as pa
+    import pyarrow.csv as pacsv
+
+    for batch in batches:
+        for content in batch.column("content").to_pylist():
+            rest = content[len(io.BytesIO(content).readline()):]
+            if not rest:
+                continue
+            table = pacsv.read_csv(
+                io.BytesIO(rest),
+                read_options=pacsv.ReadOptions(column_names=["value"]),
+                parse_options=pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+                convert_options=pacsv.ConvertOptions(
+                    column_types={"value": pa.string()}, strings_can_be_null=True,
+                    quoted_strings_can_be_null=False, null_values=[""]),
+            )
+            yield from table.to_batches()
+
+
+def _read_one_column_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    field = schema.fields[0]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    lines = files.select("content").mapInArrow(_one_column_lines, "value string")
+    return lines.select(F.col("value").cast(field.dataType).alias(field.name))
