@@ -49,6 +49,50 @@ def latest_versions(records: DataFrame, key: str = "id") -> DataFrame:
     return records.groupBy(key).agg(winner).select("w.*")
 
 
+def record_candidates(records: DataFrame) -> DataFrame:
+    """Current records as merge candidates: (id, order, v) with ``v.op = 'base'``."""
+    cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    order = F.struct(
+        update_time_key().alias("t"), F.lit(0).alias("src"),
+        _earliest("timestamp").alias("rcv"), F.lit(-(2**63)).cast("bigint").alias("cid"),
+    )
+    return records.select(
+        F.col("id"), order.alias("order"),
+        F.struct(F.lit("base").alias("op"), *[F.col(c) for c in cols]).alias("v"),
+    )
+
+
+def change_candidates(changes: DataFrame) -> DataFrame:
+    """Deliveries of the correction feed as merge candidates: (id, order, v)."""
+    cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    order = F.struct(
+        update_time_key().alias("t"), F.lit(1).alias("src"),
+        F.coalesce(F.col("received_at").cast("timestamp"), _earliest("timestamp")).alias("rcv"),
+        F.coalesce("change_id", F.lit(-(2**63))).cast("bigint").alias("cid"),
+    )
+    return changes.select(
+        F.col("id"), order.alias("order"),
+        F.struct(F.col("op").alias("op"), *[F.col(c) for c in cols]).alias("v"),
+    )
+
+
+def winners(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of every id (deletes included): the largest ``order``.
+
+    ``order`` is (update time, change over current record, receipt time, change id);
+    taking a maximum makes the merge order-independent and idempotent.
+    """
+    return candidates.groupBy("id").agg(
+        F.max_by("order", "order").alias("order"), F.max_by("v", "order").alias("v"))
+
+
+def resolve(state: DataFrame) -> DataFrame:
+    """Records of a merge state: deleted ids removed, values of the winning candidate."""
+    cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    return state.where(F.col("v.op") != "delete").select(
+        "id", *[F.col(f"v.{c}").alias(c) for c in cols])
+
+
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the correction feed to the current records: one row per surviving id.
 
@@ -58,31 +102,6 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     delete removes the id, a winning upsert gives the change's values.  Repeated deliveries
     of one change are equal candidates, so each change is applied once.
     """
-    record_cols = list(CHANGE_RECORD_COLUMNS)
-
-    def candidates(df: DataFrame, is_change: bool) -> DataFrame:
-        if is_change:
-            order = F.struct(
-                update_time_key().alias("t"), F.lit(1).alias("src"),
-                F.coalesce("received_at", _earliest("timestamp")).alias("rcv"),
-                F.coalesce("change_id", F.lit(-(2**63))).alias("cid"),
-            )
-            op = F.col("op")
-        else:
-            order = F.struct(
-                update_time_key().alias("t"), F.lit(0).alias("src"),
-                _earliest("timestamp").alias("rcv"), F.lit(-(2**63)).cast("bigint").alias("cid"),
-            )
-            op = F.lit("base")
-        return df.select(
-            F.col("id"), order.alias("order"),
-            F.struct(op.alias("op"), *[F.col(c) for c in record_cols if c != "id"]).alias("v"),
-        )
-
-    stacked = candidates(current.select(*record_cols), False).unionByName(
-        candidates(changes, True)
-    )
-    winners = stacked.groupBy("id").agg(F.max_by("v", "order").alias("w"))
-    return winners.where(F.col("w.op") != "delete").select(
-        "id", *[F.col(f"w.{c}").alias(c) for c in record_cols if c != "id"]
-    )
+    stacked = record_candidates(current.select(*CHANGE_RECORD_COLUMNS)).unionByName(
+        change_candidates(changes))
+    return resolve(winners(stacked))
