@@ -49,12 +49,16 @@ def latest_versions(records: DataFrame, key: str = "id") -> DataFrame:
     return records.groupBy(key).agg(winner).select("w.*")
 
 
-def record_candidates(records: DataFrame) -> DataFrame:
-    """Current records as merge candidates: (id, order, v) with ``v.op = 'base'``."""
+def record_candidates(records: DataFrame, receipt_type: str = "timestamp_ntz") -> DataFrame:
+    """Current records as merge candidates: (id, order, v) with ``v.op = 'base'``.
+
+    ``receipt_type`` is the type of the feed's ``received_at``, so that current records
+    and changes share one ordering key.
+    """
     cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
     order = F.struct(
         update_time_key().alias("t"), F.lit(0).alias("src"),
-        _earliest("timestamp").alias("rcv"), F.lit(-(2**63)).cast("bigint").alias("cid"),
+        _earliest(receipt_type).alias("rcv"), F.lit(-(2**63)).cast("bigint").alias("cid"),
     )
     return records.select(
         F.col("id"), order.alias("order"),
@@ -62,12 +66,18 @@ def record_candidates(records: DataFrame) -> DataFrame:
     )
 
 
+def receipt_type(changes: DataFrame) -> str:
+    """Type name of the feed's ``received_at`` (kept as delivered, no zone conversion)."""
+    return changes.schema["received_at"].dataType.simpleString()
+
+
 def change_candidates(changes: DataFrame) -> DataFrame:
     """Deliveries of the correction feed as merge candidates: (id, order, v)."""
     cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    kind = receipt_type(changes)
     order = F.struct(
         update_time_key().alias("t"), F.lit(1).alias("src"),
-        F.coalesce(F.col("received_at").cast("timestamp"), _earliest("timestamp")).alias("rcv"),
+        F.coalesce(F.col("received_at"), _earliest(kind)).alias("rcv"),
         F.coalesce("change_id", F.lit(-(2**63))).cast("bigint").alias("cid"),
     )
     return changes.select(
@@ -102,6 +112,6 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     delete removes the id, a winning upsert gives the change's values.  Repeated deliveries
     of one change are equal candidates, so each change is applied once.
     """
-    stacked = record_candidates(current.select(*CHANGE_RECORD_COLUMNS)).unionByName(
+    stacked = record_candidates(current.select(*CHANGE_RECORD_COLUMNS), receipt_type(changes)).unionByName(
         change_candidates(changes))
     return resolve(winners(stacked))

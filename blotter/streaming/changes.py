@@ -17,7 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.versions import change_candidates, record_candidates, resolve, winners
+from blotter.operators.versions import (
+    change_candidates,
+    receipt_type,
+    record_candidates,
+    resolve,
+    winners,
+)
 from blotter.sinks.folders import write_parquet
 from blotter.sources.tables import CHANGE_COLUMNS, CHANGE_RECORD_COLUMNS
 from blotter.streaming.counts import latest_version
@@ -44,7 +50,7 @@ def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
         spark = batch.sparkSession
         previous = latest_version(spark, state_dir, before=batch_id)
         state = (spark.read.parquet(previous) if previous is not None
-                 else record_candidates(base.select(*CHANGE_RECORD_COLUMNS)))
+                 else record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch)))
         merged = winners(state.unionByName(change_candidates(batch)))
         write_parquet(merged, f"{state_dir}/v={batch_id:012d}")
 
