@@ -18,12 +18,7 @@ from blotter.operators.versions import latest_versions, merge_changes
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.report_jobs import ENRICH_INPUT, enriched_incidents
 from blotter.plans.reports import REPORT_TABLES
-from blotter.plans.run import (
-    default_locations,
-    publish_tables,
-    run_reports,
-    stage_reports,
-)
+from blotter.plans.run import default_locations, run_reports, stage_reports
 from blotter.sinks.folders import (
     is_complete,
     job_folder,
@@ -32,7 +27,7 @@ from blotter.sinks.folders import (
     staged_scan,
     write_csv,
 )
-from blotter.sinks.tables import load_staged_table, table_row_count
+from blotter.sinks.tables import ensure_database, load_staged_table, table_row_count
 from blotter.sources.tables import INCIDENT_COLUMNS, read_changes, read_incidents
 
 log = logging.getLogger(__name__)
@@ -168,6 +163,7 @@ def report_table_replace(spark: SparkSession, tables_dir: str, base: str | None
     staged, tables = _locations(spark, "report_table_replace", base, tables_base)
     raw = read_incidents(spark, tables_dir, ENRICH_INPUT)
     written = stage_reports(raw, resolve_as_of_year(spark, as_of_year), staged)
+    ensure_database(spark, database)
     out = []
     for n in written:
         full_name = load_staged_table(spark, staged, database, n, tables)

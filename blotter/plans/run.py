@@ -19,13 +19,14 @@ folders are overwritten (never appended) and tables are replaced whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.enrich import enrich
 from blotter.plans import reports as R
 from blotter.sinks.folders import job_folder, write_parquet
-from blotter.sinks.tables import load_staged_table, table_row_count
+from blotter.sinks.tables import ensure_database, load_staged_table, table_row_count
 
 MANIFEST_SCHEMA = (
     "table_name string, column_names array<string>, column_types array<string>, "
@@ -63,37 +64,51 @@ def stage_reports(
     whole, so a rerun leaves no part file of an earlier write.
     """
     staging_dir = staging_dir.rstrip("/")
-    current = None
     try:
         summary = stage_summary(raw, staging_dir, hour_mode, band)
         reports = build_reports(summary, as_of_year, "n")
-        unknown = set(names or ()) - set(reports)
-        if unknown:
-            raise ValueError(f"unknown report names {sorted(unknown)}")
-        chosen = [n for n in reports if names is None or n in names]
-        for current in chosen:
-            write_parquet(reports[current], f"{staging_dir}/{current}")
     except Exception as exc:
+        raise ReportRunError("the summary failed; no table was changed") from exc
+    unknown = set(names or ()) - set(reports)
+    if unknown:
+        raise ValueError(f"unknown report names {sorted(unknown)}")
+    chosen = [n for n in reports if names is None or n in names]
+    # The reports are small jobs over the staged summary; running them side by side
+    # hides each job's start-up time.  All are awaited before any error is raised.
+    failures = {}
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        futures = {n: pool.submit(write_parquet, reports[n], f"{staging_dir}/{n}") for n in chosen}
+        for n, future in futures.items():
+            try:
+                future.result()
+            except Exception as exc:
+                failures[n] = exc
+    if failures:
+        first = next(iter(failures))
         raise ReportRunError(
-            f"report {current or '(summary)'} failed; no table was changed"
-        ) from exc
+            f"report {first} failed; no table was changed"
+        ) from failures[first]
     return chosen
 
 
 def publish_tables(spark: SparkSession, staging_dir: str, names: list[str], database: str,
                    tables_base: str | None = None) -> DataFrame:
     """Replace each table from its complete staged folder; return the run manifest."""
-    manifest = []
-    for name in names:
+    ensure_database(spark, database)
+
+    def load(name: str) -> tuple:
         full_name = load_staged_table(spark, staging_dir, database, name, tables_base)
         schema = spark.table(full_name).schema
-        manifest.append((
+        return (
             name,
             [f.name for f in schema.fields],
             [f.dataType.simpleString() for f in schema.fields],
             table_row_count(spark, full_name),
             "SUCCESS",
-        ))
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        manifest = list(pool.map(load, names))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

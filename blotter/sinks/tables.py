@@ -16,10 +16,12 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def replace_table(df: DataFrame, database: str, name: str, location: str | None = None) -> str:
+def replace_table(df: DataFrame, database: str, name: str, location: str | None = None,
+                  create_database: bool = True) -> str:
     """Create or replace ``database.name`` with exactly the rows and schema of ``df``."""
     spark = df.sparkSession
-    ensure_database(spark, database)
+    if create_database:
+        ensure_database(spark, database)
     full_name = f"`{database}`.`{name}`"
     writer = df.write.mode("overwrite").format("parquet")
     if location:
@@ -30,10 +32,13 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
 
 def load_staged_table(spark: SparkSession, staged_base: str, database: str, name: str,
                       tables_base: str | None = None) -> str:
-    """Replace table ``database.name`` from the complete staged folder ``staged_base/name``."""
+    """Replace table ``database.name`` from the complete staged folder ``staged_base/name``.
+
+    The database must exist (see ``ensure_database``).
+    """
     rows = staged_scan(spark, staged_base, name)
     location = f"{tables_base.rstrip('/')}/{name}" if tables_base else None
-    return replace_table(rows, database, name, location)
+    return replace_table(rows, database, name, location, create_database=False)
 
 
 def table_row_count(spark: SparkSession, full_name: str) -> int:
