@@ -32,21 +32,33 @@ def enrich(
     hour_mode: str = "compat",
     shift_days: int = DEFAULT_SHIFT_DAYS,
     keep: tuple[str, ...] = (),
+    bad_dates: str = "null",
 ) -> DataFrame:
     """Enriched rows of raw incident records.
 
     ``raw`` needs ``id``, ``occurred_raw``, ``primary_type``, ``location_description`` and
     ``arrest`` (text as exported).  ``keep`` names further raw columns to carry along
-    unchanged after the standard ones (for example ``district``).
+    unchanged after the standard ones (for example ``district``).  ``bad_dates="raise"``
+    fails the job on the first non-NULL ``occurred_raw`` that does not parse, instead of
+    giving the row NULL dates.
     """
     if hour_mode not in HOUR_MODES:
         raise ValueError(f"hour_mode must be one of {HOUR_MODES}, got {hour_mode!r}")
+    if bad_dates not in ("null", "raise"):
+        raise ValueError(f"bad_dates must be 'null' or 'raise', got {bad_dates!r}")
+    event_time = parse_export_time("occurred_raw")
+    if bad_dates == "raise":
+        text = F.col("occurred_raw")
+        event_time = F.when(
+            event_time.isNull() & text.isNotNull(),
+            F.raise_error(F.concat(F.lit("unparseable event time: "), text)).cast("timestamp_ntz"),
+        ).otherwise(event_time)
     parsed = raw.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("primary_type"),
         F.col("location_description").alias("location"),
         parse_flag("arrest").alias("arrest"),
-        parse_export_time("occurred_raw").alias("_event_time"),
+        event_time.alias("_event_time"),
         *keep,
     )
     dated = parsed.withColumn("event_date", shifted_date("_event_time", shift_days))

@@ -113,6 +113,21 @@ def select_receipts(files: DataFrame, chosen: DataFrame, broadcast_limit: int =
     return files.join(keys, ["path", "received_at"], "inner")
 
 
+def read_export(spark, path: str) -> DataFrame:
+    """The delivered file of base name ``path`` on storage, as a one-row file table.
+
+    The plain file is read when it exists, else ``<path>.zip``; when neither exists the
+    read fails at once, naming the path.
+    """
+    from blotter.sinks.folders import path_exists
+    from blotter.sources.tables import read_landed_files
+
+    for candidate in (path, f"{path}.zip"):
+        if path_exists(spark, candidate):
+            return read_landed_files(spark, candidate)
+    raise FileNotFoundError(f"neither {path} nor {path}.zip exists")
+
+
 # --------------------------------------------------------------------------------------
 # Parsing inside tasks
 # --------------------------------------------------------------------------------------

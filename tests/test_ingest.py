@@ -172,3 +172,41 @@ def test_type_inference(spark, sf_mid):
     types = {r.column_name: r.spark_type for r in I.csv_type_inference(spark, sf_mid).collect()}
     assert types["ID"] in ("INT", "BIGINT") and types["Date"] == "STRING"
     assert types["Latitude"] == "DOUBLE" and types["Primary Type"] == "STRING"
+
+
+def test_files_read_from_storage(spark, sf_mid, scratch):
+    from blotter.sources.delivered import read_export
+    from blotter.sources.tables import read_landed_files
+
+    latest = {}
+    for path, received_at, content in receipts_of(sf_mid):
+        if path not in latest or received_at > latest[path][0]:
+            latest[path] = (received_at, content)
+    landed = os.path.join(scratch, "landed")
+    for path, (_, content) in latest.items():
+        target = os.path.join(landed, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(content)
+    files = read_landed_files(spark, f"{landed}/exports/*/*")
+    rows, _ = ingest(files, os.path.join(scratch, "staged"))
+    strip = lambda c: Counter({(k[0].split("/landed/", 1)[1],) + k[1:]: v for k, v in c.items()})
+    got = strip(rows_of_spark(rows))
+    want = brute_force_rows(receipts_of(sf_mid))
+    assert got == want
+    one = sorted(latest)[0]
+    assert read_export(spark, os.path.join(landed, one)).count() == 1
+    with pytest.raises(FileNotFoundError, match="neither"):
+        read_export(spark, os.path.join(landed, "exports/none.csv"))
+
+
+def test_bad_dates_can_fail_the_job(spark):
+    from blotter.operators.enrich import enrich
+
+    df = spark.createDataFrame([(1, "not a date", "T", "X", "y"), (2, None, "T", "X", "y")],
+                               "id bigint, occurred_raw string, primary_type string, "
+                               "location_description string, arrest string")
+    assert enrich(df).where("event_date IS NULL").count() == 2
+    assert enrich(df.where("id = 2"), bad_dates="raise").count() == 1
+    with pytest.raises(Exception, match="unparseable event time"):
+        enrich(df, bad_dates="raise").collect()
