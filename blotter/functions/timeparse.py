@@ -60,3 +60,22 @@ def shifted_date(event_time: str | Column, shift_days: int = DEFAULT_SHIFT_DAYS)
     """Calendar date of ``event_time`` plus ``shift_days`` days (the time of day is dropped)."""
     day = F.to_date(_as_col(event_time))
     return F.date_add(day, shift_days) if shift_days else day
+
+
+def may_shift_into_years(text: str | Column, first: int, last: int,
+                         shift_days: int = DEFAULT_SHIFT_DAYS) -> Column:
+    """Cheap test on the raw text's year field that keeps every row whose shifted year can
+    fall in ``first..last``.
+
+    A shift of ``shift_days`` days moves a date forward by at least ``shift_days // 366``
+    and at most ``ceil(shift_days / 365)`` calendar years, so only text years from
+    ``first`` minus the most to ``last`` minus the least can land in the range.  The test
+    compares four characters, so the expensive parse runs only on rows that can pass; it
+    never drops a row the full test keeps.
+    """
+    if shift_days < 0:
+        return F.lit(True)
+    lo = first - (-(-shift_days // 365))
+    hi = last - shift_days // 366
+    c = _as_col(text)
+    return F.substring(c, 7, 4).between(f"{max(lo, 0):04d}", f"{max(hi, 0):04d}")

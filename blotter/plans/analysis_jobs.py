@@ -102,7 +102,7 @@ def theft_locations_ranked_per_year(spark: SparkSession, tables_dir: str,
                                     k: int = 10) -> DataFrame:
     """Theft locations ranked within each shifted year of the trailing window, ranks <= k."""
     y = resolve_as_of_year(spark, as_of_year)
-    rows = enriched_incidents(spark, tables_dir).where(
+    rows = enriched_incidents(spark, tables_dir, years=(y - span, y)).where(
         in_trailing_years(y, span) & (F.col("primary_type") == "THEFT"))
     return ranked(count_by(rows, "year", "location"), k, partition_by=("year",)).select(
         "year", "location", "n", "rank")
@@ -111,7 +111,7 @@ def theft_locations_ranked_per_year(spark: SparkSession, tables_dir: str,
 def arrest_rate_by_type(spark: SparkSession, tables_dir: str, first: int = 2016,
                         last: int = 2019) -> DataFrame:
     """Per type over shifted years first..last: rows, arrests, known flags, arrest rate."""
-    rows = enriched_incidents(spark, tables_dir).where(in_year_range(first, last))
+    rows = enriched_incidents(spark, tables_dir, years=(first, last)).where(in_year_range(first, last))
     counts = rows.groupBy("primary_type").agg(
         F.count(F.lit(1)).alias("n"), _arrests(), F.count("arrest").alias("known"))
     rate = F.when(F.col("known") > 0, F.col("arrests").cast("double") / F.col("known"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.flags import parse_flag
-from blotter.functions.timeparse import DEFAULT_SHIFT_DAYS
+from blotter.functions.timeparse import DEFAULT_SHIFT_DAYS, may_shift_into_years
 from blotter.operators.counts import count_by
 from blotter.operators.enrich import ENRICHED_COLUMNS, enrich, event_times
 from blotter.operators.filters import in_hour_band, trailing_years
@@ -142,9 +142,17 @@ def with_year(sql: str, as_of_year: int | None = None) -> str:
 # --------------------------------------------------------------------------------------
 
 def enriched_incidents(spark: SparkSession, tables_dir: str, hour_mode: str = "compat",
-                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched rows of every incident record (the base of every report)."""
+                       keep: tuple[str, ...] = (),
+                       years: tuple[int, int] | None = None) -> DataFrame:
+    """Enriched rows of every incident record (the base of every report).
+
+    ``years`` announces that only shifted years ``first..last`` will be used: raw rows
+    whose text year cannot shift into that range are dropped before the time parse.
+    The caller still filters on the enriched year.
+    """
     raw = read_incidents(spark, tables_dir, ENRICH_INPUT + tuple(keep))
+    if years is not None:
+        raw = raw.where(may_shift_into_years("occurred_raw", *years))
     return enrich(raw, hour_mode=hour_mode, keep=keep)
 
 
@@ -177,14 +185,14 @@ def monthly_counts_trailing(spark: SparkSession, tables_dir: str,
                             as_of_year: int | None = None) -> DataFrame:
     """Incidents per month of year over the six years ending at the as-of year."""
     y = resolve_as_of_year(spark, as_of_year)
-    return R.monthly_counts_trailing(enriched_incidents(spark, tables_dir), y)
+    return R.monthly_counts_trailing(enriched_incidents(spark, tables_dir, years=(y - 5, y)), y)
 
 
 def top_theft_locations(spark: SparkSession, tables_dir: str,
                         as_of_year: int | None = None) -> DataFrame:
     """Theft locations ranked ten or better over the four years ending at the as-of year."""
     y = resolve_as_of_year(spark, as_of_year)
-    return R.top_theft_locations(enriched_incidents(spark, tables_dir), y)
+    return R.top_theft_locations(enriched_incidents(spark, tables_dir, years=(y - 3, y)), y)
 
 
 def ranked_locations_for_type(spark: SparkSession, tables_dir: str, primary_type: str = "THEFT",
@@ -192,7 +200,8 @@ def ranked_locations_for_type(spark: SparkSession, tables_dir: str, primary_type
                               k: int = 10) -> DataFrame:
     """Locations ranked by incidents of one type over a trailing window, ranks up to k."""
     y = resolve_as_of_year(spark, as_of_year)
-    return R.ranked_locations(enriched_incidents(spark, tables_dir), y, primary_type, span, k)
+    rows = enriched_incidents(spark, tables_dir, years=(y - span, y))
+    return R.ranked_locations(rows, y, primary_type, span, k)
 
 
 def single_incident_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,20 +228,21 @@ def hour_band_location_counts(spark: SparkSession, tables_dir: str, first: int =
 
 def most_arrested_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen offence types with most arrests in shifted years 2016 to 2019."""
-    return R.most_arrested_types(enriched_incidents(spark, tables_dir))
+    return R.most_arrested_types(enriched_incidents(spark, tables_dir, years=(2016, 2019)))
 
 
 def top_types_for_years(spark: SparkSession, tables_dir: str, first: int = 2016,
                         last: int = 2019, k: int = 15, arrests_only: bool = True) -> DataFrame:
     """The k types with most arrests (or incidents) in a range of shifted years."""
-    return R.top_types(enriched_incidents(spark, tables_dir), first, last, k, arrests_only)
+    rows = enriched_incidents(spark, tables_dir, years=(first, last))
+    return R.top_types(rows, first, last, k, arrests_only)
 
 
 def trailing_years_filter(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                           span: int = 5) -> DataFrame:
     """Enriched rows whose shifted year lies in ``[as_of_year - span, as_of_year]``."""
     y = resolve_as_of_year(spark, as_of_year)
-    return trailing_years(enriched_incidents(spark, tables_dir), y, span)
+    return trailing_years(enriched_incidents(spark, tables_dir, years=(y - span, y)), y, span)
 
 
 def incident_counts_by_column(spark: SparkSession, tables_dir: str,

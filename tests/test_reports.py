@@ -156,3 +156,21 @@ def test_ordering(spark, sf_small):
     assert years[0] is None and years[1:] == sorted(years[1:])
     months = [r.month for r in J.monthly_counts_trailing(spark, sf_small, 2020).collect()]
     assert months == sorted(months)
+
+
+def test_text_year_prefilter_keeps_every_passing_row(spark):
+    import datetime as dt
+    from blotter.functions.timeparse import may_shift_into_years
+    # Every day of four years, as export text; the prefilter must keep each row whose
+    # shifted year falls in the window.
+    start = dt.date(2012, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(4 * 366)]
+    rows = [(i, d.strftime("%m/%d/%Y") + " 11:00:00 PM", "T", "X", "y") for i, d in enumerate(days)]
+    df = enrich(spark.createDataFrame(rows, RAW_SCHEMA).where(may_shift_into_years("occurred_raw", 2015, 2016)))
+    full = enrich(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert df.where("year BETWEEN 2015 AND 2016").count() == full.where("year BETWEEN 2015 AND 2016").count()
+    for shift in (0, 1000, 1095, 1461):
+        kept = spark.createDataFrame(rows, RAW_SCHEMA).where(may_shift_into_years("occurred_raw", 2015, 2016, shift))
+        want = enrich(spark.createDataFrame(rows, RAW_SCHEMA), shift_days=shift).where("year BETWEEN 2015 AND 2016").count()
+        got = enrich(kept, shift_days=shift).where("year BETWEEN 2015 AND 2016").count()
+        assert got == want, shift
