@@ -234,19 +234,23 @@ def check_report_laws(spark: SparkSession, tables: dict[str, DataFrame], input_r
 
 
 def enriched_partitioned_write(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                               files_per_year: int = 8) -> DataFrame:
+                               spread: int | None = None,
+                               max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Stage the enriched rows as Parquet partitioned by shifted year; read them back.
 
-    Rows are spread over ``files_per_year`` files per year by a hash of their content
-    (deterministic, so a retried task writes the same rows), which bounds both the
-    number of files and the size of one year's task even when one year is very large.
-    Undated rows land in the NULL-year partition.
+    Rows are shuffled by (year, a hash of the row) into ``spread`` slices per year, by
+    default one per input split, so a year holding a large share of the rows is written
+    by many tasks, and each task writes one file per year it holds.  The hash is of the
+    row's content, so a retried task writes the same rows.  ``max_rows_per_file`` caps the
+    size of one file.  Undated rows land in the NULL-year partition.
     """
     folder = folder or job_folder(spark, "enriched_partitioned_write")
     enriched = enriched_incidents(spark, tables_dir)
-    spread = F.pmod(F.xxhash64(*ENRICHED_COLUMNS), F.lit(files_per_year))
+    slices = spread or max(1, enriched.rdd.getNumPartitions())
+    slice_of_row = F.pmod(F.xxhash64(*ENRICHED_COLUMNS), F.lit(slices))
     (
-        enriched.repartition("year", spread)
-        .write.mode("overwrite").partitionBy("year").parquet(folder)
+        enriched.repartition("year", slice_of_row)
+        .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
+        .partitionBy("year").parquet(folder)
     )
     return spark.read.schema(enriched.schema).parquet(folder).select(*ENRICHED_COLUMNS)

@@ -149,3 +149,18 @@ def test_one_column_csv_keeps_null_rows(spark, scratch):
     empty = spark.createDataFrame([], "location string")
     write_csv(empty, f"{scratch}/empty")
     assert read_csv(spark, f"{scratch}/empty", empty.schema).count() == 0
+
+
+def test_invariants_report_a_broken_table(spark, sf_small):
+    from blotter.plans.publish_jobs import check_report_laws
+    rows = J.enriched_incidents(spark, sf_small)
+    tables = R.report_set(rows, Y)
+    total = spark.read.parquet(f"{sf_small}/incidents.parquet").count()
+    name = R.REPORT_TABLES["yearly_counts"]
+    tables[name] = tables[name].where("year IS NOT NULL")
+    safest = R.REPORT_TABLES["single_incident_locations"]
+    tables[safest] = tables[safest].unionAll(tables[safest])
+    checks = {r.check: r for r in check_report_laws(spark, tables, total, Y).collect()}
+    assert not checks["yearly_total"].passed and str(total) in checks["yearly_total"].detail
+    assert not checks["singletons"].passed
+    assert checks["theft_ranks"].passed and checks["arrest_top"].passed
