@@ -210,3 +210,20 @@ def test_bad_dates_can_fail_the_job(spark):
     assert enrich(df.where("id = 2"), bad_dates="raise").count() == 1
     with pytest.raises(Exception, match="unparseable event time"):
         enrich(df, bad_dates="raise").collect()
+
+
+def test_spark_csv_reader_binds_by_name(spark, scratch):
+    from blotter.sources.csv_export import read_export_csv
+
+    hdr = list(STANDARD_HEADER)
+    folder = os.path.join(scratch, "same_header")
+    os.makedirs(folder)
+    for k in range(2):
+        rows = [[_row(k * 10 + i, **{"Location Description": 'SCHOOL, "PUBLIC"'})[h] for h in hdr] for i in range(3)]
+        with open(os.path.join(folder, f"e{k}.csv"), "wb") as fh:
+            fh.write(_csv(hdr, rows, "\r\n"))
+    df = read_export_csv(spark, folder)
+    got = sorted((r.id, r.location_description, r.beat) for r in df.collect())
+    assert got[0] == ("0", 'SCHOOL, "PUBLIC"', None) and len(got) == 6
+    typed = read_export_csv(spark, folder, infer_schema=True)
+    assert dict(typed.dtypes)["id"] in ("int", "bigint")
