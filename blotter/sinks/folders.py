@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder the calling job wrote itself earlier in the same run."""
+    fs, p = _fs_path(spark, folder)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` exists and holds the success marker of a finished write."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

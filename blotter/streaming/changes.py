@@ -5,17 +5,19 @@ delivery is dropped however late it comes, and appends first deliveries to a Par
 folder through the exactly-once file sink.
 
 ``change_upsert_stream`` merges each micro-batch into the current incident table.  The
-table is kept as versions ``v=<batch id>`` of the merge state: one row per id holding its
-winning candidate, deletes included (a delete must keep beating older upserts that arrive
-later).  A micro-batch reads the newest version older than itself, merges, and writes its
-own version; a replayed micro-batch rewrites the same version, and because the merge
-picks a maximum, applying a change twice gives the same table.  Versions are written
-whole; old versions are left for the operator to expire.
+merge state holds one row per id with its winning candidate, deletes included (a delete
+must keep beating older upserts that arrive later), as Parquet partitioned into buckets
+by a hash of the id.  A micro-batch reads only the buckets its changes fall in, merges,
+stages the new buckets, and swaps them in with a dynamic partition overwrite, so the
+rewrite grows with the buckets touched rather than with the whole table.  The merge picks
+a maximum, so applying a change twice gives the same state: a micro-batch replayed after
+a failure, even one that had swapped in some of its buckets, leaves the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.versions import (
     change_candidates,
@@ -24,9 +26,8 @@ from blotter.operators.versions import (
     resolve,
     winners,
 )
-from blotter.sinks.folders import write_parquet
+from blotter.sinks.folders import is_complete, remove_own_folder, write_parquet
 from blotter.sources.tables import CHANGE_COLUMNS, CHANGE_RECORD_COLUMNS
-from blotter.streaming.counts import latest_version
 
 
 def change_dedup_stream(changes: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -42,17 +43,48 @@ def change_dedup_stream(changes: DataFrame, output_dir: str, checkpoint_dir: str
     return writer.start()
 
 
+STATE_BUCKETS = 64
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, folder: str) -> None:
+    (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(folder)
+    )
+
+
 def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
-                         checkpoint_dir: str, available_now: bool = True):
+                         checkpoint_dir: str, buckets: int = STATE_BUCKETS,
+                         available_now: bool = True):
     """Start merging the change stream into the table that starts as ``base``."""
+    state_dir = state_dir.rstrip("/")
+    table = f"{state_dir}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_version(spark, state_dir, before=batch_id)
-        state = (spark.read.parquet(previous) if previous is not None
-                 else record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch)))
-        merged = winners(state.unionByName(change_candidates(batch)))
-        write_parquet(merged, f"{state_dir}/v={batch_id:012d}")
+        if not is_complete(spark, f"{state_dir}/initialized"):
+            start = winners(record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch)))
+            write_parquet(start.withColumn("bucket", _bucket(buckets)), table, ("bucket",))
+            write_parquet(spark.range(1), f"{state_dir}/initialized")
+        candidates = change_candidates(batch).withColumn("bucket", _bucket(buckets))
+        scratch = f"{state_dir}/_batches/batch={batch_id}"
+        staged_candidates = f"{scratch}/candidates"
+        write_parquet(candidates, staged_candidates)
+        candidates = spark.read.parquet(staged_candidates)
+        touched = [r.bucket for r in candidates.select("bucket").distinct().collect()]
+        if not touched:
+            remove_own_folder(spark, scratch)
+            return
+        current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+        merged = winners(current.drop("bucket").unionByName(candidates.drop("bucket")))
+        staged = f"{scratch}/buckets"
+        write_parquet(merged.withColumn("bucket", _bucket(buckets)), staged, ("bucket",))
+        _write_buckets(spark.read.parquet(staged), table)
+        remove_own_folder(spark, scratch)
 
     writer = (
         changes.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
@@ -62,8 +94,8 @@ def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
 
 
 def current_table(spark: SparkSession, state_dir: str, base: DataFrame) -> DataFrame:
-    """The incident table of the newest complete merge version (``base`` before any)."""
-    newest = latest_version(spark, state_dir)
-    state = (spark.read.parquet(newest) if newest is not None
-             else winners(record_candidates(base.select(*CHANGE_RECORD_COLUMNS))))
-    return resolve(state)
+    """The incident table of the merge state (``base`` before the first micro-batch)."""
+    state_dir = state_dir.rstrip("/")
+    if is_complete(spark, f"{state_dir}/initialized"):
+        return resolve(spark.read.parquet(f"{state_dir}/table").drop("bucket"))
+    return resolve(winners(record_candidates(base.select(*CHANGE_RECORD_COLUMNS))))
