@@ -174,3 +174,16 @@ def test_text_year_prefilter_keeps_every_passing_row(spark):
         want = enrich(spark.createDataFrame(rows, RAW_SCHEMA), shift_days=shift).where("year BETWEEN 2015 AND 2016").count()
         got = enrich(kept, shift_days=shift).where("year BETWEEN 2015 AND 2016").count()
         assert got == want, shift
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_mid):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            rows = J.enriched_incidents(spark, sf_mid).repartition(int(parts) * 3)
+            results.append({n: rows_of_spark(df) for n, df in R.report_set(rows, 2020).items()})
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
