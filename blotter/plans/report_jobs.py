@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.flags import parse_flag
 from blotter.functions.timeparse import DEFAULT_SHIFT_DAYS, may_shift_into_years
 from blotter.operators.counts import count_by
-from blotter.operators.enrich import ENRICHED_COLUMNS, enrich, event_times
+from blotter.operators.enrich import enrich, event_times
 from blotter.operators.filters import in_hour_band, trailing_years
 from blotter.plans import reports as R
 from blotter.plans.params import resolve_as_of_year

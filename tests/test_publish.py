@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.enrich import enrich
 from blotter.plans import publish_jobs as P
 from blotter.plans import report_jobs as J
 from blotter.plans import reports as R
