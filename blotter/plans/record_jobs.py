@@ -13,6 +13,7 @@ from blotter.functions.timeparse import parse_export_time
 from blotter.operators import quality as Q
 from blotter.operators.versions import distinct_changes, distinct_rows, latest_versions, merge_changes
 from blotter.sinks.folders import job_folder, write_parquet
+from blotter.sinks.tables import replace_table
 from blotter.sources.tables import (
     CHANGE_COLUMNS,
     CHANGE_RECORD_COLUMNS,
@@ -163,17 +164,21 @@ def type_code_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_validation(spark: SparkSession, tables_dir: str,
-                        output_dir: str | None = None) -> DataFrame:
+                        output_dir: str | None = None,
+                        database: str = "incident_quality") -> DataFrame:
     """Split incidents into clean and quarantined rows; one verdict row per input row.
 
-    The checked rows are staged once; the clean table (valid rows) and the quarantine
-    table (failing rows with their reasons) are written from the staged rows, as folders
-    ``clean`` and ``quarantine`` below ``output_dir``.
+    The checked rows are staged once; the catalog tables ``<database>.clean_incidents``
+    (valid rows) and ``<database>.quarantined_incidents`` (failing rows with their
+    reasons) are replaced from the staged rows, with their data in the folders ``clean``
+    and ``quarantine`` below ``output_dir``.
     """
     out = (output_dir or job_folder(spark, "incident_validation")).rstrip("/")
     checked = Q.with_validation(read_incidents(spark, tables_dir), read_iucr_codes(spark, tables_dir))
     write_parquet(checked, f"{out}/_checked")
     staged = spark.read.parquet(f"{out}/_checked")
-    write_parquet(staged.where("valid").drop("reasons", "valid"), f"{out}/clean")
-    write_parquet(staged.where("NOT valid").drop("valid"), f"{out}/quarantine")
+    replace_table(staged.where("valid").drop("reasons", "valid"), database, "clean_incidents",
+                  f"{out}/clean")
+    replace_table(staged.where("NOT valid").drop("valid"), database, "quarantined_incidents",
+                  f"{out}/quarantine")
     return staged.select("id", "updated_on", "reasons", "valid")

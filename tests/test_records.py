@@ -85,7 +85,8 @@ def test_latest_version_unparseable_is_earliest(spark):
 
 
 def test_validation_tables(spark, sf_small, scratch):
-    verdicts = J.incident_validation(spark, sf_small, scratch)
+    verdicts = J.incident_validation(spark, sf_small, scratch, database="t_quality")
+    assert spark.table("t_quality.clean_incidents").count() + spark.table("t_quality.quarantined_incidents").count() == verdicts.count()
     clean = spark.read.parquet(f"{scratch}/clean").count()
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
     total = spark.read.parquet(f"{sf_small}/incidents.parquet").count()
