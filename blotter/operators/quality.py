@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.flags import parse_flag, trim_space
 from blotter.functions.timeparse import parse_export_time
-
-# Largest lookup table broadcast to every task; larger ones are joined with a shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
+from blotter.operators.joins import broadcast_if_small
 
 # Reason codes of incident_validation, in the order they are reported.
 VALIDATION_REASONS = ("bad_date", "bad_arrest", "no_location", "unknown_iucr", "bad_coordinates")
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def canonical_text(c: str | Column) -> Column:
     """Text with outer white space removed, inner runs made one space, letters upper-cased."""
     col = F.col(c) if isinstance(c, str) else c
@@ -77,14 +70,14 @@ def source_year_mismatch(records: DataFrame) -> DataFrame:
 
 def unknown_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
     """(iucr, primary_type, n) of rows whose offence code is not in the code list."""
-    known = small_side(codes.select("iucr").distinct())
+    known = broadcast_if_small(codes.select("iucr").distinct())
     missing = records.join(known, "iucr", "left_anti")
     return missing.groupBy("iucr", "primary_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def type_code_mismatch(records: DataFrame, codes: DataFrame) -> DataFrame:
     """(iucr, primary_type, listed_type, n) of rows whose type differs from the code's."""
-    listed = small_side(codes.select("iucr", F.col("primary_type").alias("listed_type")))
+    listed = broadcast_if_small(codes.select("iucr", F.col("primary_type").alias("listed_type")))
     joined = records.join(listed, "iucr", "inner")
     return (
         joined.where(~F.col("primary_type").eqNullSafe(F.col("listed_type")))
@@ -94,7 +87,7 @@ def type_code_mismatch(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 def with_validation(records: DataFrame, codes: DataFrame) -> DataFrame:
     """The records with ``reasons`` (failed checks, in order) and ``valid``."""
-    known = small_side(codes.select("iucr").distinct().withColumn("_known", F.lit(True)))
+    known = broadcast_if_small(codes.select("iucr").distinct().withColumn("_known", F.lit(True)))
     joined = records.join(known, "iucr", "left")
     location = F.col("location_description")
     lat, lon = F.col("latitude"), F.col("longitude")

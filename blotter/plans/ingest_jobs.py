@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import broadcast_if_small
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.run import default_locations, run_reports
 from blotter.sinks.folders import job_folder, write_parquet
@@ -78,7 +79,7 @@ def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     used = chosen_receipts(files).select("path", "received_at", F.lit(True).alias("chosen"))
     facts = file_facts(files)
     return (
-        facts.join(F.broadcast(used), ["path", "received_at"], "left")
+        facts.join(broadcast_if_small(used), ["path", "received_at"], "left")
         .select(
             "path", "received_at",
             F.when(F.col("path").endswith(".zip"), F.lit("zip")).otherwise(F.lit("csv")).alias("kind"),

@@ -34,6 +34,7 @@ import pyarrow.csv as pacsv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import broadcast_if_small
 from blotter.sinks.folders import write_parquet
 from blotter.sources.tables import INCIDENT_COLUMNS
 
@@ -107,9 +108,7 @@ def select_receipts(files: DataFrame, chosen: DataFrame, broadcast_limit: int =
     ``broadcast_limit`` of them they are broadcast, so the file bytes are read in place
     and never shuffled.  Beyond that a shuffle join is used.
     """
-    keys = chosen.select("path", "received_at", "base")
-    if keys.count() <= broadcast_limit:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_small(chosen.select("path", "received_at", "base"), broadcast_limit)
     return files.join(keys, ["path", "received_at"], "inner")
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import broadcast_if_small
 from blotter.sinks.folders import is_complete, write_parquet
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
@@ -90,7 +91,7 @@ def apply_receipts(files: DataFrame, target: str, batch_id: int) -> None:
     write_parquet(chosen, chosen_dir)
     chosen = spark.read.parquet(chosen_dir)
 
-    new_files = files.join(F.broadcast(chosen.select("path", "received_at", "base")),
+    new_files = files.join(broadcast_if_small(chosen.select("path", "received_at", "base")),
                            ["path", "received_at"], "inner")
     # Rows carry their base name and rejects their delivered path; both lead back to the
     # base, and each base has one chosen receipt.
@@ -98,7 +99,7 @@ def apply_receipts(files: DataFrame, target: str, batch_id: int) -> None:
     parsed = (
         parse_files(new_files)
         .withColumn("base", base_name("path"))
-        .join(F.broadcast(receipts), "base", "inner")
+        .join(broadcast_if_small(receipts), "base", "inner")
         .drop("base")
     )
     (
@@ -115,7 +116,7 @@ def _parsed_rows(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], PARSED_SCHEMA + ", receipt string")
     keys = current.select(receipt_key().alias("receipt"))
     parsed = spark.read.parquet(f"{target}/rows")
-    return parsed.join(F.broadcast(keys), "receipt", "left_semi")
+    return parsed.join(broadcast_if_small(keys), "receipt", "left_semi")
 
 
 def ingested_rows(spark: SparkSession, target: str) -> DataFrame:
@@ -149,6 +150,7 @@ def ingest_in_batches(files: DataFrame, target: str, batch_size: int = 4,
         last = last_batch(spark, target)
         batch_id = 0 if last is None else last + 1
         keys = spark.createDataFrame(batch_keys, pending.schema)
+        # At most batch_size keys: a bounded side.
         batch = files.join(F.broadcast(keys), ["path", "received_at"], "inner")
         apply_receipts(batch, target, batch_id)
         applied += 1
