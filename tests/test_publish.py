@@ -163,3 +163,17 @@ def test_invariants_report_a_broken_table(spark, sf_small):
     assert not checks["yearly_total"].passed and str(total) in checks["yearly_total"].detail
     assert not checks["singletons"].passed
     assert checks["theft_ranks"].passed and checks["arrest_top"].passed
+
+
+def test_reports_of_a_run_read_only_the_staged_summary(spark, sf_small, scratch):
+    seen = {}
+
+    def capture(rows, as_of_year, weight):
+        reports = R.report_set(rows, as_of_year, weight)
+        seen.update({n: df._jdf.queryExecution().executedPlan().toString() for n, df in reports.items()})
+        return reports
+
+    raw = read_incidents(spark, sf_small, J.ENRICH_INPUT)
+    run_reports(raw, Y, f"{scratch}/staged", "t_scan", f"{scratch}/tables", build_reports=capture)
+    assert len(seen) == 5
+    assert all("incidents.parquet" not in plan and "_summary" in plan for plan in seen.values())
