@@ -59,10 +59,7 @@ def streaming_daily_counts_watermark(spark: SparkSession, tables_dir: str, delay
     work = work_folder(spark, "streaming_daily_counts_watermark", tables_dir, work_dir)
     stream = parquet_stream(spark, table_path(tables_dir, "incidents"), max_files_per_trigger)
     run_to_end(S.daily_counts_watermark_stream(stream, f"{work}/output", f"{work}/checkpoint", delay))
-    latest = S.latest_version(spark, f"{work}/output")
-    if latest is None:
-        return spark.createDataFrame([], "day date, primary_type string, n bigint")
-    return spark.read.parquet(latest)
+    return S.daily_counts(spark, f"{work}/output")
 
 
 def streaming_change_dedup(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

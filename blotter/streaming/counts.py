@@ -2,9 +2,10 @@
 
 Each job enriches the stream with the same expressions as the batch jobs, keeps the
 grouped counts in Spark's state store (checkpointed, so a restart resumes from the saved
-progress), and publishes the current result after every micro-batch by replacing an
-output folder from ``foreachBatch``.  Replacing a folder with the full, current result
-is idempotent, so a micro-batch replayed after a failure leaves the same output.
+progress), and publishes the current result after every micro-batch from
+``foreachBatch``: small complete results replace an output folder, and the daily counts
+swap in only the months a micro-batch touched.  Either way a micro-batch replayed after a
+failure leaves the same output.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.operators.counts import count_by, ranked
 from blotter.operators.enrich import enrich
 from blotter.operators.filters import in_trailing_years
-from blotter.sinks.folders import write_parquet
+from blotter.sinks.folders import path_exists, remove_own_folder, write_parquet
 from blotter.streaming.sources import run_to_end
 
 ENRICH_INPUT = ("id", "occurred_raw", "primary_type", "location_description", "arrest")
@@ -65,8 +66,10 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
 
     Records whose shifted day ends before the watermark (the latest shifted event time
     seen, minus ``delay``) are dropped as too late, and the state of closed days is
-    evicted.  Each micro-batch's updated (day, type) counts replace the same keys of the
-    published table, written as a new version folder and read back from the latest one.
+    evicted.  The published table is partitioned by month; each micro-batch's updated
+    (day, type) counts replace those keys in the months they fall in: the touched months
+    are merged into a scratch folder and swapped in with a dynamic partition overwrite.
+    Updated counts are totals, so a replayed micro-batch leaves the same table.
     """
     rows = enrich(raw.select(*ENRICH_INPUT)).where(F.col("event_date").isNotNull())
     timed = rows.withColumn("event_ts", F.col("event_date").cast("timestamp"))
@@ -76,16 +79,27 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.to_date(F.col("window.start")).alias("day"), "primary_type", "n")
     )
+    output_dir = output_dir.rstrip("/")
+    table = f"{output_dir}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_version(spark, output_dir, before=batch_id)
-        merged = batch
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(
-                batch.select("day", "primary_type"), ["day", "primary_type"], "left_anti")
-            merged = kept.unionByName(batch)
-        write_parquet(merged, f"{output_dir}/v={batch_id:012d}")
+        scratch = f"{output_dir}/_batches/batch={batch_id}"
+        write_parquet(batch.withColumn("month", F.trunc("day", "month")), f"{scratch}/updates")
+        updates = spark.read.parquet(f"{scratch}/updates")
+        months = [r.month for r in updates.select("month").distinct().collect()]
+        if months:
+            merged = updates
+            if path_exists(spark, table):
+                current = spark.read.parquet(table).where(F.col("month").isin(months))
+                kept = current.join(updates.select("day", "primary_type"), ["day", "primary_type"], "left_anti")
+                merged = kept.unionByName(updates)
+            write_parquet(merged, f"{scratch}/months", ("month",))
+            (
+                spark.read.parquet(f"{scratch}/months").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
+            )
+        remove_own_folder(spark, scratch)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -96,26 +110,12 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
     return writer.start()
 
 
-def latest_version(spark, output_dir: str, before: int | None = None) -> str | None:
-    """The newest complete ``v=<batch>`` folder below ``output_dir`` (older than ``before``)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        version = int(name[2:])
-        if before is not None and version >= before:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or version > best[0]:
-            best = (version, status.getPath().toString())
-    return best[1] if best else None
+def daily_counts(spark, output_dir: str) -> DataFrame:
+    """The published (day, primary_type, n) table of ``daily_counts_watermark_stream``."""
+    table = f"{output_dir.rstrip('/')}/table"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], "day date, primary_type string, n bigint")
+    return spark.read.parquet(table).select("day", "primary_type", "n")
 
 
 def run_and_read(query, spark, output_dir: str) -> DataFrame:

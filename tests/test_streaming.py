@@ -127,5 +127,17 @@ def test_watermark_drops_late_days(spark, scratch):
                   [3, "05/30/2015 10:00:00 AM", "THEFT", "X", "true"]], columns=cols).to_parquet(f"{landing}/b.parquet")
     stream = parquet_stream(spark, landing, max_files_per_trigger=1)
     run_to_end(S.daily_counts_watermark_stream(stream, f"{scratch}/out", f"{scratch}/cp", "10 days"))
-    got = {str(r.day): r.n for r in spark.read.parquet(S.latest_version(spark, f"{scratch}/out")).collect()}
+    got = {str(r.day): r.n for r in S.daily_counts(spark, f"{scratch}/out").collect()}
     assert got == {"2018-05-31": 1, "2018-05-29": 1}
+
+
+def test_daily_counts_across_batches_without_late_rows(spark, sf_mid, scratch):
+    names = split_table(f"{sf_mid}/incidents.parquet", f"{scratch}/parts", 4)
+    landing = f"{scratch}/landing"
+    for upto in (2, 4):
+        land(names, landing, upto)
+        stream = parquet_stream(spark, landing, max_files_per_trigger=1)
+        run_to_end(S.daily_counts_watermark_stream(stream, f"{scratch}/out", f"{scratch}/cp", "100000 days"))
+    want = (J.incident_enrichment(spark, sf_mid).where("event_date IS NOT NULL")
+            .groupBy(F.col("event_date").alias("day"), "primary_type").count())
+    assert rows_of_spark(S.daily_counts(spark, f"{scratch}/out")) == rows_of_spark(want)
