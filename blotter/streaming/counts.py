@@ -4,7 +4,7 @@ Each job enriches the stream with the same expressions as the batch jobs, keeps
 grouped counts in Spark's state store (checkpointed, so a restart resumes from the saved
 progress), and publishes the current result after every micro-batch from
 ``foreachBatch``: small complete results replace an output folder, and the daily counts
-swap in only the months a micro-batch touched.  Either way a micro-batch replayed after a
+swap in only the years a micro-batch touched.  Either way a micro-batch replayed after a
 failure leaves the same output.
 """
 
@@ -66,8 +66,8 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
 
     Records whose shifted day ends before the watermark (the latest shifted event time
     seen, minus ``delay``) are dropped as too late, and the state of closed days is
-    evicted.  The published table is partitioned by month; each micro-batch's updated
-    (day, type) counts replace those keys in the months they fall in: the touched months
+    evicted.  The published table is partitioned by year; each micro-batch's updated
+    (day, type) counts replace those keys in the years they fall in: the touched years
     are merged into a scratch folder and swapped in with a dynamic partition overwrite.
     Updated counts are totals, so a replayed micro-batch leaves the same table.
     """
@@ -85,19 +85,19 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         scratch = f"{output_dir}/_batches/batch={batch_id}"
-        write_parquet(batch.withColumn("month", F.trunc("day", "month")), f"{scratch}/updates")
+        write_parquet(batch.withColumn("year", F.year("day")), f"{scratch}/updates")
         updates = spark.read.parquet(f"{scratch}/updates")
-        months = [r.month for r in updates.select("month").distinct().collect()]
-        if months:
+        years = [r.year for r in updates.select("year").distinct().collect()]
+        if years:
             merged = updates
             if path_exists(spark, table):
-                current = spark.read.parquet(table).where(F.col("month").isin(months))
+                current = spark.read.parquet(table).where(F.col("year").isin(years))
                 kept = current.join(updates.select("day", "primary_type"), ["day", "primary_type"], "left_anti")
                 merged = kept.unionByName(updates)
-            write_parquet(merged, f"{scratch}/months", ("month",))
+            write_parquet(merged.repartition("year"), f"{scratch}/years", ("year",))
             (
-                spark.read.parquet(f"{scratch}/months").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
+                spark.read.parquet(f"{scratch}/years").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table)
             )
         remove_own_folder(spark, scratch)
 
