@@ -109,6 +109,7 @@ def _row(i, **kw):
 
 
 def test_made_up_deliveries(spark, scratch):
+    # Invented deliveries, some deliberately broken, made up for the test.
     t0 = datetime.datetime(2021, 1, 1)
     hdr = list(STANDARD_HEADER)
     reordered = list(reversed(hdr))

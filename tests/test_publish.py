@@ -142,6 +142,7 @@ def test_loaded_table_counts(spark, sf_small):
 
 
 def test_one_column_csv_keeps_null_rows(spark, scratch):
+    # Made-up location values.
     df = spark.createDataFrame([(None,), ("PARK",), ("",), ("a, b",), (" PARK",), ('x"y',)], "location string")
     write_csv(df, f"{scratch}/one")
     assert rows_of_spark(read_csv(spark, f"{scratch}/one", df.schema)) == rows_of_spark(df)

@@ -36,12 +36,14 @@ ampm = st.sampled_from(["AM", "PM", "am", "XM"])
 well_formed = st.builds(lambda m, d, y, h, mi, s, a: f"{m}/{d}/{y} {h}:{mi}:{s} {a}",
                         field, field, year, field, field, field, ampm)
 texts = st.one_of(well_formed, st.text(max_size=24), st.none(),
-                  well_formed.map(lambda t: " " + t[1:]), well_formed.map(lambda t: t.replace("/", "-", 1)))
+                  well_formed.map(lambda t: " " + t[1:]), well_formed.map(lambda t: t.replace("/", "-", 1)),
+                  well_formed.map(lambda t: t + "\n"))
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=40))
 def test_parse_matches_python(spark, values):
+    # Generated text, well formed or not; none of it is real data.
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(parse_export_time("s")).collect()]
     assert got == [python_parse(v) for v in values]
