@@ -228,3 +228,47 @@ def test_spark_csv_reader_binds_by_name(spark, scratch):
     assert got[0] == ("0", 'SCHOOL, "PUBLIC"', None) and len(got) == 6
     typed = read_export_csv(spark, folder, infer_schema=True)
     assert dict(typed.dtypes)["id"] in ("int", "bigint")
+
+
+def _member_text(path, content):
+    if not path.endswith(".zip"):
+        return content
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    member = path[:-4].rsplit("/", 1)[-1]
+    return archive.read(member) if member in archive.namelist() else None
+
+
+def _non_blank_after_header(text):
+    lines = text.split(b"\n")
+    return sum(1 for line in lines[1:] if line.strip())
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_header_check_and_inventory_match_brute_force(spark, data_root, which):
+    tables = os.path.join(data_root, which)
+    receipts = receipts_of(tables)
+    required = ["Date", "Primary Type", "Location Description", "Arrest"]
+    want_check, want_inv = Counter(), Counter()
+    chosen = {}
+    latest = {}
+    for path, received_at, _ in receipts:
+        latest[path] = max(latest.get(path, received_at), received_at)
+    for path, received_at in latest.items():
+        base = path[:-4] if path.endswith(".zip") else path
+        if path.endswith(".zip") and base in latest:
+            continue
+        chosen[path] = received_at
+    for path, received_at, content in receipts:
+        text = _member_text(path, content)
+        if text is None:
+            want_check[(path, received_at, False, None, None, None)] += 1
+        else:
+            first = text.split(b"\n", 1)[0].decode().lstrip("\ufeff").rstrip("\r")
+            header = next(csv.reader([first]), []) if first.strip() else []
+            want_check[(path, received_at, True, tuple(c for c in required if c not in header),
+                        header != list(STANDARD_HEADER), _non_blank_after_header(text))] += 1
+        used = chosen.get(path) == received_at and text is not None
+        want_inv[(path, received_at, "zip" if path.endswith(".zip") else "csv", used,
+                  None if text is None else _non_blank_after_header(text))] += 1
+    assert rows_of_spark(I.file_header_check(spark, tables)) == want_check
+    assert rows_of_spark(I.file_inventory(spark, tables)) == want_inv
