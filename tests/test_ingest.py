@@ -272,3 +272,51 @@ def test_header_check_and_inventory_match_brute_force(spark, data_root, which):
                   None if text is None else _non_blank_after_header(text))] += 1
     assert rows_of_spark(I.file_header_check(spark, tables)) == want_check
     assert rows_of_spark(I.file_inventory(spark, tables)) == want_inv
+
+
+def _type_of(values):
+    import re
+    values = [v for v in values if v not in (None, "")]
+    if not values:
+        return "STRING"
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) for v in values):
+        nums = [int(v) for v in values]
+        if all(-(2**31) <= n < 2**31 for n in nums):
+            return "INT"
+        if all(-(2**63) <= n < 2**63 for n in nums):
+            return "BIGINT"
+    if all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in values):
+        return "DOUBLE"
+    if all(v.lower() in ("true", "false") for v in values):
+        return "BOOLEAN"
+    return "STRING"
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_type_inference_matches_brute_force(spark, data_root, which):
+    tables = os.path.join(data_root, which)
+    latest = {}
+    for path, received_at, content in receipts_of(tables):
+        if path not in latest or received_at > latest[path][0]:
+            latest[path] = (received_at, content)
+    values = {}
+    for path, (_, content) in latest.items():
+        base = path[:-4] if path.endswith(".zip") else path
+        if path != base and base in latest:
+            continue
+        text = _member_text(path, content)
+        if text is None:
+            continue
+        lines = list(csv.reader(io.StringIO(text.decode("utf-8"), newline="")))
+        if not lines or any(c not in lines[0] for c in INGEST_REQUIRED):
+            continue
+        header = lines[0]
+        for name in header:
+            values.setdefault(name, [])
+        for rec in lines[1:]:
+            if len(rec) == len(header):
+                for name, v in zip(header, rec):
+                    values[name].append(v)
+    want = {name: _type_of(v) for name, v in values.items()}
+    got = {r.column_name: r.spark_type for r in I.csv_type_inference(spark, tables).collect()}
+    assert got == want
