@@ -178,3 +178,11 @@ def test_reports_of_a_run_read_only_the_staged_summary(spark, sf_small, scratch)
     run_reports(raw, Y, f"{scratch}/staged", "t_scan", f"{scratch}/tables", build_reports=capture)
     assert len(seen) == 5
     assert all("incidents.parquet" not in plan and "_summary" in plan for plan in seen.values())
+
+
+def test_table_loads_every_part_file(spark, scratch):
+    from blotter.sinks.tables import ensure_database, load_staged_table
+    write_parquet(spark.range(30).repartition(3), f"{scratch}/staged/report")
+    ensure_database(spark, "t_parts")
+    name = load_staged_table(spark, f"{scratch}/staged", "t_parts", "report", f"{scratch}/tables")
+    assert spark.table(name).count() == 30
