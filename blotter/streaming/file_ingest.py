@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from blotter.sinks.folders import is_complete, write_parquet
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
@@ -91,7 +91,13 @@ def apply_receipts(files: DataFrame, target: str, batch_id: int) -> None:
     write_parquet(chosen, chosen_dir)
     chosen = spark.read.parquet(chosen_dir)
 
-    new_files = files.join(broadcast_if_small(chosen.select("path", "received_at", "base")),
+    # One row per base name: broadcast both lookups of it when it is small.
+    small = chosen.count() <= BROADCAST_ROW_LIMIT
+
+    def lookup(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    new_files = files.join(lookup(chosen.select("path", "received_at", "base")),
                            ["path", "received_at"], "inner")
     # Rows carry their base name and rejects their delivered path; both lead back to the
     # base, and each base has one chosen receipt.
@@ -99,7 +105,7 @@ def apply_receipts(files: DataFrame, target: str, batch_id: int) -> None:
     parsed = (
         parse_files(new_files)
         .withColumn("base", base_name("path"))
-        .join(broadcast_if_small(receipts), "base", "inner")
+        .join(lookup(receipts), "base", "inner")
         .drop("base")
     )
     (
