@@ -27,22 +27,20 @@ def canonical_text(c: str | Column) -> Column:
 def case_number_conflicts(records: DataFrame) -> DataFrame:
     """Case numbers carried by two or more distinct ids, with the ids and the row count.
 
-    Rows are first reduced to distinct (case number, id) pairs with their counts, so the
-    id lists are built from one row per pair, and only for conflicting case numbers.
+    Rows are first reduced to distinct (case number, id) pairs with their counts (a
+    map-side combined aggregate), then grouped per case number; the id lists are built
+    from one row per pair.
     """
     pairs = (
         records.where(F.col("case_number").isNotNull())
         .groupBy("case_number", "id").agg(F.count(F.lit(1)).alias("n"))
     )
     per_case = pairs.groupBy("case_number").agg(
-        F.count("id").alias("n_ids"), F.sum("n").alias("n_rows"),
-    )
-    conflicts = per_case.where(F.col("n_ids") >= 2)
-    ids = pairs.join(conflicts.select("case_number"), "case_number", "left_semi")
-    listed = ids.groupBy("case_number").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    return listed.join(conflicts.select("case_number", "n_rows"), "case_number").select(
-        "case_number", "ids", F.col("n_rows").cast("bigint").alias("n_rows")
+        F.count("id").alias("n_ids"),
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.array_sort(F.collect_list("id")).alias("ids"),
     )
+    return per_case.where(F.col("n_ids") >= 2).select("case_number", "ids", "n_rows")
 
 
 def location_text_variants(records: DataFrame) -> DataFrame:

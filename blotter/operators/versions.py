@@ -50,15 +50,18 @@ def latest_versions(records: DataFrame, key: str = "id") -> DataFrame:
 
 
 def record_candidates(records: DataFrame, receipt_type: str = "timestamp_ntz") -> DataFrame:
-    """Current records as merge candidates: (id, order, v) with ``v.op = 'base'``.
+    """Exported records as merge candidates: (id, order, v) with ``v.op = 'base'``.
 
-    ``receipt_type`` is the type of the feed's ``received_at``, so that current records
-    and changes share one ordering key.
+    Every version of an id may be passed: among versions the order is the update time,
+    then the update text, exactly as in ``latest_versions``, so the merge needs no
+    separate latest-version step.  ``receipt_type`` is the type of the feed's
+    ``received_at``, so that records and changes share one ordering key.
     """
     cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
     order = F.struct(
         update_time_key().alias("t"), F.lit(0).alias("src"),
         _earliest(receipt_type).alias("rcv"), F.lit(-(2**63)).cast("bigint").alias("cid"),
+        F.col("updated_on").alias("text"),
     )
     return records.select(
         F.col("id"), order.alias("order"),
@@ -79,6 +82,7 @@ def change_candidates(changes: DataFrame) -> DataFrame:
         update_time_key().alias("t"), F.lit(1).alias("src"),
         F.coalesce(F.col("received_at"), _earliest(kind)).alias("rcv"),
         F.coalesce("change_id", F.lit(-(2**63))).cast("bigint").alias("cid"),
+        F.col("updated_on").alias("text"),
     )
     return changes.select(
         F.col("id"), order.alias("order"),
@@ -89,8 +93,8 @@ def change_candidates(changes: DataFrame) -> DataFrame:
 def winners(candidates: DataFrame) -> DataFrame:
     """The winning candidate of every id (deletes included): the largest ``order``.
 
-    ``order`` is (update time, change over current record, receipt time, change id);
-    taking a maximum makes the merge order-independent and idempotent.
+    ``order`` is (update time, change over exported record, receipt time, change id,
+    update text); taking a maximum makes the merge order-independent and idempotent.
     """
     return candidates.groupBy("id").agg(
         F.max_by("order", "order").alias("order"), F.max_by("v", "order").alias("v"))
@@ -104,8 +108,10 @@ def resolve(state: DataFrame) -> DataFrame:
 
 
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the correction feed to the current records: one row per surviving id.
+    """Apply the correction feed to the records: one row per surviving id.
 
+    ``current`` may hold every exported version (its latest version per id takes part,
+    in the same aggregation) or the latest versions only; the result is the same.
     Candidates of an id are its current record and every change.  The winner has the
     latest ``updated_on`` (unparseable earliest); ties go to a change over the current
     record, then to the later ``received_at``, then to the larger ``change_id``.  A winning

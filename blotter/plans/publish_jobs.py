@@ -28,7 +28,12 @@ from blotter.sinks.folders import (
     write_csv,
 )
 from blotter.sinks.tables import ensure_database, load_staged_table, table_row_count
-from blotter.sources.tables import INCIDENT_COLUMNS, read_changes, read_incidents
+from blotter.sources.tables import (
+    CHANGE_RECORD_COLUMNS,
+    INCIDENT_COLUMNS,
+    read_changes,
+    read_incidents,
+)
 
 log = logging.getLogger(__name__)
 
@@ -100,9 +105,7 @@ def post_merge_report_run(spark: SparkSession, tables_dir: str, as_of_year: int
                           tables_base: str | None = None) -> DataFrame:
     """The report job after merging the correction feed into the current incidents."""
     merged = merge_changes(
-        latest_versions(read_incidents(spark, tables_dir, INCIDENT_COLUMNS)),
-        read_changes(spark, tables_dir),
-    )
+        read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS), read_changes(spark, tables_dir))
     return _run(spark, merged.select(*ENRICH_INPUT), "post_merge_report_run", as_of_year,
                 staging_dir, database, tables_base)
 

@@ -119,9 +119,12 @@ def change_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current incidents after the correction feed: upserts replace, deletes remove."""
-    current = latest_versions(read_incidents(spark, tables_dir))
-    return merge_changes(current, read_changes(spark, tables_dir))
+    """The current incidents after the correction feed: upserts replace, deletes remove.
+
+    The latest version of each id and the merge are one aggregation keyed by id.
+    """
+    records = read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS)
+    return merge_changes(records, read_changes(spark, tables_dir))
 
 
 def late_change_report(spark: SparkSession, tables_dir: str, min_days: int = 30) -> DataFrame:

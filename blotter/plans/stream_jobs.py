@@ -14,10 +14,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.versions import latest_versions
 from blotter.plans.params import resolve_as_of_year
 from blotter.sinks.folders import job_folder
-from blotter.sources.tables import INCIDENT_COLUMNS, read_delivered_files, read_incidents, table_path
+from blotter.sources.tables import (
+    CHANGE_RECORD_COLUMNS,
+    read_delivered_files,
+    read_incidents,
+    table_path,
+)
 from blotter.streaming import changes as C
 from blotter.streaming import counts as S
 from blotter.streaming import file_ingest as FI
@@ -75,7 +79,7 @@ def streaming_change_upsert(spark: SparkSession, tables_dir: str, work_dir: str
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The correction feed merged as a stream into the latest incident versions."""
     work = work_folder(spark, "streaming_change_upsert", tables_dir, work_dir)
-    base = latest_versions(read_incidents(spark, tables_dir, INCIDENT_COLUMNS))
+    base = read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS)
     stream = parquet_stream(spark, table_path(tables_dir, "incident_changes"), max_files_per_trigger)
     run_to_end(C.change_upsert_stream(stream, base, f"{work}/state", f"{work}/checkpoint"))
     return C.current_table(spark, f"{work}/state", base)
