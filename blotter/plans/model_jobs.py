@@ -10,8 +10,8 @@ from blotter.operators import models as M
 from blotter.operators.counts import count_by
 from blotter.operators.enrich import enrich
 from blotter.operators.versions import latest_versions
-from blotter.plans.report_jobs import enriched_incidents
-from blotter.sources.tables import INCIDENT_COLUMNS, read_incidents
+from blotter.plans.report_jobs import ENRICH_INPUT, enriched_incidents
+from blotter.sources.tables import read_incidents
 
 
 def hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
@@ -21,7 +21,8 @@ def hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 20, seed: in
 
 
 def _current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = latest_versions(read_incidents(spark, tables_dir, INCIDENT_COLUMNS))
+    columns = ENRICH_INPUT + ("district", "domestic", "updated_on")
+    current = latest_versions(read_incidents(spark, tables_dir, columns))
     enriched = enrich(current, hour_mode="clock", keep=("district", "domestic"))
     return M.arrest_features(enriched.withColumn("domestic", parse_flag("domestic")))
 

@@ -30,7 +30,6 @@ from blotter.sinks.folders import (
 from blotter.sinks.tables import ensure_database, load_staged_table, table_row_count
 from blotter.sources.tables import (
     CHANGE_RECORD_COLUMNS,
-    INCIDENT_COLUMNS,
     read_changes,
     read_incidents,
 )
@@ -94,7 +93,9 @@ def current_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | N
                        database: str = "incident_reports_current",
                        tables_base: str | None = None) -> DataFrame:
     """The report job over the latest version of each incident instead of every row."""
-    latest = latest_versions(read_incidents(spark, tables_dir, INCIDENT_COLUMNS))
+    # Only the columns the reports use (and the update time) are carried through the
+    # latest-version shuffle.
+    latest = latest_versions(read_incidents(spark, tables_dir, ENRICH_INPUT + ("updated_on",)))
     return _run(spark, latest.select(*ENRICH_INPUT), "current_report_run", as_of_year,
                 staging_dir, database, tables_base)
 
