@@ -37,3 +37,29 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                       pattern: str = "*.csv*") -> DataFrame:
+    """A stream of export files landing in ``folder`` (and below), one row per file.
+
+    Rows have the shape of the receipts table: path, received_at (the file's modification
+    time), size_bytes and content.  The source records the files it has taken in the
+    query's checkpoint, so each landed file is read once.
+    """
+    from pyspark.sql import functions as F
+
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = (
+        spark.readStream.format("binaryFile").schema(schema)
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        "path",
+        F.col("modificationTime").alias("received_at"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )

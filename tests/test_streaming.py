@@ -141,3 +141,29 @@ def test_daily_counts_across_batches_without_late_rows(spark, sf_mid, scratch):
     want = (J.incident_enrichment(spark, sf_mid).where("event_date IS NOT NULL")
             .groupBy(F.col("event_date").alias("day"), "primary_type").count())
     assert rows_of_spark(S.daily_counts(spark, f"{scratch}/out")) == rows_of_spark(want)
+
+
+def test_stream_of_landed_files(spark, sf_mid, scratch):
+    from collections import Counter
+
+    from blotter.streaming.sources import landed_file_stream
+
+    latest = {}
+    for r in pq.read_table(f"{sf_mid}/incident_files.parquet").to_pylist():
+        if r["path"] not in latest or r["received_at"] > latest[r["path"]]["received_at"]:
+            latest[r["path"]] = r
+    ordered = sorted(latest.values(), key=lambda r: r["received_at"])
+    landing = f"{scratch}/landing"
+    for upto in (5, len(ordered)):
+        for r in ordered[:upto]:
+            target = os.path.join(landing, r["path"])
+            if not os.path.exists(target):
+                os.makedirs(os.path.dirname(target), exist_ok=True)
+                with open(target, "wb") as fh:
+                    fh.write(r["content"])
+        stream = landed_file_stream(spark, landing, max_files_per_trigger=2)
+        run_to_end(FI.file_ingest_stream(stream, f"{scratch}/target", f"{scratch}/cp"))
+    got = Counter()
+    for row, n in rows_of_spark(FI.ingested_rows(spark, f"{scratch}/target")).items():
+        got[(row[0].split("/landing/", 1)[1],) + row[1:]] += n
+    assert got == rows_of_spark(I.zip_incident_ingest(spark, sf_mid))
