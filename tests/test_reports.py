@@ -187,3 +187,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf_mid):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_daytime_band_and_other_counts(spark, sf_small):
+    con = duck(sf_small)
+    sql = J.with_enriched("SELECT location, count(*) AS n FROM enriched "
+                          "WHERE clock_hour BETWEEN 8 AND 17 GROUP BY location")
+    assert_same_rows(J.hour_band_location_counts(spark, sf_small, 8, 17), con, sql)
+    sql = J.with_enriched("SELECT location FROM enriched WHERE event_date IS NOT NULL "
+                          "GROUP BY location HAVING count(*) = 3")
+    assert_same_rows(J.exact_count_locations(spark, sf_small, 3), con, sql)
+    sql = J.with_enriched("SELECT primary_type, count(*) AS n FROM enriched WHERE year BETWEEN 2010 AND 2012 "
+                          "GROUP BY primary_type ORDER BY n DESC, primary_type ASC NULLS LAST LIMIT 5")
+    assert_same_rows(J.top_types_for_years(spark, sf_small, 2010, 2012, 5, False), con, sql)
+    sql = J.with_enriched("SELECT location, n, rank FROM (SELECT location, count(*) AS n, "
+                          "CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank FROM enriched "
+                          "WHERE year BETWEEN 2015 AND 2020 AND primary_type = 'BATTERY' GROUP BY location) WHERE rank <= 4")
+    assert_same_rows(J.ranked_locations_for_type(spark, sf_small, "BATTERY", 2020, 5, 4), con, sql)
+    sql = "SELECT CAST(district AS VARCHAR) AS value, count(*) AS n FROM incidents GROUP BY 1"
+    assert_same_rows(J.incident_counts_by_column(spark, sf_small, "district"), con, sql)
+    sql = "SELECT CAST(ward AS VARCHAR) AS value, count(*) AS n FROM incidents GROUP BY 1"
+    assert_same_rows(J.incident_counts_by_column(spark, sf_small, "ward"), con, sql)
