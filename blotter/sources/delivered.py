@@ -253,17 +253,24 @@ def _records(batch: pa.RecordBatch, path: str, header: list[str], schema: pa.Sch
     return pa.RecordBatch.from_arrays([columns[f.name] for f in schema], schema=schema)
 
 
+def _files(batch: pa.RecordBatch, *names: str):
+    """The rows of an input batch one at a time, so only one file's bytes are copied out."""
+    columns = [batch.column(n) for n in names]
+    for i in range(batch.num_rows):
+        yield tuple(c[i].as_py() for c in columns)
+
+
 def _parse_partition(required: tuple[str, ...], schema: pa.Schema):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for f in batch.to_pylist():
-                stream, reason = open_delivered(f["path"], f["base"], f["content"])
+            for path, base, content in _files(batch, "path", "base", "content"):
+                stream, reason = open_delivered(path, base, content)
                 if stream is None:
-                    yield _batch_of([_reject(f["path"], reason)], schema)
+                    yield _batch_of([_reject(path, reason)], schema)
                     continue
                 with stream:
-                    yield from parse_csv_stream(stream, f["base"], required, schema,
-                                                delivered_path=f["path"])
+                    yield from parse_csv_stream(stream, base, required, schema,
+                                                delivered_path=path)
     return parse
 
 
@@ -352,11 +359,11 @@ def _count_non_blank(stream) -> int:
 def _facts_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for f in batch.to_pylist():
-            base = re.sub(r"\.zip$", "", f["path"])
-            stream, _ = open_delivered(f["path"], base, f["content"])
+        for path, received_text, content in _files(batch, "path", "received_text", "content"):
+            base = re.sub(r"\.zip$", "", path)
+            stream, _ = open_delivered(path, base, content)
             if stream is None:
-                out.append({"path": f["path"], "received_text": f["received_text"], "readable": False,
+                out.append({"path": path, "received_text": received_text, "readable": False,
                             "header": None, "n_data_lines": None})
                 continue
             with stream:
@@ -366,7 +373,7 @@ def _facts_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 except UnicodeDecodeError:
                     header = []
                 lines = _count_non_blank(stream)
-            out.append({"path": f["path"], "received_text": f["received_text"], "readable": True,
+            out.append({"path": path, "received_text": received_text, "readable": True,
                         "header": header, "n_data_lines": lines})
         yield pa.RecordBatch.from_pylist(out, schema=_FACTS_ARROW)
 
@@ -394,12 +401,16 @@ def file_facts(files: DataFrame) -> DataFrame:
 # Value classes for type inference, from the narrowest to the widest.
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INT32 = (-(2**31), 2**31 - 1)
-_INT64 = (-(2**63), 2**63 - 1)
 
 
-def _fits(values: pa.Array, bounds: tuple[int, int]) -> bool:
-    lo, hi = bounds
-    return all(lo <= int(v) <= hi for v in values.to_pylist())
+def _integer_widths(values: pa.Array) -> tuple[bool, bool]:
+    """(fits 32 bits, fits 64 bits) for text values that are all whole decimal numbers."""
+    try:
+        ints = pc.cast(pc.replace_substring_regex(values, r"^\+", ""), pa.int64())
+    except pa.ArrowInvalid:
+        return False, False
+    low, high = pc.min_max(ints).values()
+    return _INT32[0] <= low.as_py() and high.as_py() <= _INT32[1], True
 
 
 def value_classes(column: pa.Array) -> dict:
@@ -411,8 +422,7 @@ def value_classes(column: pa.Array) -> dict:
     integral = pc.all(pc.match_substring_regex(values, _INTEGER)).as_py()
     is_int = is_bigint = False
     if integral:
-        is_bigint = _fits(values, _INT64)
-        is_int = is_bigint and _fits(values, _INT32)
+        is_int, is_bigint = _integer_widths(values)
     return {
         "any": True,
         "int": is_int,
@@ -431,8 +441,8 @@ TYPE_FACTS_SCHEMA = (
 def _types_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Value facts of the files the ingest reads: good lines of files it accepts."""
     for batch in batches:
-        for f in batch.to_pylist():
-            stream, _ = open_delivered(f["path"], f["base"], f["content"])
+        for path, base, content in _files(batch, "path", "base", "content"):
+            stream, _ = open_delivered(path, base, content)
             if stream is None:
                 continue
             with stream:
