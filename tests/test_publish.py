@@ -186,3 +186,10 @@ def test_table_loads_every_part_file(spark, scratch):
     ensure_database(spark, "t_parts")
     name = load_staged_table(spark, f"{scratch}/staged", "t_parts", "report", f"{scratch}/tables")
     assert spark.table(name).count() == 30
+
+
+def test_empty_input_gives_five_empty_tables(spark, sf_small, scratch):
+    raw = read_incidents(spark, sf_small, J.ENRICH_INPUT).where("false")
+    manifest = run_reports(raw, Y, f"{scratch}/staged", "t_empty", f"{scratch}/tables").collect()
+    assert len(manifest) == 5 and all(r.n_rows == 0 for r in manifest)
+    assert spark.table("t_empty.total_crimes_per_year").columns == ["year", "n"]
