@@ -193,3 +193,25 @@ def test_empty_input_gives_five_empty_tables(spark, sf_small, scratch):
     manifest = run_reports(raw, Y, f"{scratch}/staged", "t_empty", f"{scratch}/tables").collect()
     assert len(manifest) == 5 and all(r.n_rows == 0 for r in manifest)
     assert spark.table("t_empty.total_crimes_per_year").columns == ["year", "n"]
+
+
+def test_file_run_reports_on_ingested_rows(spark, sf_small, scratch):
+    from blotter.plans import ingest_jobs as I
+    from blotter.operators.enrich import enrich
+
+    manifest = {r.table_name: r.n_rows for r in I.file_report_run(
+        spark, sf_small, Y, f"{scratch}/staged", "t_files", f"{scratch}/tables").collect()}
+    rows = enrich(I.zip_incident_ingest(spark, sf_small, f"{scratch}/ingest"))
+    direct = R.report_set(rows, Y)
+    for name, df in direct.items():
+        assert rows_of_spark(spark.table(f"t_files.{name}")) == rows_of_spark(df), name
+        assert manifest[name] == df.count()
+    assert spark.read.parquet(f"{scratch}/staged/_rejected").count() >= 1
+
+
+def test_clock_run_differs_only_in_the_night_report(spark, sf_small, scratch):
+    P.report_run(spark, sf_small, Y, f"{scratch}/a", "t_compat", f"{scratch}/ta")
+    P.report_run_clock(spark, sf_small, Y, f"{scratch}/b", "t_clock", f"{scratch}/tb")
+    for name in R.REPORT_TABLES.values():
+        same = rows_of_spark(spark.table(f"t_compat.{name}")) == rows_of_spark(spark.table(f"t_clock.{name}"))
+        assert same == (name != "safest_locations_4pm_to_10pm"), name
