@@ -18,6 +18,7 @@ folders are overwritten (never appended) and tables are replaced whole.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,6 +36,8 @@ MANIFEST_SCHEMA = (
 
 SUMMARY_FOLDER = "_summary"
 
+log = logging.getLogger(__name__)
+
 
 class ReportRunError(RuntimeError):
     """A report of the run failed; no catalog table was changed."""
@@ -99,11 +102,13 @@ def publish_tables(spark: SparkSession, staging_dir: str, names: list[str], data
     def load(name: str) -> tuple:
         full_name = load_staged_table(spark, staging_dir, database, name, tables_base)
         schema = spark.table(full_name).schema
+        n_rows = table_row_count(spark, full_name)
+        log.info("loaded %s: %d rows", full_name, n_rows)
         return (
             name,
             [f.name for f in schema.fields],
             [f.dataType.simpleString() for f in schema.fields],
-            table_row_count(spark, full_name),
+            n_rows,
             "SUCCESS",
         )
 
