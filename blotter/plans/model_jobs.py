@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.flags import parse_flag
@@ -53,14 +53,18 @@ def arrest_likelihood_model(spark: SparkSession, tables_dir: str, holdout_share:
 
 def monthly_history(enriched: DataFrame) -> DataFrame:
     """(primary_type, t, moy, n): monthly counts per type from its first month to the last
-    month seen in the data, months without incidents as 0."""
+    month seen in the data, months without incidents as 0.
+
+    The monthly counts (types times months) are small; the last month is a window maximum
+    over one row per type, so the input is aggregated once.
+    """
     dated = enriched.where(F.col("year").isNotNull())
     counts = count_by(dated.select("primary_type", M.month_index().alias("t")), "primary_type", "t")
-    last_t = counts.agg(F.max("t")).first()[0]
-    if last_t is None:
-        return spark_empty_history(enriched.sparkSession)
-    spans = counts.groupBy("primary_type").agg(F.min("t").alias("first_t"))
-    grid = spans.select("primary_type", F.explode(F.sequence("first_t", F.lit(last_t))).alias("t"))
+    spans = (
+        counts.groupBy("primary_type").agg(F.min("t").alias("first_t"), F.max("t").alias("type_last"))
+        .withColumn("last_t", F.max("type_last").over(Window.partitionBy()))
+    )
+    grid = spans.select("primary_type", F.explode(F.sequence("first_t", "last_t")).alias("t"))
     return (
         grid.join(counts, ["primary_type", "t"], "left")
         .select("primary_type", "t", (F.col("t") % 12 + 1).cast("int").alias("moy"),
@@ -68,10 +72,6 @@ def monthly_history(enriched: DataFrame) -> DataFrame:
     )
 
 
-def spark_empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "primary_type string, t int, moy int, n double")
-
-
 def monthly_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 6) -> DataFrame:
     """Forecast incidents per offence type for the ``horizon`` months after the data ends.
 

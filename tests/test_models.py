@@ -58,3 +58,19 @@ def test_forecast_job_covers_every_type(spark, sf_small):
     out = MJ.monthly_volume_forecast(spark, sf_small, horizon=3)
     types = spark.read.parquet(f"{sf_small}/incidents.parquet").select("primary_type").distinct().count()
     assert out.count() <= 3 * types and out.where("forecast < 0").count() == 0
+
+
+def test_monthly_history_matches_sql(spark, sf_mid):
+    from blotter.plans.report_jobs import enriched_incidents, with_enriched
+    from helpers import assert_same_rows, duck
+
+    sql = with_enriched("""
+        , counts AS (SELECT primary_type, year * 12 + month - 1 AS t, count(*) AS n
+                     FROM enriched WHERE year IS NOT NULL GROUP BY 1, 2)
+        , spans AS (SELECT primary_type, min(t) AS first_t, (SELECT max(t) FROM counts) AS last_t
+                    FROM counts GROUP BY 1)
+        SELECT s.primary_type, g.t, CAST(g.t % 12 + 1 AS INTEGER) AS moy, CAST(coalesce(c.n, 0) AS DOUBLE) AS n
+        FROM spans s, LATERAL (SELECT unnest(range(s.first_t, s.last_t + 1)) AS t) g
+        LEFT JOIN counts c ON c.primary_type = s.primary_type AND c.t = g.t
+    """)
+    assert_same_rows(MJ.monthly_history(enriched_incidents(spark, sf_mid)), duck(sf_mid), sql)
