@@ -79,10 +79,15 @@ def arrest_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def split_by_id(df: DataFrame, holdout_share: float = 0.2, salt: int = 17):
-    """Deterministic (train, holdout) split by a hash of the id (stable across retries)."""
+def in_holdout(holdout_share: float = 0.2, salt: int = 17):
+    """True for the ids held out of training: a hash of the id, stable across retries."""
     bucket = F.pmod(F.xxhash64(F.col("id"), F.lit(salt)), F.lit(1000))
-    holdout = bucket < int(holdout_share * 1000)
+    return bucket < int(holdout_share * 1000)
+
+
+def split_by_id(df: DataFrame, holdout_share: float = 0.2, salt: int = 17):
+    """Deterministic (train, holdout) split by a hash of the id."""
+    holdout = in_holdout(holdout_share, salt)
     return df.where(~holdout), df.where(holdout)
 
 

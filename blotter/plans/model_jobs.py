@@ -40,12 +40,8 @@ def arrest_likelihood_model(spark: SparkSession, tables_dir: str, holdout_share:
     train, holdout = M.split_by_id(features, holdout_share)
     fitted = M.arrest_pipeline().fit(train.where(F.col("label").isNotNull()))
     scored = M.arrest_probability(fitted, features)
-    held_ids = M.split_by_id(scored, holdout_share)[1].select("id", F.lit(True).alias("holdout"))
-    out = (
-        scored.join(held_ids, "id", "left")
-        .select("id", (F.col("label") == 1.0).alias("arrest"), "probability",
-                F.coalesce("holdout", F.lit(False)).alias("holdout"))
-    )
+    out = scored.select("id", (F.col("label") == 1.0).alias("arrest"), "probability",
+                        M.in_holdout(holdout_share).alias("holdout"))
     if return_auc:
         return out, M.area_under_roc(M.arrest_probability(fitted, holdout))
     return out
