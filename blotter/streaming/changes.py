@@ -68,7 +68,7 @@ def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
         spark = batch.sparkSession
         if not is_complete(spark, f"{state_dir}/initialized"):
             start = winners(record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch)))
-            write_parquet(start.withColumn("bucket", _bucket(buckets)), table, ("bucket",))
+            write_parquet(start.withColumn("bucket", _bucket(buckets)).repartition("bucket"), table, ("bucket",))
             write_parquet(spark.range(1), f"{state_dir}/initialized")
         candidates = change_candidates(batch).withColumn("bucket", _bucket(buckets))
         scratch = f"{state_dir}/_batches/batch={batch_id}"
@@ -82,7 +82,8 @@ def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
         current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
         merged = winners(current.drop("bucket").unionByName(candidates.drop("bucket")))
         staged = f"{scratch}/buckets"
-        write_parquet(merged.withColumn("bucket", _bucket(buckets)), staged, ("bucket",))
+        # One task per bucket writes it, so a bucket is one file rather than one per task.
+        write_parquet(merged.withColumn("bucket", _bucket(buckets)).repartition("bucket"), staged, ("bucket",))
         _write_buckets(spark.read.parquet(staged), table)
         remove_own_folder(spark, scratch)
 
