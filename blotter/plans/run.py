@@ -22,6 +22,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.enrich import enrich
@@ -77,10 +78,12 @@ def stage_reports(
         raise ValueError(f"unknown report names {sorted(unknown)}")
     chosen = [n for n in reports if names is None or n in names]
     # The reports are small jobs over the staged summary; running them side by side
-    # hides each job's start-up time.  All are awaited before any error is raised.
+    # hides each job's start-up time.  The threads keep the caller's job group and pool.
+    # All are awaited before any error is raised.
     failures = {}
     with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
-        futures = {n: pool.submit(write_parquet, reports[n], f"{staging_dir}/{n}") for n in chosen}
+        write = inheritable_thread_target(write_parquet)
+        futures = {n: pool.submit(write, reports[n], f"{staging_dir}/{n}") for n in chosen}
         for n, future in futures.items():
             try:
                 future.result()
@@ -113,7 +116,7 @@ def publish_tables(spark: SparkSession, staging_dir: str, names: list[str], data
         )
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        manifest = list(pool.map(load, names))
+        manifest = list(pool.map(inheritable_thread_target(load), names))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
