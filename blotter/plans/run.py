@@ -82,7 +82,7 @@ def stage_reports(
     # All are awaited before any error is raised.
     failures = {}
     with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
-        write = inheritable_thread_target(write_parquet)
+        write = inheritable_thread_target(raw.sparkSession)(write_parquet)
         futures = {n: pool.submit(write, reports[n], f"{staging_dir}/{n}") for n in chosen}
         for n, future in futures.items():
             try:
@@ -116,7 +116,7 @@ def publish_tables(spark: SparkSession, staging_dir: str, names: list[str], data
         )
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        manifest = list(pool.map(inheritable_thread_target(load), names))
+        manifest = list(pool.map(inheritable_thread_target(spark)(load), names))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
