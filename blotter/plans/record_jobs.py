@@ -6,6 +6,9 @@ them return, over views named after the tables; the tests compare the jobs with
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from blotter.functions.timeparse import parse_export_time
 from blotter.operators import quality as Q
 from blotter.operators.versions import distinct_changes, distinct_rows, latest_versions, merge_changes
 from blotter.sinks.folders import job_folder, write_parquet
-from blotter.sinks.tables import replace_table
+from blotter.sinks.tables import ensure_database, replace_table
 from blotter.sources.tables import (
     CHANGE_COLUMNS,
     CHANGE_RECORD_COLUMNS,
@@ -180,8 +183,14 @@ def incident_validation(spark: SparkSession, tables_dir: str,
     checked = Q.with_validation(read_incidents(spark, tables_dir), read_iucr_codes(spark, tables_dir))
     write_parquet(checked, f"{out}/_checked")
     staged = spark.read.parquet(f"{out}/_checked")
-    replace_table(staged.where("valid").drop("reasons", "valid"), database, "clean_incidents",
-                  f"{out}/clean")
-    replace_table(staged.where("NOT valid").drop("valid"), database, "quarantined_incidents",
-                  f"{out}/quarantine")
+    ensure_database(spark, database)
+    splits = [
+        (staged.where("valid").drop("reasons", "valid"), "clean_incidents", f"{out}/clean"),
+        (staged.where("NOT valid").drop("valid"), "quarantined_incidents", f"{out}/quarantine"),
+    ]
+    # The two tables are independent writes of the staged rows; write them side by side.
+    write = inheritable_thread_target(spark)(
+        lambda rows, name, folder: replace_table(rows, database, name, folder, create_database=False))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda args: write(*args), splits))
     return staged.select("id", "updated_on", "reasons", "valid")
