@@ -208,3 +208,25 @@ def test_daytime_band_and_other_counts(spark, sf_small):
     assert_same_rows(J.incident_counts_by_column(spark, sf_small, "district"), con, sql)
     sql = "SELECT CAST(ward AS VARCHAR) AS value, count(*) AS n FROM incidents GROUP BY 1"
     assert_same_rows(J.incident_counts_by_column(spark, sf_small, "ward"), con, sql)
+
+
+@pytest.mark.parametrize("ansi", ["false", "true"])
+def test_same_rows_with_or_without_ansi(spark, data_root, ansi):
+    tables = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        con = duck(tables)
+        assert_same_rows(J.incident_enrichment_clock(spark, tables), con, J.INCIDENT_ENRICHMENT_CLOCK_SQL)
+        assert_same_rows(J.event_time_parse(spark, tables), con, J.EVENT_TIME_PARSE_SQL)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_same_rows_in_another_session_zone(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same_rows(J.incident_enrichment_clock(spark, tables), duck(tables), J.INCIDENT_ENRICHMENT_CLOCK_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
