@@ -11,14 +11,14 @@ from blotter.plans import model_jobs as MJ
 
 
 def test_hotspots_are_a_fixed_point(spark, sf_mid):
-    out = MJ.hotspot_clusters(spark, sf_mid, k=8).collect()
+    out = MJ.hotspot_clusters(spark, sf_mid).collect()
     t = pq.read_table(f"{sf_mid}/incidents.parquet", columns=["latitude", "longitude"]).to_pandas()
     t = t.dropna()
     t = t[(t.latitude != 0) & (t.longitude != 0)]
     pts = t[["latitude", "longitude"]].to_numpy()
     centres = np.array([[r.lat, r.lon] for r in out])
     nearest = np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
-    assert len(out) == 8
+    assert len(out) == 20
     assert sum(r.n for r in out) == len(pts)
     for i, r in enumerate(out):
         mine = pts[nearest == i]
