@@ -92,3 +92,28 @@ def test_validation_tables(spark, sf_small, scratch):
     total = spark.read.parquet(f"{sf_small}/incidents.parquet").count()
     assert clean + quarantine.count() == total == verdicts.count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
+
+
+def test_hot_keys_give_exact_results(spark):
+    import datetime
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    # Invented records: id 1 has 600 versions and "HOT" holds a third of all rows.
+    for i in range(1800):
+        rid = 1 if i < 600 else i
+        day = datetime.datetime(2010, 1, 1) + datetime.timedelta(minutes=rng.randrange(10**6))
+        updated = day.strftime("%m/%d/%Y %I:%M:%S %p")
+        rows.append(_rec(rid, updated, "HOT" if i % 3 == 0 else f"L{i}"))
+    df = spark.createDataFrame(rows, RECORD).repartition(7)
+    latest = {r.id: r for r in latest_versions(df).collect()}
+    versions = [r for r in rows if r[0] == 1]
+    newest = max(versions, key=lambda r: datetime.datetime.strptime(r[16], "%m/%d/%Y %I:%M:%S %p"))
+    assert len(latest) == 1201 and latest[1].updated_on == newest[16]
+    t = datetime.datetime(2021, 1, 1)
+    changes = spark.createDataFrame(
+        [(100 + k, "upsert", t + datetime.timedelta(minutes=k)) + _rec(1, "01/01/2030 10:00:00 AM", f"C{k}")
+         for k in range(300)], CHANGE).repartition(5)
+    merged = {r.id: r.location_description for r in merge_changes(df, changes).collect()}
+    assert merged[1] == "C299" and len(merged) == 1201
