@@ -4,7 +4,8 @@
         --tables /data/tables --as-of-year 2020 --database incident_reports
 
 Any job of ``blotter.plans`` taking ``(spark, tables_dir, ...)`` can be named; extra
-``--key value`` pairs are passed as keyword arguments (integers are converted).  The
+``--key value`` pairs are passed as keyword arguments (integers and true/false are
+converted).  The
 job's result is written to ``--output`` as Parquet when given, else its first rows are
 printed.
 """
@@ -34,6 +35,9 @@ def find_job(name: str) -> Callable:
 
 
 def _value(text: str):
+    """Option text as an int, a bool (true/false) or left as text."""
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     try:
         return int(text)
     except ValueError:
