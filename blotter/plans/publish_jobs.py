@@ -9,7 +9,9 @@ passed explicitly.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,11 +142,15 @@ def report_csv_write(spark: SparkSession, tables_dir: str,
     raw = read_incidents(spark, tables_dir, ENRICH_INPUT)
     written = stage_reports(raw, resolve_as_of_year(spark, as_of_year), staging,
                             names=_chosen(names))
-    out = []
-    for n in written:
-        rows = staged_scan(spark, staging, n)
-        write_csv(rows, f"{base}/{n}")
-        out.append((n, read_csv(spark, f"{base}/{n}", rows.schema).count()))
+
+    def copy(name: str) -> tuple[str, int]:
+        rows = staged_scan(spark, staging, name)
+        write_csv(rows, f"{base}/{name}")
+        return name, read_csv(spark, f"{base}/{name}", rows.schema).count()
+
+    # Five small, independent jobs: run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(written))) as pool:
+        out = list(pool.map(inheritable_thread_target(spark)(copy), written))
     return spark.createDataFrame(out, COUNTS_SCHEMA)
 
 
