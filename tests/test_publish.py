@@ -215,3 +215,27 @@ def test_clock_run_differs_only_in_the_night_report(spark, sf_small, scratch):
     for name in R.REPORT_TABLES.values():
         same = rows_of_spark(spark.table(f"t_compat.{name}")) == rows_of_spark(spark.table(f"t_clock.{name}"))
         assert same == (name != "safest_locations_4pm_to_10pm"), name
+
+
+def test_restart_after_a_stop_between_table_loads(spark, sf_small, scratch, monkeypatch):
+    import blotter.plans.run as run_module
+
+    staged, tables = f"{scratch}/staged", f"{scratch}/tables"
+    P.report_run(spark, sf_small, 2019, staged, "t_stop", tables)
+    real = run_module.load_staged_table
+    calls = []
+
+    def stop_on_third(*args, **kwargs):
+        calls.append(args[3])
+        if len(calls) == 3:
+            raise KeyboardInterrupt("stopped")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(run_module, "load_staged_table", stop_on_third)
+    with pytest.raises(KeyboardInterrupt):
+        P.report_run(spark, sf_small, Y, staged, "t_stop", tables)
+    monkeypatch.setattr(run_module, "load_staged_table", real)
+    P.report_run_restart(spark, sf_small, Y, staged, "t_stop", tables)
+    direct = R.report_set(J.enriched_incidents(spark, sf_small), Y)
+    for name, df in direct.items():
+        assert rows_of_spark(spark.table(f"t_stop.{name}")) == rows_of_spark(df), name
