@@ -15,6 +15,7 @@ Sub-packages:
 - ``plans``: the named jobs, each a function of ``(spark, tables_dir, ...)``.
 - ``sinks``: Parquet and CSV folders, staged scans and catalog table replacement.
 - ``streaming``: Structured Streaming versions of the ingest, merge and count jobs.
+- ``cli``: a command line that runs any job (``blotter/__main__.py`` for spark-submit).
 """
 
 __version__ = "0.1.0"
