@@ -31,9 +31,24 @@ from blotter.sources.tables import CHANGE_COLUMNS, CHANGE_RECORD_COLUMNS
 
 
 def change_dedup_stream(changes: DataFrame, output_dir: str, checkpoint_dir: str,
-                        available_now: bool = True):
-    """Start the stream of first deliveries of each change, appended to ``output_dir``."""
-    firsts = changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"])
+                        available_now: bool = True, redelivery_within: str | None = None):
+    """Start the stream of first deliveries of each change, appended to ``output_dir``.
+
+    By default every change id ever seen stays in the state, so a repeat is dropped
+    however late it comes.  When repeats are known to arrive within a bound (for example
+    ``"7 days"`` of receipt time), ``redelivery_within`` keeps ids only that long, which
+    bounds the state.
+    """
+    rows = changes.select(*CHANGE_COLUMNS)
+    if redelivery_within:
+        timed = rows.withColumn("_received", F.col("received_at").cast("timestamp"))
+        firsts = (
+            timed.withWatermark("_received", redelivery_within)
+            .dropDuplicatesWithinWatermark(["change_id"])
+            .drop("_received")
+        )
+    else:
+        firsts = rows.dropDuplicates(["change_id"])
     writer = (
         firsts.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint_dir)

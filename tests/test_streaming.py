@@ -167,3 +167,12 @@ def test_stream_of_landed_files(spark, sf_mid, scratch):
     for row, n in rows_of_spark(FI.ingested_rows(spark, f"{scratch}/target")).items():
         got[(row[0].split("/landing/", 1)[1],) + row[1:]] += n
     assert got == rows_of_spark(I.zip_incident_ingest(spark, sf_mid))
+
+
+def test_dedup_with_a_redelivery_bound(spark, sf_mid, scratch):
+    names = split_table(f"{sf_mid}/incident_changes.parquet", f"{scratch}/parts", 3, "received_at")
+    land(names, f"{scratch}/landing", 3)
+    stream = parquet_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
+    run_to_end(C.change_dedup_stream(stream, f"{scratch}/out", f"{scratch}/cp",
+                                     redelivery_within="100000 days"))
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/out")) == rows_of_spark(RJ.change_feed_dedup(spark, sf_mid))
