@@ -320,3 +320,19 @@ def test_type_inference_matches_brute_force(spark, data_root, which):
     want = {name: _type_of(v) for name, v in values.items()}
     got = {r.column_name: r.spark_type for r in I.csv_type_inference(spark, tables).collect()}
     assert got == want
+
+
+def test_read_export_prefers_the_plain_file(spark, scratch):
+    from blotter.sources.delivered import read_export
+
+    hdr = list(STANDARD_HEADER)
+    plain = _csv(hdr, [[_row(1)[h] for h in hdr]])
+    with open(os.path.join(scratch, "x.csv"), "wb") as fh:
+        fh.write(plain)
+    with open(os.path.join(scratch, "x.csv.zip"), "wb") as fh:
+        fh.write(_zip("x.csv", _csv(hdr, [[_row(2)[h] for h in hdr]])))
+    with open(os.path.join(scratch, "y.csv.zip"), "wb") as fh:
+        fh.write(_zip("y.csv", plain))
+    assert read_export(spark, os.path.join(scratch, "x.csv")).first().path.endswith("/x.csv")
+    rows, _ = ingest(read_export(spark, os.path.join(scratch, "y.csv")), os.path.join(scratch, "staged"))
+    assert [r.id for r in rows.collect()] == [1]
