@@ -50,18 +50,23 @@ def _locations(spark: SparkSession, job: str, staging_dir: str | None,
 
 def _run(spark: SparkSession, raw: DataFrame, job: str, as_of_year: int | None,
          staging_dir: str | None, database: str, tables_base: str | None,
-         hour_mode: str = "compat") -> DataFrame:
+         hour_mode: str = "compat", bad_dates: str = "null") -> DataFrame:
     staged, tables = _locations(spark, job, staging_dir, tables_base)
     y = resolve_as_of_year(spark, as_of_year)
-    return run_reports(raw, y, staged, database, tables, hour_mode=hour_mode)
+    return run_reports(raw, y, staged, database, tables, hour_mode=hour_mode, bad_dates=bad_dates)
 
 
 def report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                staging_dir: str | None = None, database: str = "incident_reports",
-               tables_base: str | None = None) -> DataFrame:
-    """The whole job: enrich once, stage the five reports, then replace five tables."""
+               tables_base: str | None = None, bad_dates: str = "null") -> DataFrame:
+    """The whole job: enrich once, stage the five reports, then replace five tables.
+
+    ``bad_dates="raise"`` stops the run, before any table changes, on the first event
+    time that does not parse.
+    """
     raw = read_incidents(spark, tables_dir, ENRICH_INPUT)
-    return _run(spark, raw, "report_run", as_of_year, staging_dir, database, tables_base)
+    return _run(spark, raw, "report_run", as_of_year, staging_dir, database, tables_base,
+                bad_dates=bad_dates)
 
 
 def report_run_clock(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,

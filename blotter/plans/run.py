@@ -45,11 +45,16 @@ class ReportRunError(RuntimeError):
 
 
 def stage_summary(raw: DataFrame, staging_dir: str, hour_mode: str = "compat",
-                  band: tuple[int, int] = R.NIGHT_BAND) -> DataFrame:
-    """Enrich and summarise the raw records once, stage the summary and read it back."""
+                  band: tuple[int, int] = R.NIGHT_BAND, bad_dates: str = "null") -> DataFrame:
+    """Enrich and summarise the raw records once, stage the summary and read it back.
+
+    ``bad_dates="raise"`` fails the run on unparseable event times instead of counting
+    them in the NULL year.
+    """
     spark = raw.sparkSession
     summary_dir = f"{staging_dir.rstrip('/')}/{SUMMARY_FOLDER}"
-    write_parquet(R.summarize(enrich(raw, hour_mode=hour_mode), band), summary_dir)
+    enriched = enrich(raw, hour_mode=hour_mode, bad_dates=bad_dates)
+    write_parquet(R.summarize(enriched, band), summary_dir)
     return spark.read.parquet(summary_dir)
 
 
@@ -61,6 +66,7 @@ def stage_reports(
     band: tuple[int, int] = R.NIGHT_BAND,
     names: tuple[str, ...] | None = None,
     build_reports: Callable[[DataFrame, int, str | None], dict[str, DataFrame]] = R.report_set,
+    bad_dates: str = "null",
 ) -> list[str]:
     """Write each report to ``<staging_dir>/<table name>``; raise if any report fails.
 
@@ -69,7 +75,7 @@ def stage_reports(
     """
     staging_dir = staging_dir.rstrip("/")
     try:
-        summary = stage_summary(raw, staging_dir, hour_mode, band)
+        summary = stage_summary(raw, staging_dir, hour_mode, band, bad_dates)
         reports = build_reports(summary, as_of_year, "n")
     except Exception as exc:
         raise ReportRunError("the summary failed; no table was changed") from exc
@@ -129,6 +135,7 @@ def run_reports(
     hour_mode: str = "compat",
     band: tuple[int, int] = R.NIGHT_BAND,
     build_reports: Callable[[DataFrame, int, str | None], dict[str, DataFrame]] = R.report_set,
+    bad_dates: str = "null",
 ) -> DataFrame:
     """Run the report set over raw incident records and return the run manifest.
 
@@ -138,7 +145,7 @@ def run_reports(
     ``SUCCESS``.  Tables are replaced only after every report folder is complete.
     """
     names = stage_reports(raw, as_of_year, staging_dir, hour_mode, band,
-                          build_reports=build_reports)
+                          build_reports=build_reports, bad_dates=bad_dates)
     return publish_tables(raw.sparkSession, staging_dir.rstrip("/"), names, database, tables_base)
 
 

@@ -239,3 +239,10 @@ def test_restart_after_a_stop_between_table_loads(spark, sf_small, scratch, monk
     direct = R.report_set(J.enriched_incidents(spark, sf_small), Y)
     for name, df in direct.items():
         assert rows_of_spark(spark.table(f"t_stop.{name}")) == rows_of_spark(df), name
+
+
+def test_run_can_refuse_bad_dates(spark, sf_small, scratch):
+    with pytest.raises(ReportRunError):
+        P.report_run(spark, sf_small, Y, f"{scratch}/staged", "t_strict", f"{scratch}/tables",
+                     bad_dates="raise")
+    assert not spark.catalog.databaseExists("t_strict")
