@@ -71,11 +71,11 @@ def report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None = No
 
 def report_run_clock(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                      staging_dir: str | None = None, database: str = "incident_reports_clock",
-                     tables_base: str | None = None) -> DataFrame:
+                     tables_base: str | None = None, bad_dates: str = "null") -> DataFrame:
     """The report job with true clock hours for the night-band report."""
     raw = read_incidents(spark, tables_dir, ENRICH_INPUT)
     return _run(spark, raw, "report_run_clock", as_of_year, staging_dir, database,
-                tables_base, hour_mode="clock")
+                tables_base, hour_mode="clock", bad_dates=bad_dates)
 
 
 def report_run_restart(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
@@ -98,24 +98,24 @@ def report_run_restart(spark: SparkSession, tables_dir: str, as_of_year: int | N
 def current_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                        staging_dir: str | None = None,
                        database: str = "incident_reports_current",
-                       tables_base: str | None = None) -> DataFrame:
+                       tables_base: str | None = None, bad_dates: str = "null") -> DataFrame:
     """The report job over the latest version of each incident instead of every row."""
     # Only the columns the reports use (and the update time) are carried through the
     # latest-version shuffle.
     latest = latest_versions(read_incidents(spark, tables_dir, ENRICH_INPUT + ("updated_on",)))
     return _run(spark, latest.select(*ENRICH_INPUT), "current_report_run", as_of_year,
-                staging_dir, database, tables_base)
+                staging_dir, database, tables_base, bad_dates=bad_dates)
 
 
 def post_merge_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                           staging_dir: str | None = None,
                           database: str = "incident_reports_merged",
-                          tables_base: str | None = None) -> DataFrame:
+                          tables_base: str | None = None, bad_dates: str = "null") -> DataFrame:
     """The report job after merging the correction feed into the current incidents."""
     merged = merge_changes(
         read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS), read_changes(spark, tables_dir))
     return _run(spark, merged.select(*ENRICH_INPUT), "post_merge_report_run", as_of_year,
-                staging_dir, database, tables_base)
+                staging_dir, database, tables_base, bad_dates=bad_dates)
 
 
 def _chosen(names: tuple[str, ...] | None) -> tuple[str, ...]:
