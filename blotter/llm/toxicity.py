@@ -57,7 +57,7 @@ def _gram_slots(line: bytes, size: int) -> np.ndarray:
     codes = np.frombuffer(line, np.uint8).astype(np.uint32)
     n = len(codes)
     mixed, spaces = np.full(n, size, np.uint32), np.zeros(n, np.int32)
-    for k in range(size):
+    for k in range(min(size, n)):
         part = codes[k:]
         mixed[:n - k] = mixed[:n - k] * np.uint32(0x01000193) ^ part
         if 0 < k < size - 1:
