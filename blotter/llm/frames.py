@@ -22,8 +22,12 @@ def pick(df: DataFrame, *names: str) -> DataFrame:
     operator uses for a result.
     """
     places = [df.columns.index(name) for name in names]
-    plain = df.toDF(*(f"_column_{i}" for i in range(len(df.columns))))
-    return plain.select(*(F.col(f"_column_{i}").alias(name) for i, name in zip(places, names)))
+    return by_place(df).select(*(F.col(f"_column_{i}").alias(name) for i, name in zip(places, names)))
+
+
+def by_place(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named ``_column_0``, ``_column_1`` and so on."""
+    return df.toDF(*(f"_column_{i}" for i in range(len(df.columns))))
 
 
 def staged(df: DataFrame, what: str) -> DataFrame:
@@ -49,8 +53,8 @@ def word_count(text: Column) -> Column:
 
 def without(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not among ``dropped``'s only column; NULL is a key too."""
-    gone = dropped.toDF("_dropped_key")
-    return df.join(gone, df[key].eqNullSafe(gone["_dropped_key"]), "left_anti")
+    own = F.col(f"_column_{df.columns.index(key)}")
+    return by_place(df).join(dropped.toDF("_dropped"), own.eqNullSafe(F.col("_dropped")), "left_anti").toDF(*df.columns)
 
 
 def running_total(df: DataFrame, group: str, bucket: str, order: list[str], value: Column, name: str) -> DataFrame:

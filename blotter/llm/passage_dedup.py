@@ -4,7 +4,7 @@ A gear hash rolls over the bytes of each text, and a chunk ends where its upper
 zero.  Ends depend only on the few bytes before them, so after an insertion the chunks
 soon fall in step again and equal passages yield equal chunks wherever they stand.  Chunks
 are compared by digest; runs of repeated chunks that are long enough are cut out of every
-document but the first.
+document but the first.  What a passage shares a chunk with at either end stays.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.frames import pick, staged
 
-SHORTEST_CHUNK = 32
-LONGEST_CHUNK = 256
+SHORTEST_CHUNK = 24
+LONGEST_CHUNK = 128
 # One end in 2 ** 5 places, after the shortest chunk.
 END_BITS = 5
 # Shared lines such as a licence notice are shorter, passages of 50 words much longer.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import pick, running_total, staged, word_count
+from blotter.llm.frames import by_place, pick, running_total, staged, word_count
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -134,10 +134,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float
 
 def apply_mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix: each row as often as its ``copies`` say, none if it is not drawn."""
-    copies = mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")).toDF(
-        "_mixed_id", "_copies")
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"])).drop("_mixed_id")
-    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")
+    copies = mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int")).toDF("_id", "_copies")
+    own = F.col(f"_column_{docs.columns.index('doc_id')}")
+    joined = by_place(docs).join(copies, own.eqNullSafe(F.col("_id"))).drop("_id")
+    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies").toDF(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

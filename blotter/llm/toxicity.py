@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import recurrent_scorer as network
-from blotter.llm.frames import pick
+from blotter.llm.frames import by_place, pick
 
 # Labelled documents of each class used for training, and their longest text.
 SAMPLE_PER_LABEL = 1500
@@ -264,7 +264,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
             scores = score_texts(model, reader, batch.column(place).to_pylist())
             yield batch.filter(pa.array(scores < 0.5))
 
-    return docs.mapInArrow(run, docs.schema) if model else docs
+    rows = by_place(docs)
+    return rows.mapInArrow(run, rows.schema).toDF(*docs.columns) if model else docs
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
