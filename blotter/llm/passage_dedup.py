@@ -87,15 +87,14 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, shortest_run: int = SHORTEST_RUN) -> DataFrame:
-    """doc_id and ``passages``: spans (start, end) of text that stands earlier in the corpus.
+    """doc_id and ``passages``: spans (start, end) of text that also stands in an earlier document.
 
-    Earlier means a smaller doc_id, or a smaller start in the same text.  Documents without
-    such passages have no row.
+    Earlier means a smaller doc_id.  Documents without such passages have no row.
     """
     pieces = staged(chunks(docs), "chunks")
-    place = F.struct("doc_id", "start")
-    firsts = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    again = pieces.join(firsts.select("digest", "first"), "digest").filter(place > F.col("first"))
+    firsts = pieces.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    shared = firsts.filter("first_id < last_id").select("digest", "first_id")
+    again = pieces.join(shared, "digest").filter("doc_id > first_id")
     # Neighbouring chunks form a run: each starts where the one before it ends.
     order = Window.partitionBy("doc_id").orderBy("start")
     new = F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("size")).over(order), F.lit(True))
