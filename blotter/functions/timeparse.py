@@ -24,7 +24,7 @@ EXPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 # The exact text form accepted by the parser: MM/dd/yyyy hh:mm:ss followed by AM or PM
 # (\z is the very end of the text; $ would also match before a final line break).
-EXPORT_TIME_REGEX = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"
+EXPORT_TIME_REGEX = r"^\d{2}/\d{2}/\d{4} \d{2}:[0-5]\d:[0-5]\d (AM|PM)\z"
 
 # The reports move every event forward by three 365-day years (not calendar years).
 DEFAULT_SHIFT_DAYS = 1095

@@ -108,7 +108,7 @@ def area_under_roc(scored: DataFrame) -> float:
 # ---- monthly volume forecast ---------------------------------------------------------
 
 def month_index(year: str = "year", month: str = "month"):
-    return F.col(year) * 12 + F.col(month) - 1
+    return F.col(year).cast("bigint") * 12 + F.col(month) - 1
 
 
 def fit_trend_season(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -51,14 +51,20 @@ def monthly_history(enriched: DataFrame) -> DataFrame:
     """(primary_type, t, moy, n): monthly counts per type from its first month to the last
     month seen in the data, months without incidents as 0.
 
+    Months more than a year after nearly all incidents (99.9%) come from wrong dates and are
+    left out, so that one of them does not move every type's forecast.
+
     The monthly counts (types times months) are small; the last month is a window maximum
     over one row per type, so the input is aggregated once.
     """
     dated = enriched.where(F.col("year").isNotNull())
     counts = count_by(dated.select("primary_type", M.month_index().alias("t")), "primary_type", "t")
+    everything = Window.partitionBy()
+    late = F.expr("percentile(t, 0.999, n)").over(everything) + 12
+    counts = counts.withColumn("latest", late).where("t <= latest").drop("latest")
     spans = (
         counts.groupBy("primary_type").agg(F.min("t").alias("first_t"), F.max("t").alias("type_last"))
-        .withColumn("last_t", F.max("type_last").over(Window.partitionBy()))
+        .withColumn("last_t", F.max("type_last").over(everything))
     )
     grid = spans.select("primary_type", F.explode(F.sequence("first_t", "last_t")).alias("t"))
     return (

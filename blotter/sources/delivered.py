@@ -26,8 +26,10 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as pacsv
@@ -153,6 +155,13 @@ def open_delivered(path: str, base: str, content: bytes):
         name = member_name(base)
         if name not in archive.namelist():
             return None, f"archive lacks member {name}"
+        # Read to the end once: a member that turns out damaged must not leave some rows behind.
+        try:
+            with archive.open(name) as member:
+                while member.read(_BATCH_BYTES):
+                    pass
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError) as exc:
+            return None, f"damaged archive: {exc}"
         return archive.open(name), None
     return io.BytesIO(content), None
 
@@ -187,55 +196,125 @@ def parse_csv_stream(stream, path: str, required: tuple[str, ...], schema: pa.Sc
     if missing:
         yield _batch_of([_reject(path, "missing columns: " + ", ".join(missing))], schema)
         return
-    if len(set(header)) != len(header):
-        yield _batch_of([_reject(path, "repeated column names in header")], schema)
+    repeated = [c for c in required if header.count(c) > 1]
+    if repeated:
+        yield _batch_of([_reject(path, "repeated columns: " + ", ".join(repeated))], schema)
         return
 
     bad: list[dict] = []
 
-    def on_bad_row(row):
-        bad.append(_reject(
-            path, f"expected {row.expected_columns} fields, found {row.actual_columns}",
-            row.number, row.text,
-        ))
-        return "skip"
+    def on_bad_record(line: int, reason: str, text: str) -> None:
+        bad.append(_reject(path, reason, line, text))
 
-    reader = _open_records(stream, header, on_bad_row, keep_blank_lines)
-    if reader is None:
-        return
-    n = 0
-    try:
-        for batch in reader:
-            yield _records(batch, row_path, header, schema)
-            n += batch.num_rows
-            if bad:
-                yield _batch_of(bad, schema)
-                bad.clear()
-    except (pa.ArrowInvalid, UnicodeDecodeError) as exc:
-        bad.append(_reject(path, f"unreadable CSV after {n} rows: {exc}"))
+    for batch in good_records(stream, header, on_bad_record, keep_blank_lines):
+        yield _records(batch, row_path, header, schema)
+        if bad:
+            yield _batch_of(bad, schema)
+            bad.clear()
     if bad:
         yield _batch_of(bad, schema)
 
 
-def _open_records(stream, header: list[str], on_bad_row, keep_blank_lines: bool = False):
-    """Arrow's streaming CSV reader over the lines after the header; None if there are none."""
-    try:
-        return pacsv.open_csv(
-            stream,
-            read_options=pacsv.ReadOptions(column_names=header, block_size=_BATCH_BYTES),
-            parse_options=pacsv.ParseOptions(
-                newlines_in_values=True, ignore_empty_lines=not keep_blank_lines,
-                invalid_row_handler=on_bad_row,
-            ),
-            convert_options=pacsv.ConvertOptions(
-                column_types={c: pa.string() for c in header},
-                strings_can_be_null=True, quoted_strings_can_be_null=False, null_values=[""],
-            ),
-        )
-    except pa.ArrowInvalid as exc:
-        if "Empty CSV file" in str(exc):
-            return None
-        raise
+def record_blocks(stream, block_bytes: int = _BATCH_BYTES) -> Iterator[tuple[int, bytes]]:
+    """The stream in blocks of whole records, each with the number of lines before it.
+
+    A block ends at the last line break outside quotes; it grows, by reading twice as much
+    each time, while a record is longer than the block.
+    """
+    lines, rest, size = 0, b"", block_bytes
+    while True:
+        chunk = stream.read(size)
+        data = rest + chunk
+        if not chunk:
+            if data:
+                yield lines, data
+            return
+        end = _last_record_end(data)
+        if end:
+            yield lines, data[:end]
+            lines += data.count(b"\n", 0, end)
+            size = block_bytes
+        else:
+            size *= 2
+        rest = data[end:]
+
+
+def _record_ends(data: bytes) -> np.ndarray:
+    """Places just after the line breaks outside quotes."""
+    codes = np.frombuffer(data, np.uint8)
+    breaks = np.flatnonzero(codes == ord("\n"))
+    quotes_before = np.searchsorted(np.flatnonzero(codes == ord('"')), breaks)
+    return breaks[quotes_before % 2 == 0] + 1
+
+
+def _last_record_end(data: bytes) -> int:
+    ends = _record_ends(data)
+    return int(ends[-1]) if len(ends) else 0
+
+
+def good_records(stream, header: list[str], on_bad_record, keep_blank_lines: bool = False) -> Iterator[pa.RecordBatch]:
+    """Batches of the records after the header; ``on_bad_record(line, reason, text)`` gets the others.
+
+    A record with another number of fields or with bytes that are not UTF-8 is set aside
+    alone, and so is one that cannot be read as CSV; all others are returned.  ``line`` is the line
+    of the file a record starts on, the header being line 1.
+    """
+    for lines_before, block in record_blocks(stream):
+        try:
+            block.decode()
+            yield from _parse_records(block, lines_before + 2, header, on_bad_record, keep_blank_lines)
+        except (UnicodeDecodeError, pa.ArrowInvalid):
+            yield from _parse_one_by_one(block, lines_before + 2, header, on_bad_record, keep_blank_lines)
+
+
+def _parse_one_by_one(block: bytes, line: int, header: list[str], on_bad_record, keep_blank_lines: bool):
+    """Parse a block with unreadable records: those are set aside, what lies between is parsed together."""
+    start = 0
+    good: list[bytes] = []
+    batches: list[pa.RecordBatch] = []
+    first = line
+    for end in [*_record_ends(block).tolist(), len(block)]:
+        record = block[start:end]
+        start = end
+        if not record:
+            continue
+        try:
+            record.decode()
+            list(_parse_records(record, line, header, lambda *_: None, keep_blank_lines))
+            good.append(record)
+        except (UnicodeDecodeError, pa.ArrowInvalid) as exc:
+            batches += _parse_records(b"".join(good), first, header, on_bad_record, keep_blank_lines)
+            reason = "not UTF-8" if isinstance(exc, UnicodeDecodeError) else f"unreadable CSV: {exc}"
+            on_bad_record(line, reason, record.decode(errors="replace").rstrip("\r\n"))
+            good, first = [], line + record.count(b"\n")
+        line += record.count(b"\n")
+    return batches + list(_parse_records(b"".join(good), first, header, on_bad_record, keep_blank_lines))
+
+
+def _parse_records(data: bytes, first_line: int, header: list[str], on_bad_record, keep_blank_lines: bool):
+    """Arrow's CSV reader over whole records; none of them is lost to a block border."""
+    starts: list[int] = []
+
+    def on_bad_row(row):
+        if not starts:
+            starts.extend([0, *_record_ends(data).tolist()])
+        line = None if row.number is None else first_line + data.count(b"\n", 0, starts[min(row.number, len(starts)) - 1])
+        on_bad_record(line, f"expected {row.expected_columns} fields, found {row.actual_columns}", row.text)
+        return "skip"
+
+    if not data or (not keep_blank_lines and not data.strip(b"\r\n")):
+        return []
+    table = pacsv.read_csv(
+        io.BytesIO(data),
+        read_options=pacsv.ReadOptions(
+            column_names=[str(i) for i in range(len(header))], block_size=len(data) + 1, use_threads=False),
+        parse_options=pacsv.ParseOptions(
+            newlines_in_values=True, ignore_empty_lines=not keep_blank_lines, invalid_row_handler=on_bad_row),
+        convert_options=pacsv.ConvertOptions(
+            column_types={str(i): pa.string() for i in range(len(header))},
+            strings_can_be_null=True, quoted_strings_can_be_null=False, null_values=[""]),
+    )
+    return table.to_batches()
 
 
 def _records(batch: pa.RecordBatch, path: str, header: list[str], schema: pa.Schema) -> pa.RecordBatch:
@@ -247,7 +326,8 @@ def _records(batch: pa.RecordBatch, path: str, header: list[str], schema: pa.Sch
         "reason": pa.nulls(rows, pa.string()),
         "text": pa.nulls(rows, pa.string()),
     }
-    by_canonical = {CANONICAL_NAME[h]: batch.column(i) for i, h in enumerate(header) if h in CANONICAL_NAME}
+    # The first of several columns with the same name counts.
+    by_canonical = {CANONICAL_NAME[h]: batch.column(header.index(h)) for h in header if h in CANONICAL_NAME}
     for c in INCIDENT_COLUMNS:
         columns[c] = by_canonical.get(c, pa.nulls(rows, pa.string()))
     return pa.RecordBatch.from_arrays([columns[f.name] for f in schema], schema=schema)
@@ -283,7 +363,8 @@ def parse_files(chosen_files: DataFrame, required: tuple[str, ...] = INGEST_REQU
     spark = chosen_files.sparkSession
     schema = spark.createDataFrame([], PARSED_SCHEMA).schema
     arrow_schema = pa.schema([pa.field(f.name, pa.int64() if f.name == "line" else pa.string()) for f in schema])
-    inputs = chosen_files.select("path", "base", "content")
+    # A file table may be a single split; the bytes are moved once so that all cores parse.
+    inputs = chosen_files.select("path", "base", "content").repartition(spark.sparkContext.defaultParallelism)
     return inputs.mapInArrow(_parse_partition(required, arrow_schema), schema)
 
 
@@ -449,13 +530,16 @@ def _types_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 header_line = stream.readline()
                 if not header_line.strip():
                     continue
-                header = _split_header(header_line)
-                if len(set(header)) != len(header) or any(c not in header for c in INGEST_REQUIRED):
+                try:
+                    header = _split_header(header_line)
+                except UnicodeDecodeError:
+                    continue
+                if any(header.count(c) != 1 for c in INGEST_REQUIRED):
                     continue
-                reader = _open_records(stream, header, lambda row: "skip")
+                reader = good_records(stream, header, lambda *_: None)
                 rows = []
                 seen = False
-                for data in reader or ():
+                for data in reader:
                     seen = True
                     for i, name in enumerate(header):
                         k = value_classes(data.column(i))

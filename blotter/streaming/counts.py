@@ -64,7 +64,7 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
                                   delay: str = "30 days", available_now: bool = True):
     """Start the stream of incidents per type and shifted day, with a watermark.
 
-    Records whose shifted day ends before the watermark (the latest shifted event time
+    Records whose shifted day starts before the watermark (the latest shifted event time
     seen, minus ``delay``) are dropped as too late, and the state of closed days is
     evicted.  The published table is partitioned by year; each micro-batch's updated
     (day, type) counts replace those keys in the years they fall in: the touched years
@@ -72,12 +72,13 @@ def daily_counts_watermark_stream(raw: DataFrame, output_dir: str, checkpoint_di
     Updated counts are totals, so a replayed micro-batch leaves the same table.
     """
     rows = enrich(raw.select(*ENRICH_INPUT)).where(F.col("event_date").isNotNull())
+    # Midnight of the session's zone; a time window would cut days in UTC.
     timed = rows.withColumn("event_ts", F.col("event_date").cast("timestamp"))
     counts = (
         timed.withWatermark("event_ts", delay)
-        .groupBy(F.window("event_ts", "1 day"), "primary_type")
+        .groupBy("event_ts", "primary_type")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "primary_type", "n")
+        .select(F.to_date("event_ts").alias("day"), "primary_type", "n")
     )
     output_dir = output_dir.rstrip("/")
     table = f"{output_dir}/table"

@@ -157,7 +157,8 @@ def ingest_in_batches(files: DataFrame, target: str, batch_size: int = 4,
         batch_id = 0 if last is None else last + 1
         keys = spark.createDataFrame(batch_keys, pending.schema)
         # At most batch_size keys: a bounded side.
-        batch = files.join(F.broadcast(keys), ["path", "received_at"], "inner")
+        # Their paths also go to the scan as literals, so it can skip other files' bytes.
+        batch = files.where(F.col("path").isin([k["path"] for k in batch_keys])).join(F.broadcast(keys), ["path", "received_at"], "inner")
         apply_receipts(batch, target, batch_id)
         applied += 1
     return applied
