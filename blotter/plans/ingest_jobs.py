@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.run import default_locations, run_reports
-from blotter.sinks.folders import job_folder, write_parquet
+from blotter.sinks.folders import job_folder, path_exists, write_parquet
+from blotter.sources.csv_export import read_export_csv
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
     REPORT_REQUIRED,
@@ -22,6 +23,7 @@ from blotter.sources.delivered import (
     file_facts,
     infer_column_types,
     ingest,
+    read_export,
     select_receipts,
 )
 from blotter.sources.tables import read_delivered_files
@@ -109,3 +111,23 @@ def file_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None
     write_parquet(rejected, f"{staged}/_rejected")
     y = resolve_as_of_year(spark, as_of_year)
     return run_reports(rows, y, staged, database, tables_base or default_tables)
+
+
+def report_run_from_path(spark: SparkSession, path: str, as_of_year: int | None = None,
+                         staging_dir: str | None = None, database: str = "incident_path_reports",
+                         tables_base: str | None = None, quoted_line_breaks: bool = False) -> DataFrame:
+    """The report job over one export file, plain at ``path`` or as the archive ``<path>.zip``.
+
+    A plain file is read by Spark's CSV source, in many tasks unless ``quoted_line_breaks``
+    says that fields may hold line breaks; an archive is read by one task.  If neither
+    exists the run fails before any table changes.
+    """
+    default_staged, default_tables = default_locations(spark, "report_run_from_path")
+    staged = (staging_dir or default_staged).rstrip("/")
+    if path_exists(spark, path) and not path.endswith(".zip"):
+        rows = read_export_csv(spark, path, multi_line=quoted_line_breaks)
+    else:
+        rows, rejected = ingest(read_export(spark, path.removesuffix(".zip")), f"{staged}/_ingest")
+        write_parquet(rejected, f"{staged}/_rejected")
+    y = resolve_as_of_year(spark, as_of_year)
+    return run_reports(rows, y, staged, database, tables_base or default_tables)

@@ -19,7 +19,7 @@ from blotter.operators.enrich import ENRICHED_COLUMNS
 from blotter.operators.versions import latest_versions, merge_changes
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.report_jobs import ENRICH_INPUT, enriched_incidents
-from blotter.plans.reports import REPORT_TABLES
+from blotter.plans.reports import REPORT_TABLES, summarize
 from blotter.plans.run import default_locations, run_reports, stage_reports
 from blotter.sinks.folders import (
     is_complete,
@@ -28,6 +28,7 @@ from blotter.sinks.folders import (
     read_csv,
     staged_scan,
     write_csv,
+    write_parquet,
 )
 from blotter.sinks.tables import ensure_database, load_staged_table, table_row_count
 from blotter.sources.tables import (
@@ -269,3 +270,16 @@ def enriched_partitioned_write(spark: SparkSession, tables_dir: str, folder: str
         .partitionBy("year").parquet(folder)
     )
     return spark.read.schema(enriched.schema).parquet(folder).select(*ENRICHED_COLUMNS)
+
+
+def enriched_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Incidents counted once by all that the five reports filter or group on.
+
+    Columns year, month, location, primary_type, arrest, night (the night band of the
+    default hour) and n.  The summary is staged in a folder of its own, replacing what was
+    there, and read back.
+    """
+    folder = output_dir or job_folder(spark, "enriched_summary")
+    summary = summarize(enriched_incidents(spark, tables_dir)).withColumnRenamed("in_band", "night")
+    write_parquet(summary, folder)
+    return spark.read.parquet(folder)

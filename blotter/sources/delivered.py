@@ -8,17 +8,17 @@ steps, each a Spark job:
    path; then, for every base name ``B`` (a path without ``.zip``), the plain file ``B``
    if it was ever delivered, else the archive ``B.zip``.
 2. **Parse** the chosen files with ``mapInArrow``.  Each file is parsed in one task by
-   Arrow's CSV reader (quoted commas and line breaks, doubled quotes, LF or CRLF) and
-   streamed out in bounded batches; an archive's member is inflated as a stream, so
-   neither a whole archive member nor a whole file's rows are held in memory.  Columns
-   bind by header name.  Lines with another field count than the header, files lacking
-   required columns, and archives without the expected member become reject rows that
-   name the path and the reason.
+   Arrow's CSV reader (quoted commas and line breaks, doubled quotes, LF or CRLF) in
+   blocks of whole records, so neither a long field nor a block border loses a row; an
+   archive's member is inflated as a stream.  Columns bind by header name.  A line with
+   another field count than the header or with bytes that are not UTF-8 becomes a reject
+   row with its line number; a file lacking required columns, an archive without the
+   expected member and a damaged archive are rejected whole.
 3. **Stage** the parsed rows and rejects as Parquet and read them back, so the files are
    parsed once even though rows and rejects are consumed separately.
 
-A deflated archive member cannot be split, so one file is one task; parallelism comes
-from the number of files, as with any non-splittable format.
+A deflated archive member cannot be split, so parallelism comes from the number of files,
+which are spread over all cores before they are parsed.
 """
 
 from __future__ import annotations
