@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +32,14 @@ def hotspots(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 300)
 
     Spark's KMeans (k-means|| start, Lloyd iterations) stops when no centre moves; the
     centres returned are then recomputed as the means of the points assigned to them,
-    which at the fixed point equal the model's centres.
+    which at the fixed point equal the model's centres.  Raises if some centre still moves
+    after ``max_iter`` iterations.
     """
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="raw_cluster").fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the centres still move after {max_iter} iterations; raise max_iter")
     assigned = model.transform(features)
     clusters = assigned.groupBy("raw_cluster").agg(
         F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
@@ -49,6 +52,7 @@ def hotspots(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 300)
 
 ARREST_FEATURES_CATEGORICAL = ("primary_type", "location", "district", "hour", "month")
 ARREST_FEATURES_NUMERIC = ("domestic_flag",)
+HASHED_FEATURES = 1 << 14
 
 
 def arrest_features(enriched: DataFrame) -> DataFrame:
@@ -66,17 +70,16 @@ def arrest_features(enriched: DataFrame) -> DataFrame:
 
 
 def arrest_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in ARREST_FEATURES_CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in ARREST_FEATURES_CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in ARREST_FEATURES_CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in ARREST_FEATURES_CATEGORICAL] + list(ARREST_FEATURES_NUMERIC),
-        outputCol="features")
+    """Hashed features and a logistic regression.
+
+    Hashing needs no list of the distinct values, which for free-text locations grows with
+    the data.
+    """
+    hasher = FeatureHasher(inputCols=[*ARREST_FEATURES_CATEGORICAL, *ARREST_FEATURES_NUMERIC],
+                           outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def in_holdout(holdout_share: float = 0.2, salt: int = 17):

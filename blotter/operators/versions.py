@@ -8,7 +8,7 @@ key) is reduced map-side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import parse_export_time
@@ -49,7 +49,8 @@ def latest_versions(records: DataFrame, key: str = "id") -> DataFrame:
     return records.groupBy(key).agg(winner).select("w.*")
 
 
-def record_candidates(records: DataFrame, receipt_type: str = "timestamp_ntz") -> DataFrame:
+def record_candidates(records: DataFrame, receipt_type: str = "timestamp_ntz",
+                      columns: tuple[str, ...] = CHANGE_RECORD_COLUMNS) -> DataFrame:
     """Exported records as merge candidates: (id, order, v) with ``v.op = 'base'``.
 
     Every version of an id may be passed: among versions the order is the update time,
@@ -57,7 +58,7 @@ def record_candidates(records: DataFrame, receipt_type: str = "timestamp_ntz") -
     separate latest-version step.  ``receipt_type`` is the type of the feed's
     ``received_at``, so that records and changes share one ordering key.
     """
-    cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    cols = [c for c in columns if c != "id"]
     order = F.struct(
         update_time_key().alias("t"), F.lit(0).alias("src"),
         _earliest(receipt_type).alias("rcv"), F.lit(-(2**63)).cast("bigint").alias("cid"),
@@ -74,9 +75,9 @@ def receipt_type(changes: DataFrame) -> str:
     return changes.schema["received_at"].dataType.simpleString()
 
 
-def change_candidates(changes: DataFrame) -> DataFrame:
+def change_candidates(changes: DataFrame, columns: tuple[str, ...] = CHANGE_RECORD_COLUMNS) -> DataFrame:
     """Deliveries of the correction feed as merge candidates: (id, order, v)."""
-    cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    cols = [c for c in columns if c != "id"]
     kind = receipt_type(changes)
     order = F.struct(
         update_time_key().alias("t"), F.lit(1).alias("src"),
@@ -100,14 +101,15 @@ def winners(candidates: DataFrame) -> DataFrame:
         F.max_by("order", "order").alias("order"), F.max_by("v", "order").alias("v"))
 
 
-def resolve(state: DataFrame) -> DataFrame:
+def resolve(state: DataFrame, columns: tuple[str, ...] = CHANGE_RECORD_COLUMNS) -> DataFrame:
     """Records of a merge state: deleted ids removed, values of the winning candidate."""
-    cols = [c for c in CHANGE_RECORD_COLUMNS if c != "id"]
+    cols = [c for c in columns if c != "id"]
     return state.where(F.col("v.op") != "delete").select(
         "id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(current: DataFrame, changes: DataFrame,
+                  columns: tuple[str, ...] = CHANGE_RECORD_COLUMNS) -> DataFrame:
     """Apply the correction feed to the records: one row per surviving id.
 
     ``current`` may hold every exported version (its latest version per id takes part,
@@ -116,8 +118,27 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     latest ``updated_on`` (unparseable earliest); ties go to a change over the current
     record, then to the later ``received_at``, then to the larger ``change_id``.  A winning
     delete removes the id, a winning upsert gives the change's values.  Repeated deliveries
-    of one change are equal candidates, so each change is applied once.
+    of one change are equal candidates, so each change is applied once.  Only ``columns``
+    (``id`` and ``updated_on`` among them) take part and are returned.
     """
-    stacked = record_candidates(current.select(*CHANGE_RECORD_COLUMNS), receipt_type(changes)).unionByName(
-        change_candidates(changes))
-    return resolve(winners(stacked))
+    stacked = record_candidates(current.select(*columns), receipt_type(changes), columns).unionByName(
+        change_candidates(changes, columns))
+    return resolve(winners(stacked), columns)
+
+
+def version_spans(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each id with the time span (valid_from, valid_to) in which it was current.
+
+    A version starts at its update time; those whose time does not parse are left out.  Of
+    versions with one start the one that wins a merge stays.  A delete ends the version
+    before it and has no row; the last version's valid_to is NULL.
+    """
+    dated = parse_export_time("updated_on").isNotNull()
+    candidates = record_candidates(records.where(dated), receipt_type(changes)).unionByName(
+        change_candidates(changes.where(dated)))
+    versions = candidates.groupBy("id", F.col("order.t").alias("valid_from")).agg(F.max_by("v", "order").alias("v"))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return (
+        versions.withColumn("valid_to", following).where(F.col("v.op") != "delete")
+        .select("id", "valid_from", "valid_to", *[F.col(f"v.{c}").alias(c) for c in CHANGE_RECORD_COLUMNS if c != "id"])
+    )

@@ -14,6 +14,7 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.run import default_locations, run_reports
 from blotter.sinks.folders import job_folder, path_exists, write_parquet
+from blotter.sinks.tables import new_version, table_on_folder
 from blotter.sources.csv_export import read_export_csv
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
@@ -26,7 +27,7 @@ from blotter.sources.delivered import (
     read_export,
     select_receipts,
 )
-from blotter.sources.tables import read_delivered_files
+from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_NUMBERS, read_delivered_files
 
 
 def _staging(spark: SparkSession, job: str, staging_dir: str | None) -> str:
@@ -131,3 +132,21 @@ def report_run_from_path(spark: SparkSession, path: str, as_of_year: int | None
         write_parquet(rejected, f"{staged}/_rejected")
     y = resolve_as_of_year(spark, as_of_year)
     return run_reports(rows, y, staged, database, tables_base or default_tables)
+
+
+def export_csv_to_table(spark: SparkSession, path: str, database: str = "incident_exports",
+                        name: str = "incidents", tables_base: str | None = None,
+                        quoted_line_breaks: bool = True) -> DataFrame:
+    """Replace a typed incident table with the rows of one plain export file, bound by header name.
+
+    A file whose fields hold no line breaks is read in many tasks with
+    ``quoted_line_breaks=False``.  A number that does not parse stops the job and leaves
+    the table as it was.
+    """
+    rows = read_export_csv(spark, path, multi_line=quoted_line_breaks)
+    missing = [c for c in INCIDENT_COLUMNS if c not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    folder = new_version(tables_base or job_folder(spark, "export_csv_to_table", "tables"), name)
+    write_parquet(rows.select(*[F.col(c).cast(INCIDENT_NUMBERS.get(c, "string")) for c in INCIDENT_COLUMNS]), folder)
+    return spark.table(table_on_folder(spark, folder, database, name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from blotter.operators.counts import count_by
 from blotter.operators.enrich import enrich
 from blotter.operators.versions import latest_versions
 from blotter.plans.report_jobs import ENRICH_INPUT, enriched_incidents
+from blotter.sinks.folders import job_folder, write_parquet
 from blotter.sources.tables import read_incidents
 
 
@@ -24,7 +27,11 @@ def _current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ENRICH_INPUT + ("district", "domestic", "updated_on")
     current = latest_versions(read_incidents(spark, tables_dir, columns))
     enriched = enrich(current, hour_mode="clock", keep=("district", "domestic"))
-    return M.arrest_features(enriched.withColumn("domestic", parse_flag("domestic")))
+    features = M.arrest_features(enriched.withColumn("domestic", parse_flag("domestic")))
+    # Every pass of the fit reads the staged rows instead of finding the latest versions again.
+    folder = job_folder(spark, "arrest_likelihood_model", f"features-{uuid.uuid4().hex}")
+    write_parquet(features, folder)
+    return spark.read.parquet(folder)
 
 
 def arrest_likelihood_model(spark: SparkSession, tables_dir: str, holdout_share: float = 0.2,

@@ -9,6 +9,7 @@ passed explicitly.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.enrich import ENRICHED_COLUMNS
-from blotter.operators.versions import latest_versions, merge_changes
+from blotter.operators.versions import latest_versions, merge_changes, receipt_type, update_time_key
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.report_jobs import ENRICH_INPUT, enriched_incidents
-from blotter.plans.reports import REPORT_TABLES, summarize
-from blotter.plans.run import default_locations, run_reports, stage_reports
+from blotter.plans.reports import REPORT_TABLES, labelled_rows, report_set, summarize
+from blotter.plans.run import default_locations, run_reports, stage_reports, stage_summary
 from blotter.sinks.folders import (
     is_complete,
     job_folder,
@@ -30,10 +31,11 @@ from blotter.sinks.folders import (
     write_csv,
     write_parquet,
 )
-from blotter.sinks.tables import ensure_database, load_staged_table, table_row_count
+from blotter.sinks.tables import ensure_database, load_staged_table, new_version, replace_table, table_row_count
+from blotter.sources.delivered import ingest
 from blotter.sources.tables import (
-    CHANGE_RECORD_COLUMNS,
     read_changes,
+    read_delivered_files,
     read_incidents,
 )
 
@@ -108,13 +110,19 @@ def current_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | N
                 staging_dir, database, tables_base, bad_dates=bad_dates)
 
 
+def merged_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the reports use of the incidents after merging the correction feed."""
+    columns = ENRICH_INPUT + ("updated_on",)
+    changes = read_changes(spark, tables_dir, ("change_id", "op", "received_at") + columns)
+    return merge_changes(read_incidents(spark, tables_dir, columns), changes, columns)
+
+
 def post_merge_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                           staging_dir: str | None = None,
                           database: str = "incident_reports_merged",
                           tables_base: str | None = None, bad_dates: str = "null") -> DataFrame:
     """The report job after merging the correction feed into the current incidents."""
-    merged = merge_changes(
-        read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS), read_changes(spark, tables_dir))
+    merged = merged_incidents(spark, tables_dir)
     return _run(spark, merged.select(*ENRICH_INPUT), "post_merge_report_run", as_of_year,
                 staging_dir, database, tables_base, bad_dates=bad_dates)
 
@@ -197,9 +205,8 @@ def loaded_table_counts(spark: SparkSession, tables_dir: str, as_of_year: int |
 def report_invariants_check(spark: SparkSession, tables_dir: str,
                             as_of_year: int | None = None,
                             database: str = "incident_reports") -> DataFrame:
-    """Run the report job, then check the laws between its tables and the input."""
+    """Check the tables of a finished report run against each other and against its input."""
     y = resolve_as_of_year(spark, as_of_year)
-    report_run(spark, tables_dir, y, database=database)
     tables = {n: spark.table(f"`{database}`.`{n}`") for n in PUBLISHED_NAMES}
     input_rows = read_incidents(spark, tables_dir, ("id",)).count()
     return check_report_laws(spark, tables, input_rows, y)
@@ -283,3 +290,75 @@ def enriched_summary(spark: SparkSession, tables_dir: str, output_dir: str | Non
     summary = summarize(enriched_incidents(spark, tables_dir)).withColumnRenamed("in_band", "night")
     write_parquet(summary, folder)
     return spark.read.parquet(folder)
+
+
+def report_revisions(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
+                     staging_dir: str | None = None) -> DataFrame:
+    """Report figures that the correction feed changes: table_name, label, old and new n and rank.
+
+    The reports over the latest incident versions are compared with those after the merge.
+    A label that only one side lists has NULL on the other; a listed location without a
+    count has n 1.
+    """
+    base = (staging_dir or job_folder(spark, "report_revisions", uuid.uuid4().hex)).rstrip("/")
+    y = resolve_as_of_year(spark, as_of_year)
+    latest = latest_versions(read_incidents(spark, tables_dir, ENRICH_INPUT + ("updated_on",)))
+
+    def side(name: str, raw: DataFrame) -> DataFrame:
+        summary = stage_summary(raw.select(*ENRICH_INPUT), f"{base}/{name}")
+        return labelled_rows(report_set(summary, y, "n")).withColumn("side", F.lit(name))
+
+    def value(name: str, of):
+        return F.max(F.when(F.col("side") == name, of))
+
+    n = F.coalesce("n", F.lit(1).cast("bigint"))
+    both = side("old", latest).unionByName(side("new", merged_incidents(spark, tables_dir)))
+    return both.groupBy("table_name", "label").agg(
+        value("old", n).alias("old_n"), value("new", n).alias("new_n"),
+        value("old", F.col("rank")).alias("old_rank"), value("new", F.col("rank")).alias("new_rank"),
+    ).where("NOT (old_n <=> new_n AND old_rank <=> new_rank)")
+
+
+# What a full refresh keeps of each record, beside its id.
+REFRESHED_COLUMNS = ("case_number", "occurred_raw", "primary_type", "location_description", "arrest",
+                     "year", "updated_on")
+
+
+def full_refresh_run(spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
+                     staging_dir: str | None = None, database: str = "incident_reports_refreshed",
+                     tables_base: str | None = None) -> DataFrame:
+    """Fold delivered files and the correction feed into the exported incidents; republish the reports.
+
+    Of an id's rows the one updated last wins; on a tie a change beats a file row and a file
+    row beats the exported one.  A winning delete removes the id.  The merged records replace
+    the table ``<database>.merged_incidents`` and are returned, with the winner's ``source``.
+    Rejected lines and files are written to ``<staging>/_rejected`` and do not stop the run.
+    """
+    staged, tables = _locations(spark, "full_refresh_run", staging_dir, tables_base)
+    delivered, rejected = ingest(read_delivered_files(spark, tables_dir), f"{staged}/_ingest")
+    write_parquet(rejected, f"{staged}/_rejected")
+    changes = read_changes(spark, tables_dir, ("change_id", "id", "op", "received_at") + REFRESHED_COLUMNS)
+
+    def candidates(rows: DataFrame, source: str, place: int) -> DataFrame:
+        own = source == "change"
+        received, number, op = (F.col(c) if own else F.lit(None) for c in ("received_at", "change_id", "op"))
+        return rows.select(
+            F.col("id").cast("bigint").alias("id"),
+            F.struct(update_time_key().alias("t"), F.lit(place).alias("place"),
+                     received.cast(receipt_type(changes)).alias("received"),
+                     number.cast("bigint").alias("number"), F.col("updated_on").alias("text")).alias("order"),
+            F.struct(F.lit(source).alias("source"), op.cast("string").alias("op"),
+                     *[F.col(c).cast("int" if c == "year" else "string").alias(c) for c in REFRESHED_COLUMNS]).alias("v"))
+
+    rows = (
+        candidates(read_incidents(spark, tables_dir, ("id",) + REFRESHED_COLUMNS), "export", 0)
+        .unionByName(candidates(delivered.where("id IS NOT NULL"), "file", 1))
+        .unionByName(candidates(changes, "change", 2))
+    )
+    merged = (
+        rows.groupBy("id").agg(F.max_by("v", "order").alias("v")).where("NOT (v.op <=> 'delete')")
+        .select("id", "v.source", *[f"v.{c}" for c in REFRESHED_COLUMNS])
+    )
+    table = replace_table(merged, database, "merged_incidents", new_version(tables, "merged_incidents"))
+    run_reports(spark.table(table), resolve_as_of_year(spark, as_of_year), staged, database, tables)
+    return spark.table(table)

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import parse_export_time
 from blotter.operators import quality as Q
-from blotter.operators.versions import distinct_changes, distinct_rows, latest_versions, merge_changes
+from blotter.operators.versions import (
+    distinct_changes,
+    distinct_rows,
+    latest_versions,
+    merge_changes,
+    version_spans,
+)
 from blotter.sinks.folders import job_folder, write_parquet
-from blotter.sinks.tables import ensure_database, replace_table
+from blotter.sinks.tables import ensure_database, new_version, replace_table, swap_table_rows
 from blotter.sources.tables import (
     CHANGE_COLUMNS,
     CHANGE_RECORD_COLUMNS,
@@ -26,6 +32,9 @@ from blotter.sources.tables import (
     read_incidents,
 )
 
+# The table that corrections are merged into.
+CURRENT_TABLE = "current_incidents"
+
 # Wall-clock time of export text in DuckDB, NULL unless the text has the exact form.
 _DUCK_TIME = (
     r"CASE WHEN regexp_full_match({c}, '\d{{2}}/\d{{2}}/\d{{4}} \d{{2}}:\d{{2}}:\d{{2}} (AM|PM)') "
@@ -121,13 +130,33 @@ def change_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_changes(read_changes(spark, tables_dir)).select(*CHANGE_COLUMNS)
 
 
-def incident_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current incidents after the correction feed: upserts replace, deletes remove.
+def incident_change_upsert(spark: SparkSession, tables_dir: str, tables_base: str | None = None,
+                           database: str = "incident_records") -> DataFrame:
+    """Load the latest incident versions into a table and merge the correction feed into it.
+
+    The table is ``<database>.current_incidents``; its rows after the merge are returned.
+    """
+    base = tables_base or job_folder(spark, "incident_change_upsert", "tables")
+    latest = latest_versions(read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS))
+    replace_table(latest, database, CURRENT_TABLE, new_version(base, CURRENT_TABLE))
+    return merge_into_current(spark, read_changes(spark, tables_dir), base, database)
+
+
+def merge_into_current(spark: SparkSession, changes: DataFrame, tables_base: str,
+                       database: str = "incident_records") -> DataFrame:
+    """Merge a correction feed into the current-incident table: upserts replace, deletes remove.
 
-    The latest version of each id and the merge are one aggregation keyed by id.
+    Merging the same feed again leaves the table as it is.  A deleted id is forgotten, so a
+    feed must hold the delete along with any older upsert that it delivers late.
     """
+    current = spark.table(f"`{database}`.`{CURRENT_TABLE}`")
+    return spark.table(swap_table_rows(merge_changes(current, changes), database, CURRENT_TABLE, tables_base))
+
+
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each incident with the time span in which it was current."""
     records = read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS)
-    return merge_changes(records, read_changes(spark, tables_dir))
+    return version_spans(records, read_changes(spark, tables_dir))
 
 
 def late_change_report(spark: SparkSession, tables_dir: str, min_days: int = 30) -> DataFrame:

@@ -10,6 +10,8 @@ Published names (folder and catalog table) are those of ``REPORT_TABLES``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,3 +114,17 @@ def report_set(rows: DataFrame, as_of_year: int, weight: str | None = None) -> d
         REPORT_TABLES["single_incident_locations"]: single_incident_locations(rows, in_band=in_band, weight=weight),
         REPORT_TABLES["most_arrested_types"]: most_arrested_types(rows, weight=weight),
     }
+
+
+def labelled_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the reports in one shape: table_name, label (as text), n and rank.
+
+    n is NULL for a report that only lists locations, rank for all but the theft ranking.
+    """
+    def same_shape(name: str, rows: DataFrame) -> DataFrame:
+        label = next(c for c in rows.columns if c not in ("n", "rank"))
+        n, rank = (F.col(c) if c in rows.columns else F.lit(None) for c in ("n", "rank"))
+        return rows.select(F.lit(name).alias("table_name"), F.col(label).cast("string").alias("label"),
+                           n.cast("bigint").alias("n"), rank.cast("int").alias("rank"))
+
+    return reduce(DataFrame.unionByName, [same_shape(*item) for item in reports.items()])

@@ -7,6 +7,8 @@ replaced from a new session even when the catalog forgot it but its folder remai
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sinks.folders import staged_scan
@@ -30,6 +32,36 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
     return full_name
 
 
+def swap_table_rows(df: DataFrame, database: str, name: str, tables_base: str) -> str:
+    """Give an existing table the rows of ``df``, which may be computed from the table itself.
+
+    The rows go to a new folder below ``tables_base`` and the table is pointed at it once
+    they are complete, so a failed write leaves the table as it was.  The earlier folder
+    stays for readers that have already planned their scan.
+    """
+    spark = df.sparkSession
+    full_name = f"`{database}`.`{name}`"
+    folder = new_version(tables_base, name)
+    df.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(full_name)
+    return full_name
+
+
+def table_on_folder(spark: SparkSession, folder: str, database: str, name: str) -> str:
+    """Create or replace an external table on a finished Parquet folder, without copying it."""
+    ensure_database(spark, database)
+    full_name = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    spark.catalog.createTable(full_name, path=folder, source="parquet")
+    return full_name
+
+
+def new_version(tables_base: str, name: str) -> str:
+    """A folder no earlier version of the table has used."""
+    return f"{tables_base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def load_staged_table(spark: SparkSession, staged_base: str, database: str, name: str,
                       tables_base: str | None = None) -> str:
     """Replace table ``database.name`` from the complete staged folder ``staged_base/name``.

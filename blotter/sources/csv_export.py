@@ -24,11 +24,13 @@ def read_export_csv(spark: SparkSession, path: str, infer_schema: bool = False,
 
     Without inference every column is text, as exported (leading zeros kept); with it,
     Spark infers types in an extra pass over the files.  ``multi_line`` allows line
-    breaks inside quoted fields at the cost of one task per file.
+    breaks inside quoted fields at the cost of one task per file.  An empty field is NULL,
+    a quoted empty one is empty text.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("multiLine", multi_line)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")

@@ -16,6 +16,12 @@ INCIDENT_COLUMNS = (
     "latitude", "longitude", "location",
 )
 
+# Their types where they are not text.
+INCIDENT_NUMBERS = {
+    "id": "bigint", "ward": "int", "community_area": "int", "x_coordinate": "double",
+    "y_coordinate": "double", "year": "int", "latitude": "double", "longitude": "double",
+}
+
 # The record columns a correction carries (no coordinates in feet and no location text).
 CHANGE_RECORD_COLUMNS = (
     "id", "case_number", "occurred_raw", "block", "iucr", "primary_type", "description",

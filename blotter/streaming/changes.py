@@ -61,6 +61,13 @@ def change_dedup_stream(changes: DataFrame, output_dir: str, checkpoint_dir: str
 STATE_BUCKETS = 64
 
 
+def _spread(df: DataFrame, buckets: int) -> DataFrame:
+    """``df`` with its bucket, each bucket dealt to as many tasks as the session's shuffles allow."""
+    slices = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    part = F.pmod(F.xxhash64(F.col("id"), F.lit(1)), F.lit(slices))
+    return df.withColumn("bucket", _bucket(buckets)).repartition("bucket", part)
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
@@ -75,16 +82,21 @@ def _write_buckets(df: DataFrame, folder: str) -> None:
 def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
                          checkpoint_dir: str, buckets: int = STATE_BUCKETS,
                          available_now: bool = True):
-    """Start merging the change stream into the table that starts as ``base``."""
+    """Start merging the change stream into the table that starts as ``base``.
+
+    The number of buckets is fixed when the table is first written and kept with it; a
+    restart with another ``buckets`` goes on with the first one.
+    """
     state_dir = state_dir.rstrip("/")
-    table = f"{state_dir}/table"
+    table, marker, asked = f"{state_dir}/table", f"{state_dir}/initialized", buckets
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not is_complete(spark, f"{state_dir}/initialized"):
+        if not is_complete(spark, marker):
             start = winners(record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch)))
-            write_parquet(start.withColumn("bucket", _bucket(buckets)).repartition("bucket"), table, ("bucket",))
-            write_parquet(spark.range(1), f"{state_dir}/initialized")
+            write_parquet(_spread(start, asked), table, ("bucket",))
+            write_parquet(spark.range(1).select(F.lit(asked).alias("buckets")), marker)
+        buckets = spark.read.parquet(marker).first()["buckets"]
         candidates = change_candidates(batch).withColumn("bucket", _bucket(buckets))
         scratch = f"{state_dir}/_batches/batch={batch_id}"
         staged_candidates = f"{scratch}/candidates"
@@ -97,8 +109,7 @@ def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
         current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
         merged = winners(current.drop("bucket").unionByName(candidates.drop("bucket")))
         staged = f"{scratch}/buckets"
-        # One task per bucket writes it, so a bucket is one file rather than one per task.
-        write_parquet(merged.withColumn("bucket", _bucket(buckets)).repartition("bucket"), staged, ("bucket",))
+        write_parquet(_spread(merged, buckets), staged, ("bucket",))
         _write_buckets(spark.read.parquet(staged), table)
         remove_own_folder(spark, scratch)
 

@@ -118,6 +118,7 @@ def test_enriched_partitioned_write(spark, sf_small, scratch):
 
 
 def test_invariants_pass_on_a_correct_run(spark, sf_small):
+    P.report_run(spark, sf_small, Y, database="t_inv")
     checks = {r.check: r for r in P.report_invariants_check(spark, sf_small, Y, database="t_inv").collect()}
     assert set(checks) == {"yearly_total", "monthly_window", "theft_ranks", "arrest_top", "singletons"}
     assert all(r.passed and r.detail is None for r in checks.values()), checks
