@@ -9,6 +9,7 @@ sample of labelled documents on the driver; scoring runs over every whole text i
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ INPUTS = 5
 _SLOTS = 1 << 18
 _GRAM_SIZES = (5, 7)
 _KNOWN_WORDS = 200_000
-_WORDS_AT_ONCE = 400_000
+_WORDS_AT_ONCE = 1 << 17
 
 
 class Odds(NamedTuple):
@@ -147,7 +148,7 @@ def _strongest(logits: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.ones(n), ranked[first], second, np.log(counts)], 1)
 
 
-def _pieces(texts: list[list[bytes]]):
+def _pieces(texts: Iterable[list[bytes]]):
     """Consecutive texts of a bounded number of words, except where one text has more."""
     piece, size = [], 0
     for text in texts:
@@ -206,10 +207,10 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float, rounds:
     return Model(learn_odds(words, y), weights, decision)
 
 
-def score_texts(model: Model, reader: Reader, texts: list[str | None]) -> np.ndarray:
-    """Probability of toxicity of each whole text."""
+def score_texts(model: Model, reader: Reader, texts: Iterable[str | None]) -> np.ndarray:
+    """Probability of toxicity of each whole text; only the words of a few texts are held at once."""
     found = []
-    for piece in _pieces([_words(t) for t in texts]):
+    for piece in _pieces(map(_words, texts)):
         x, filled, owner = reader.windows(piece)
         found.append(_strongest(_logits(model.weights, x, filled), owner, len(piece)) @ model.decision)
     return 1 / (1 + np.exp(np.clip(-np.concatenate(found), -30, 30))) if found else np.zeros(0)
@@ -244,8 +245,8 @@ def toxicity_scores(docs: DataFrame, model: Model | None) -> DataFrame:
     def run(batches):
         reader = model and Reader(model.odds)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            scores = score_texts(model, reader, texts) if model else np.zeros(len(texts))
+            texts = (t.as_py() for t in batch.column("text"))
+            scores = score_texts(model, reader, texts) if model else np.zeros(len(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     rows = pick(docs, "doc_id", "text")
@@ -261,7 +262,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches):
         reader = Reader(model.odds)
         for batch in batches:
-            scores = score_texts(model, reader, batch.column(place).to_pylist())
+            scores = score_texts(model, reader, (t.as_py() for t in batch.column(place)))
             yield batch.filter(pa.array(scores < 0.5))
 
     rows = by_place(docs)
