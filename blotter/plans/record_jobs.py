@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import parse_export_time
 from blotter.operators import quality as Q
+from blotter.operators.near_repeats import near_repeats
 from blotter.operators.versions import (
     distinct_changes,
     distinct_rows,
@@ -49,6 +50,19 @@ LATEST_INCIDENT_VERSION_SQL = (
     "updated_on DESC) AS rn FROM incidents) WHERE rn = 1"
 )
 
+NEAR_REPEAT_INCIDENTS_SQL = (
+    "WITH latest AS (" + LATEST_INCIDENT_VERSION_SQL + "), placed AS ("
+    " SELECT id, primary_type, " + _DUCK_TIME.format(c="occurred_raw") + " AS t,"
+    " x_coordinate AS x, y_coordinate AS y FROM latest"
+    " WHERE isfinite(x_coordinate) AND isfinite(y_coordinate) AND x_coordinate <> 0 AND y_coordinate <> 0) "
+    "SELECT b.id, b.primary_type, count(*) AS n_near,"
+    " CAST(min(date_diff('second', a.t, b.t)) // 86400 AS INTEGER) AS days_since "
+    "FROM placed a JOIN placed b ON a.primary_type = b.primary_type AND a.t < b.t"
+    " AND a.t >= b.t - INTERVAL 30 DAY"
+    " AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 2640.0 * 2640.0 "
+    "GROUP BY b.id, b.primary_type"
+)
+
 CHANGE_FEED_DEDUP_SQL = (
     "SELECT DISTINCT " + ", ".join(CHANGE_COLUMNS) + " FROM incident_changes"
 )
@@ -125,6 +139,20 @@ def latest_incident_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(read_incidents(spark, tables_dir)).select(*INCIDENT_COLUMNS)
 
 
+def near_repeat_incidents(spark: SparkSession, tables_dir: str, days: int = 30,
+                          distance: float = 2640.0) -> DataFrame:
+    """Incidents that follow others of their type close by and shortly before, to direct patrols.
+
+    Looks at the latest version of each incident with a readable time and a real position.
+    """
+    columns = ("id", "updated_on", "primary_type", "occurred_raw", "x_coordinate", "y_coordinate")
+    current = latest_versions(read_incidents(spark, tables_dir, columns)).select(
+        "id", "primary_type", parse_export_time("occurred_raw").alias("event_time"),
+        F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
+    real = [(F.abs(c) > 0) & (F.abs(c) < float("inf")) for c in ("x", "y")]
+    return near_repeats(current.where(real[0] & real[1]), days, distance)
+
+
 def change_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change of the correction feed once."""
     return distinct_changes(read_changes(spark, tables_dir)).select(*CHANGE_COLUMNS)
