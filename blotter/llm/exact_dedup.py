@@ -8,10 +8,10 @@ are read.  Every other digest is rarer than the bound and goes through an ordina
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import pick, staged, without
+from blotter.llm.frames import by_place, pick, staged
 
 SUPPORT = 0.001
 
@@ -19,17 +19,21 @@ SUPPORT = 0.001
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text with every run of white space as one space; NULL counts as empty text."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), _UNEVEN_SPACE, " "), 256)
+
+
 def duplicate_groups(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when they are identical after every run of white space became one
     space; NULL counts as empty text.  The row with the smallest doc_id stays.  Rows that
-    share that doc_id as well as the text all stay; a NULL doc_id stays only if its group
-    has no other.
+    share that doc_id as well as the text are all marked as kept; a NULL doc_id stays only
+    if its group has no other.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " ")
     digests = staged(
-        pick(docs, "doc_id", "text").select("doc_id", F.sha2(text, 256).alias("text_sha256")), "digests")
+        pick(docs, "doc_id", "text").select("doc_id", text_digest(F.col("text")).alias("text_sha256")), "digests")
 
     frequent = (digests.stat.freqItems(["text_sha256"], support)
                 .select(F.explode("text_sha256_freqItems").alias("text_sha256")))
@@ -48,8 +52,22 @@ def duplicate_groups(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat the text of one with a smaller doc_id."""
-    return without(docs, duplicate_groups(docs).filter(~F.col("kept")).select("doc_id"), "doc_id")
+    """``docs`` with one row for each different text, that of the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so one whose doc_id is also that of another
+    text's copy stays.  Of rows that share both, any one stays.
+    """
+    groups = duplicate_groups(docs).groupBy("doc_id", "text_sha256").agg(
+        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    settled = staged(groups.filter("not kept or n > 1"), "copies").toDF("_id", "_sha256", "_kept", "_n")
+
+    rows = by_place(docs)
+    own_id, text = (F.col(f"_column_{docs.columns.index(name)}") for name in ("doc_id", "text"))
+    rows = rows.withColumn("_digest", text_digest(text))
+    same = own_id.eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
+    # Rows that came several times are few or none; only they are grouped with their texts.
+    repeated = rows.join(settled.filter("_kept"), same, "left_semi").dropDuplicates([f"_column_{docs.columns.index('doc_id')}", "_digest"])
+    return rows.join(settled, same, "left_anti").unionByName(repeated).drop("_digest").toDF(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,9 +128,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each near-duplicate component."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return without(docs, found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "doc_id")
+    """``docs`` with one document, that of the smallest doc_id, of each near-duplicate component.
+
+    Rows that share a doc_id stay or go together; they stay if one of them is to stay.
+    """
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    found = near_duplicates(docs, shingle_words, max_bits).groupBy("doc_id").agg(F.bool_or(stays).alias("stays"))
+    return without(docs, found.filter("not stays").select("doc_id"), "doc_id")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def test_dropping_exact_copies_keeps_one_row_and_all_columns(spark):
     assert sorted(r[0] for r in kept.collect()) == [1, 2, 4]
 
 
+def test_dropping_exact_copies_tells_rows_with_one_id_apart(spark):
+    docs = documents(spark, [(3, "a"), (5, "a"), (5, "b"), (5, "b "), (5, "b"), (7, "b"), (None, "c"), (None, "c"), (None, "a")])
+    left = exact_dedup.drop_exact_copies(docs).collect()
+    assert sorted(str(tuple(r)[:2]) for r in left) == sorted(map(str, [(3, "a"), (5, "b"), (5, "b "), (None, "c")]))
+
+
 def slow_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
