@@ -1,10 +1,10 @@
-"""Repeated passages across documents, found by content-defined chunking.
+"""Repeated passages across and within documents, found by content-defined chunking.
 
 A gear hash rolls over the bytes of each text, and a chunk ends where its upper bits are
 zero.  Ends depend only on the few bytes before them, so after an insertion the chunks
 soon fall in step again and equal passages yield equal chunks wherever they stand.  Chunks
-are compared by digest; runs of repeated chunks that are long enough are cut out of every
-document but the first.  What a passage shares a chunk with at either end stays.
+are compared by digest; runs of repeated chunks that are long enough are cut out wherever
+they stand but at the first place.  What a passage shares a chunk with at either end stays.
 """
 
 from __future__ import annotations
@@ -87,14 +87,15 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, shortest_run: int = SHORTEST_RUN) -> DataFrame:
-    """doc_id and ``passages``: spans (start, end) of text that also stands in an earlier document.
+    """doc_id and ``passages``: spans (start, end) of text that stands earlier in the corpus.
 
-    Earlier means a smaller doc_id.  Documents without such passages have no row.
+    Earlier means a smaller doc_id, or a smaller start in the same text.  Documents without
+    such passages have no row.
     """
     pieces = staged(chunks(docs), "chunks")
-    firsts = pieces.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = firsts.filter("first_id < last_id").select("digest", "first_id")
-    again = pieces.join(shared, "digest").filter("doc_id > first_id")
+    place = F.struct("doc_id", "start")
+    firsts = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    again = pieces.join(firsts.select("digest", "first"), "digest").filter(place > F.col("first"))
     # Neighbouring chunks form a run: each starts where the one before it ends.
     order = Window.partitionBy("doc_id").orderBy("start")
     new = F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("size")).over(order), F.lit(True))

@@ -106,6 +106,14 @@ def test_repeated_passage_is_cut_from_all_but_the_first(spark):
         assert len(found[i].text) + found[i].n_removed == len(texts[i])
 
 
+def test_a_passage_repeated_inside_one_text_is_cut(spark):
+    passage = prose(98, 60)
+    text = f"{prose(1, 80)} {passage} {prose(2, 80)} {passage} {prose(3, 80)}"
+    found, = passage_dedup.drop_repeated_passages(documents(spark, [(1, text)])).collect()
+    assert passage in found.text and found.n_removed > len(passage) / 3
+    assert all(text.rindex(passage) <= p.start and text[p.start:p.end] in passage for p in found.passages)
+
+
 def test_chunks_cover_every_text_on_character_boundaries(spark):
     for text in [t or "" for _, t in odd_rows()] + ["漢" * 3000, prose(3, 4000)]:
         data = text.encode()
