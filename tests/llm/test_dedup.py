@@ -110,8 +110,18 @@ def test_a_passage_repeated_inside_one_text_is_cut(spark):
     passage = prose(98, 60)
     text = f"{prose(1, 80)} {passage} {prose(2, 80)} {passage} {prose(3, 80)}"
     found, = passage_dedup.drop_repeated_passages(documents(spark, [(1, text)])).collect()
-    assert passage in found.text and found.n_removed > len(passage) / 3
-    assert all(text.rindex(passage) <= p.start and text[p.start:p.end] in passage for p in found.passages)
+    assert found.text.count(passage) == 1 and found.n_removed >= len(passage)
+    assert text.index(passage) < text.rindex(passage) <= found.passages[0].end - len(passage)
+
+
+def test_whole_passages_of_51_words_are_found(spark):
+    passages = {i: prose(1000 + i, 51) for i in range(300)}
+    rows = [(i, f"{prose(2000 + i, 40)} {p} {prose(3000 + i, 40)}") for i, p in passages.items()]
+    rows += [(1000 + i, f"{prose(4000 + i, 40)} {p} {prose(5000 + i, 40)}") for i, p in passages.items()]
+    found = {r.doc_id: r for r in passage_dedup.drop_repeated_passages(documents(spark, rows)).collect()}
+    for i, passage in passages.items():
+        assert passage in found[i].text
+        assert found[1000 + i].n_removed >= len(passage)
 
 
 def test_chunks_cover_every_text_on_character_boundaries(spark):
