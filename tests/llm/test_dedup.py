@@ -124,6 +124,16 @@ def test_whole_passages_of_51_words_are_found(spark):
         assert found[1000 + i].n_removed >= len(passage)
 
 
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    passage = prose(97, 60)
+    rows = [(1, f"{prose(1, 80)} {passage}"), (5, f"{passage} {prose(2, 80)}"), (5, prose(3, 200)),
+            (None, f"{prose(4, 90)} {passage}"), (None, f"{prose(5, 70)} {passage} {prose(6, 9)}")]
+    found = passage_dedup.drop_repeated_passages(documents(spark, rows)).collect()
+    assert sum(passage in r.text for r in found) == 1
+    assert prose(3, 200) in [r.text for r in found]
+    assert sum(r.n_removed > 0 for r in found) == 3
+
+
 def test_chunks_cover_every_text_on_character_boundaries(spark):
     for text in [t or "" for _, t in odd_rows()] + ["漢" * 3000, prose(3, 4000)]:
         data = text.encode()
