@@ -88,32 +88,35 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"))
 
 
-def estimate(counts: dict[tuple[int, ...], int], steps: int = 50) -> list[float]:
-    """The accuracy of each rule: how often its vote, when it votes, is right.
+def estimate(counts: dict[tuple[int, ...], int], steps: int = 50) -> tuple[float, list[dict[int, float]]]:
+    """Log-odds of a good text before any vote, and what each vote of each rule adds to them.
 
     ``counts`` holds how many documents cast each combination of votes (-1 bad, 0 none,
-    1 good).  Both classes count alike beforehand, however rare bad texts are.  Accuracies
-    start at START and are held between chance and certainty by two imagined votes.
+    1 good).  For each rule the shares of its votes among good and among bad texts are
+    estimated apart, so a rule that rarely votes counts for as much as one that often does.
+    Votes start with the accuracy START, which one imagined text of each class keeps up.
+    A bad vote never speaks for a text, and a good one or none never against it.
     """
-    n_rules = len(next(iter(counts), ()))
-    accuracy = [START] * n_rules
+    start = math.log(START / (1 - START))
+    prior, weights = 0.0, [{-1: -start, 0: 0.0, 1: start} for _ in next(iter(counts), ())]
     for _ in range(steps):
-        good = {v: 1 / (1 + math.exp(-log_odds(v, accuracy))) for v in counts}
-        for j in range(n_rules):
-            voted = {v: n for v, n in counts.items() if v[j]}
-            right = sum(n * (good[v] if v[j] > 0 else 1 - good[v]) for v, n in voted.items())
-            accuracy[j] = max(0.5, (right + 2 * START) / (sum(voted.values()) + 2))
-    return accuracy
-
-
-def log_odds(votes: tuple[int, ...], accuracy: list[float]) -> float:
+        good = {v: 1 / (1 + math.exp(-log_odds(v, prior, weights))) for v in counts}
+        n_good = sum(n * good[v] for v, n in counts.items()) + 1
+        n_bad = sum(counts.values()) + 2 - n_good
+        prior = math.log(n_good / n_bad)
+        for j, added in enumerate(weights):
+            for vote, imagined in ((-1, 1 - START), (0, 0.5), (1, START)):
+                cast = {v: n for v, n in counts.items() if v[j] == vote}
+                in_good = sum(n * good[v] for v, n in cast.items())
+                in_bad = sum(cast.values()) - in_good
+                odds = math.log((in_good + imagined) / n_good) - math.log((in_bad + 1 - imagined) / n_bad)
+                added[vote] = min(0.0, odds) if vote < 0 else max(0.0, odds)
+    return prior, weights
+
+
+def log_odds(votes: tuple[int, ...], prior: float, weights: list[dict[int, float]]) -> float:
     """Log-odds of a good text given the votes."""
-    return sum(v * weight(a) for v, a in zip(votes, accuracy))
-
-
-def weight(accuracy: float) -> float:
-    """What a vote of this accuracy adds to the log-odds."""
-    return math.log(accuracy / (1 - accuracy))
+    return prior + sum(added[v] for v, added in zip(votes, weights))
 
 
 def judge(docs: DataFrame, rules: tuple[Votes, ...] = RULES) -> DataFrame:
@@ -126,9 +129,10 @@ def judge(docs: DataFrame, rules: tuple[Votes, ...] = RULES) -> DataFrame:
     stats = staged(text_statistics(docs).select("*", F.array(*ballot).alias("votes")), "text-statistics")
     # At most 3 ** len(rules) rows.
     counts = {tuple(r["votes"]): r["count"] for r in stats.groupBy("votes").count().collect()}
-    odds = F.lit(0.0)
-    for j, accuracy in enumerate(estimate(counts)):
-        odds = odds + F.get("votes", F.lit(j)) * weight(accuracy)
+    prior, weights = estimate(counts)
+    odds = F.lit(prior)
+    for j, added in enumerate(weights):
+        odds = odds + F.get(F.array(*(F.lit(added[vote]) for vote in (-1, 0, 1))), F.get("votes", F.lit(j)) + 1)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     quality = 1 / (1 + F.exp(-odds))
     return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -72,6 +72,16 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert all(kept[i] for i in range(60)) and not any(v for i, v in kept.items() if i >= 100)
 
 
+def test_rules_that_rarely_vote_have_a_say():
+    good, symbols, shouted = (1, 0, 1, 0, 0, 0, 0), (1, -1, -1, 0, 0, 0, 0), (1, 0, 1, 0, -1, -1, -1)
+    lines, all_four = (1, 0, 1, -1, 0, 0, 0), (1, 0, 1, -1, -1, -1, -1)
+    counts = {good: 8200, symbols: 680, shouted: 280, all_four: 60, lines: 2}
+    prior, weights = quality_rules.estimate(counts)
+    assert all(added[-1] < -1 for added in weights[1:])
+    odds = {v: quality_rules.log_odds(v, prior, weights) for v in counts}
+    assert odds[good] > 0 and all(odds[v] < 0 for v in counts if v != good)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert secret_scan.secret_report(none).count() == 0
