@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.flags import parse_flag
+from blotter.functions.timeparse import parse_export_time, shifted_date
 from blotter.operators import models as M
-from blotter.operators.counts import count_by
 from blotter.operators.enrich import enrich
 from blotter.operators.versions import latest_versions
 from blotter.plans.report_jobs import ENRICH_INPUT, enriched_incidents
@@ -58,17 +58,23 @@ def monthly_history(enriched: DataFrame) -> DataFrame:
     """(primary_type, t, moy, n): monthly counts per type from its first month to the last
     month seen in the data, months without incidents as 0.
 
-    Months more than a year after nearly all incidents (99.9%) come from wrong dates and are
-    left out, so that one of them does not move every type's forecast.
+    A wrong date far in the future would move every type's forecast.  So in months more than a
+    year after nearly all incidents (99.9%) only those count that were updated on the day they
+    happened or later, by ``updated_on``; without that column none do.
 
     The monthly counts (types times months) are small; the last month is a window maximum
     over one row per type, so the input is aggregated once.
     """
     dated = enriched.where(F.col("year").isNotNull())
-    counts = count_by(dated.select("primary_type", M.month_index().alias("t")), "primary_type", "t")
+    updated = F.lit(False)
+    if "updated_on" in enriched.columns:
+        updated = F.col("event_date") <= shifted_date(parse_export_time("updated_on"))
+    counts = (dated.select("primary_type", M.month_index().alias("t"), updated.alias("updated"))
+              .groupBy("primary_type", "t").agg(F.count(F.lit(1)).alias("n"), F.count_if("updated").alias("n_updated")))
     everything = Window.partitionBy()
     late = F.expr("percentile(t, 0.999, n)").over(everything) + 12
-    counts = counts.withColumn("latest", late).where("t <= latest").drop("latest")
+    counts = counts.withColumn("latest", late).select(
+        "primary_type", "t", F.expr("if(t <= latest, n, n_updated)").alias("n")).where("n > 0")
     spans = (
         counts.groupBy("primary_type").agg(F.min("t").alias("first_t"), F.max("t").alias("type_last"))
         .withColumn("last_t", F.max("type_last").over(everything))
@@ -87,6 +93,6 @@ def monthly_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int =
     Per type a least-squares trend over the monthly counts plus the mean residual of each
     month of year; forecasts below zero are cut to zero.
     """
-    history = monthly_history(enriched_incidents(spark, tables_dir))
+    history = monthly_history(enriched_incidents(spark, tables_dir, keep=("updated_on",)))
     line, season = M.fit_trend_season(history)
     return M.forecast_months(line, season, horizon)

@@ -27,6 +27,15 @@ def test_one_far_date_does_not_move_the_forecast(spark):
     assert history.agg(F.max("t")).first()[0] == 2020 * 12 + 11
 
 
+def test_a_sparse_recent_feed_stays_in_the_forecast(spark):
+    rows = spark.range(20_000).selectExpr("date '2010-06-01' as event_date", "'06/02/2007 01:00:00 PM' as updated_on")
+    late = spark.sql("""select date '2020-03-05' as event_date, '03/09/2017 01:00:00 PM' as updated_on
+                        union all select date '5999-01-01', '03/09/2017 01:00:00 PM'""")
+    months = rows.unionByName(late).selectExpr(
+        "'THEFT' as primary_type", "*", "year(event_date) as year", "month(event_date) as month")
+    assert model_jobs.monthly_history(months).agg(F.max("t")).first()[0] == 2020 * 12 + 2
+
+
 def test_daily_stream_counts_do_not_depend_on_the_zone(spark, sf_small):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
