@@ -60,14 +60,18 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     groups = duplicate_groups(docs).groupBy("doc_id", "text_sha256").agg(
         F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
     settled = staged(groups.filter("not kept or n > 1"), "copies").toDF("_id", "_sha256", "_kept", "_n")
+    # Rows that came several times are few or none.  As a table of their own they can be
+    # broadcast, so this join moves no texts as long as they are.
+    several = staged(settled.filter("_kept").select("_id", "_sha256"), "repeated-rows")
 
     rows = by_place(docs)
     own_id, text = (F.col(f"_column_{docs.columns.index(name)}") for name in ("doc_id", "text"))
     rows = rows.withColumn("_digest", text_digest(text))
     same = own_id.eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
-    # Rows that came several times are few or none; only they are grouped with their texts.
-    repeated = rows.join(settled.filter("_kept"), same, "left_semi").dropDuplicates([f"_column_{docs.columns.index('doc_id')}", "_digest"])
-    return rows.join(settled, same, "left_anti").unionByName(repeated).drop("_digest").toDF(*docs.columns)
+    repeated = rows.join(several, same, "left_semi").dropDuplicates([f"_column_{docs.columns.index('doc_id')}", "_digest"])
+    # The one shuffle of the texts.
+    once = rows.join(settled.select("_id", "_sha256").hint("shuffle_hash"), same, "left_anti")
+    return once.unionByName(repeated).drop("_digest").toDF(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
