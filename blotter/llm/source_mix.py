@@ -98,12 +98,13 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
         most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken, copies.
+    """One row per document: doc_id, size, source_size, target, taken, places.
 
-    ``taken`` counts the document's words in the mix, repeats included; ``copies`` counts
-    the passes in which its first word is taken, for mixes made of whole documents.  A
-    document without words takes no part.  The shuffle depends on doc_id alone, so reruns
-    agree.
+    ``taken`` counts the document's words in the mix, repeats included.  ``places`` says
+    where a mix made of whole documents holds it: one entry for each pass in which its first
+    word is taken, with the position of that word's slot in the schedule and the place of
+    the word in its source.  A document without words takes no part.  The shuffle depends on
+    doc_id alone, so reruns agree.
     """
     sizes = staged(pick(docs, "doc_id", "source", "text").select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
@@ -119,7 +120,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float
 
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = line.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-    slots = schedule(targets, block_words).select("source_no", "block", "take")
+    slots = schedule(targets, block_words)
     begin = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     end = F.col("start") + F.col("size") - F.col("block") * block_words
     take = F.coalesce("take", F.lit(0))
@@ -128,16 +129,22 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float
     return (pieces.join(slots, ["source_no", "block"], "left")
             .groupBy("row_no", "doc_id", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(used), F.lit(0)).cast("long").alias("taken"),
-                 F.count(F.when(opens, 1)).alias("copies"))
-            .select("doc_id", "size", "source_size", "target", "taken", "copies"))
+                 F.sort_array(F.collect_list(F.when(opens, F.struct("position", "start")))).alias("places"))
+            .select("doc_id", "size", "source_size", "target", "taken", "places"))
 
 
-def apply_mix(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: each row as often as its ``copies`` say, none if it is not drawn."""
-    copies = mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int")).toDF("_id", "_copies")
+def apply_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix in the order of the schedule, each as often as it is drawn.
+
+    Rows are sorted across partitions, so every stretch of the written files holds the
+    sources in nearly their target shares.  Rows that share a doc_id are drawn together.
+    """
+    drawn = mix(docs, block_words=block_words).filter(F.size("places") > 0).groupBy("doc_id").agg(
+        F.max(F.struct(F.size("places").alias("n"), "places"))["places"]).toDF("_id", "_places")
     own = F.col(f"_column_{docs.columns.index('doc_id')}")
-    joined = by_place(docs).join(copies, own.eqNullSafe(F.col("_id"))).drop("_id")
-    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies").toDF(*docs.columns)
+    joined = by_place(docs).join(drawn.hint("shuffle_hash"), own.eqNullSafe(F.col("_id"))).drop("_id")
+    placed = joined.withColumn("_place", F.explode("_places")).drop("_places")
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").drop("_place").toDF(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_sources_meet_their_targets(spark, block_words):
     assert all(abs(taken[s] - want[s]) <= 1 for s in want)
 
 
+def test_every_stretch_of_the_mix_is_near_the_target_shares(spark):
+    rows = [(i, prose(i, 50), "abc"[i % 3]) for i in range(900)]
+    mixed = [r.source for r in source_mix.apply_mix(documents(spark, rows), block_words=200).select("source").collect()]
+    goals = targets(dict.fromkeys("abc", 300), 1350)
+    assert len(mixed) == pytest.approx(1350, abs=12)
+    for at in range(0, len(mixed) - 150, 50):
+        stretch = mixed[at:at + 150]
+        assert all(stretch.count(s) == pytest.approx(150 * goals[s] / 1350, abs=16) for s in "abc")
+
+
 def test_mix_of_odd_rows_repeats_and_reruns(spark):
     docs = documents(spark, odd_rows())
     first, again = (sorted(map(str, source_mix.mix(docs).collect())) for _ in range(2))
