@@ -9,24 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans.params import resolve_as_of_year
+from blotter.plans.report_jobs import ENRICH_INPUT
 from blotter.plans.run import default_locations, run_reports
-from blotter.sinks.folders import job_folder, path_exists, write_parquet
+from blotter.sinks.folders import job_folder, write_parquet
 from blotter.sinks.tables import new_version, table_on_folder
-from blotter.sources.csv_export import read_export_csv
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
+    REJECT_COLUMNS,
     REPORT_REQUIRED,
     STANDARD_HEADER,
     chosen_receipts,
     file_facts,
     infer_column_types,
     ingest,
-    read_export,
     select_receipts,
 )
+from blotter.sources.stored_exports import parse_stored
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_NUMBERS, read_delivered_files
 
 
@@ -116,37 +118,50 @@ def file_report_run(spark: SparkSession, tables_dir: str, as_of_year: int | None
 
 def report_run_from_path(spark: SparkSession, path: str, as_of_year: int | None = None,
                          staging_dir: str | None = None, database: str = "incident_path_reports",
-                         tables_base: str | None = None, quoted_line_breaks: bool = False) -> DataFrame:
-    """The report job over one export file, plain at ``path`` or as the archive ``<path>.zip``.
+                         tables_base: str | None = None) -> DataFrame:
+    """The report job over the export at ``path``, plain or as the archive ``<path>.zip``.
 
-    A plain file is read by Spark's CSV source, in many tasks unless ``quoted_line_breaks``
-    says that fields may hold line breaks; an archive is read by one task.  If neither
-    exists the run fails before any table changes.
+    ``path`` may also be a folder of exports.  If nothing is there, or a file lacks a column
+    the reports need, the run fails before any table changes.  Rejected lines stay in
+    ``<staging>/_ingest`` (``record = 'reject'``) and do not stop the run.
     """
     default_staged, default_tables = default_locations(spark, "report_run_from_path")
     staged = (staging_dir or default_staged).rstrip("/")
-    if path_exists(spark, path) and not path.endswith(".zip"):
-        rows = read_export_csv(spark, path, multi_line=quoted_line_breaks)
-    else:
-        rows, rejected = ingest(read_export(spark, path.removesuffix(".zip")), f"{staged}/_ingest")
-        write_parquet(rejected, f"{staged}/_rejected")
+    folder = f"{staged}/_ingest"
+    write_parquet(parse_stored(spark, path, REPORT_REQUIRED).select("record", *REJECT_COLUMNS, *ENRICH_INPUT), folder)
+    parsed = spark.read.parquet(folder)
+    unread = parsed.where("record = 'reject' AND line IS NULL").first()
+    if unread:
+        raise ValueError(f"{unread.path}: {unread.reason}")
     y = resolve_as_of_year(spark, as_of_year)
-    return run_reports(rows, y, staged, database, tables_base or default_tables)
+    return run_reports(parsed.where("record = 'row'").select(*ENRICH_INPUT), y, staged, database, tables_base or default_tables)
 
 
-def export_csv_to_table(spark: SparkSession, path: str, database: str = "incident_exports",
-                        name: str = "incidents", tables_base: str | None = None,
-                        quoted_line_breaks: bool = True) -> DataFrame:
-    """Replace a typed incident table with the rows of one plain export file, bound by header name.
+def load_stored_exports(spark: SparkSession, path: str, database: str = "incident_exports", name: str = "incidents",
+                        tables_base: str | None = None, with_file: bool = True) -> DataFrame:
+    """Replace a typed incident table with all rows of the exports at ``path``, a folder or one file.
 
-    A file whose fields hold no line breaks is read in many tasks with
-    ``quoted_line_breaks=False``.  A number that does not parse stops the job and leaves
-    the table as it was.
+    Of a plain file and its archive only the plain one is read; columns bind by header name.
+    With ``with_file`` the first column names each row's file, without folder and ``.zip``.
+    Rejected lines and files lie beside the table's rows, in ``record=reject``.  A number that
+    does not parse or a missing column stops the job and leaves the table as it was.
     """
-    rows = read_export_csv(spark, path, multi_line=quoted_line_breaks)
-    missing = [c for c in INCIDENT_COLUMNS if c not in rows.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    folder = new_version(tables_base or job_folder(spark, "export_csv_to_table", "tables"), name)
-    write_parquet(rows.select(*[F.col(c).cast(INCIDENT_NUMBERS.get(c, "string")) for c in INCIDENT_COLUMNS]), folder)
-    return spark.table(table_on_folder(spark, folder, database, name))
+    parsed = parse_stored(spark, path, STANDARD_HEADER)
+    file = F.element_at(F.split("path", "/"), -1).alias("file")
+    typed = parsed.select("record", *REJECT_COLUMNS, file, *[
+        F.col(c).cast(INCIDENT_NUMBERS.get(c, "string")) for c in INCIDENT_COLUMNS])
+    folder = new_version(tables_base or job_folder(spark, "load_stored_exports", "tables"), name)
+    write_parquet(typed, folder, partition_by=("record",))
+    # Written in one go: the table is put on the rows' part of the folder.
+    unread = spark.read.schema(typed.schema).parquet(folder).where("record = 'reject' AND line IS NULL").first()
+    if unread:
+        raise ValueError(f"{unread.path}: {unread.reason}")
+    columns = (("file",) if with_file else ()) + INCIDENT_COLUMNS
+    return spark.table(table_on_folder(
+        spark, f"{folder}/record=row", database, name, StructType([typed.schema[c] for c in columns])))
+
+
+def export_csv_to_table(spark: SparkSession, path: str, database: str = "incident_exports",
+                        name: str = "incidents", tables_base: str | None = None) -> DataFrame:
+    """Replace a typed incident table with the rows of one export file, bound by header name."""
+    return load_stored_exports(spark, path, database, name, tables_base, with_file=False)

@@ -45,6 +45,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """URI and size of the file at ``path``, or of the files directly in that folder; none if it does not exist.
+
+    Names that begin with ``_`` or ``.`` are left out, as in every read by Spark.
+    """
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found = [(f.getPath(), f.getLen()) for f in fs.listStatus(p) if f.isFile()]
+    return [(f.toUri().toASCIIString(), size) for f, size in found if not f.getName().startswith(("_", "."))]
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a scratch folder the calling job wrote itself earlier in the same run."""
     fs, p = _fs_path(spark, folder)
@@ -65,7 +83,7 @@ def write_parquet(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()
     writer.parquet(folder)
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, folder: str, single_file: bool = True, partition_by: tuple[str, ...] = ()) -> None:
     """Replace ``folder`` with CSV text: a header line, then one line per row.
 
     NULL is an empty field and an empty string is ``""``; fields holding the delimiter,
@@ -87,6 +105,7 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = True) -> None:
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .partitionBy(*partition_by)
         .csv(folder)
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.sinks.folders import staged_scan
 
@@ -48,12 +49,16 @@ def swap_table_rows(df: DataFrame, database: str, name: str, tables_base: str) -
     return full_name
 
 
-def table_on_folder(spark: SparkSession, folder: str, database: str, name: str) -> str:
-    """Create or replace an external table on a finished Parquet folder, without copying it."""
+def table_on_folder(spark: SparkSession, folder: str, database: str, name: str,
+                    schema: StructType | None = None) -> str:
+    """Create or replace an external table on a finished Parquet folder, without copying it.
+
+    With ``schema`` the table has only those columns, and the folder may lack files.
+    """
     ensure_database(spark, database)
     full_name = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-    spark.catalog.createTable(full_name, path=folder, source="parquet")
+    spark.catalog.createTable(full_name, path=folder, source="parquet", schema=schema)
     return full_name
 
 

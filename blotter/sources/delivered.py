@@ -7,10 +7,10 @@ steps, each a Spark job:
 1. **Choose receipts** (metadata only, no file bytes move): the latest receipt of each
    path; then, for every base name ``B`` (a path without ``.zip``), the plain file ``B``
    if it was ever delivered, else the archive ``B.zip``.
-2. **Parse** the chosen files with ``mapInArrow``.  Each file is parsed in one task by
-   Arrow's CSV reader (quoted commas and line breaks, doubled quotes, LF or CRLF) in
-   blocks of whole records, so neither a long field nor a block border loses a row; an
-   archive's member is inflated as a stream.  Columns bind by header name.  A line with
+2. **Parse** the chosen files with ``mapInArrow``.  Each file is parsed in one task (see
+   ``blotter.sources.csv_records``: quoted commas and line breaks, doubled quotes, LF or
+   CRLF), so neither a long field nor damage beside it loses a row; an archive's member is
+   inflated as a stream.  Columns bind by header name.  A line with
    another field count than the header or with bytes that are not UTF-8 becomes a reject
    row with its line number; a file lacking required columns, an archive without the
    expected member and a damaged archive are rejected whole.
@@ -29,15 +29,14 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.csv as pacsv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import broadcast_if_small
 from blotter.sinks.folders import write_parquet
+from blotter.sources.csv_records import BATCH_BYTES, good_records
 from blotter.sources.tables import INCIDENT_COLUMNS
 
 # The export's header names, in the standard column order; they map one to one onto the
@@ -64,10 +63,10 @@ PARSED_SCHEMA = (
     "path string, record string, line bigint, reason string, text string, "
     + ", ".join(f"{c} string" for c in INCIDENT_COLUMNS)
 )
+PARSED_ARROW = pa.schema([(name, pa.int64() if kind == "bigint" else pa.string())
+                          for name, kind in (column.split() for column in PARSED_SCHEMA.split(", "))])
 REJECT_COLUMNS = ("path", "line", "reason", "text")
 
-_BATCH_BYTES = 4 << 20
-
 
 def base_name(path: str | Column) -> Column:
     """The path without a trailing ``.zip``."""
@@ -114,21 +113,6 @@ def select_receipts(files: DataFrame, chosen: DataFrame, broadcast_limit: int =
     return files.join(keys, ["path", "received_at"], "inner")
 
 
-def read_export(spark, path: str) -> DataFrame:
-    """The delivered file of base name ``path`` on storage, as a one-row file table.
-
-    The plain file is read when it exists, else ``<path>.zip``; when neither exists the
-    read fails at once, naming the path.
-    """
-    from blotter.sinks.folders import path_exists
-    from blotter.sources.tables import read_landed_files
-
-    for candidate in (path, f"{path}.zip"):
-        if path_exists(spark, candidate):
-            return read_landed_files(spark, candidate)
-    raise FileNotFoundError(f"neither {path} nor {path}.zip exists")
-
-
 # --------------------------------------------------------------------------------------
 # Parsing inside tasks
 # --------------------------------------------------------------------------------------
@@ -145,11 +129,11 @@ def member_name(base: str) -> str:
     return base.rsplit("/", 1)[-1]
 
 
-def open_delivered(path: str, base: str, content: bytes):
-    """A binary stream of the CSV text of one delivered file, or (None, reason)."""
+def open_delivered(path: str, base: str, file):
+    """A binary stream of the CSV text in one delivered file (an open binary file), or (None, reason)."""
     if path.endswith(".zip"):
         try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
+            archive = zipfile.ZipFile(file)
         except zipfile.BadZipFile:
             return None, "not a readable zip archive"
         name = member_name(base)
@@ -158,18 +142,23 @@ def open_delivered(path: str, base: str, content: bytes):
         # Read to the end once: a member that turns out damaged must not leave some rows behind.
         try:
             with archive.open(name) as member:
-                while member.read(_BATCH_BYTES):
+                while member.read(BATCH_BYTES):
                     pass
         except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError) as exc:
             return None, f"damaged archive: {exc}"
         return archive.open(name), None
-    return io.BytesIO(content), None
+    return file, None
 
 
 def _reject(path: str, reason: str, line=None, text=None) -> dict:
     return {"path": path, "record": "reject", "line": line, "reason": reason, "text": text}
 
 
+def reject_rows(path: str, reason: str) -> pa.RecordBatch:
+    """One reject that stands for a whole file."""
+    return _batch_of([_reject(path, reason)], PARSED_ARROW)
+
+
 def _batch_of(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -183,30 +172,37 @@ def parse_csv_stream(stream, path: str, required: tuple[str, ...], schema: pa.Sc
     an archive member), defaulting to ``path``.
     """
     row_path, path = path, delivered_path or path
-    header_line = stream.readline()
-    if not header_line.strip():
-        yield _batch_of([_reject(path, "no header line")], schema)
+    header, reason = read_header(stream.readline(), required)
+    if reason:
+        yield _batch_of([_reject(path, reason)], schema)
         return
+    yield from parsed_rows(stream, header, row_path, path, schema, keep_blank_lines)
+
+
+def read_header(line: bytes, required: tuple[str, ...]) -> tuple[list[str], str | None]:
+    """The column names in a file's first line, and why the file cannot be read, if so."""
+    if not line.strip():
+        return [], "no header line"
     try:
-        header = _split_header(header_line)
+        header = _split_header(line)
     except UnicodeDecodeError:
-        yield _batch_of([_reject(path, "header is not UTF-8")], schema)
-        return
+        return [], "header is not UTF-8"
     missing = [c for c in required if c not in header]
     if missing:
-        yield _batch_of([_reject(path, "missing columns: " + ", ".join(missing))], schema)
-        return
+        return header, "missing columns: " + ", ".join(missing)
     repeated = [c for c in required if header.count(c) > 1]
-    if repeated:
-        yield _batch_of([_reject(path, "repeated columns: " + ", ".join(repeated))], schema)
-        return
+    return header, "repeated columns: " + ", ".join(repeated) if repeated else None
+
 
+def parsed_rows(stream, header: list[str], row_path: str, path: str, schema: pa.Schema,
+                keep_blank_lines: bool = False, first_line: int = 2) -> Iterator[pa.RecordBatch]:
+    """The records after the header as rows with ``row_path``, bad ones as rejects with ``path``."""
     bad: list[dict] = []
 
     def on_bad_record(line: int, reason: str, text: str) -> None:
         bad.append(_reject(path, reason, line, text))
 
-    for batch in good_records(stream, header, on_bad_record, keep_blank_lines):
+    for batch in good_records(stream, len(header), on_bad_record, keep_blank_lines, first_line):
         yield _records(batch, row_path, header, schema)
         if bad:
             yield _batch_of(bad, schema)
@@ -215,108 +211,6 @@ def parse_csv_stream(stream, path: str, required: tuple[str, ...], schema: pa.Sc
         yield _batch_of(bad, schema)
 
 
-def record_blocks(stream, block_bytes: int = _BATCH_BYTES) -> Iterator[tuple[int, bytes]]:
-    """The stream in blocks of whole records, each with the number of lines before it.
-
-    A block ends at the last line break outside quotes; it grows, by reading twice as much
-    each time, while a record is longer than the block.
-    """
-    lines, rest, size = 0, b"", block_bytes
-    while True:
-        chunk = stream.read(size)
-        data = rest + chunk
-        if not chunk:
-            if data:
-                yield lines, data
-            return
-        end = _last_record_end(data)
-        if end:
-            yield lines, data[:end]
-            lines += data.count(b"\n", 0, end)
-            size = block_bytes
-        else:
-            size *= 2
-        rest = data[end:]
-
-
-def _record_ends(data: bytes) -> np.ndarray:
-    """Places just after the line breaks outside quotes."""
-    codes = np.frombuffer(data, np.uint8)
-    breaks = np.flatnonzero(codes == ord("\n"))
-    quotes_before = np.searchsorted(np.flatnonzero(codes == ord('"')), breaks)
-    return breaks[quotes_before % 2 == 0] + 1
-
-
-def _last_record_end(data: bytes) -> int:
-    ends = _record_ends(data)
-    return int(ends[-1]) if len(ends) else 0
-
-
-def good_records(stream, header: list[str], on_bad_record, keep_blank_lines: bool = False) -> Iterator[pa.RecordBatch]:
-    """Batches of the records after the header; ``on_bad_record(line, reason, text)`` gets the others.
-
-    A record with another number of fields or with bytes that are not UTF-8 is set aside
-    alone, and so is one that cannot be read as CSV; all others are returned.  ``line`` is the line
-    of the file a record starts on, the header being line 1.
-    """
-    for lines_before, block in record_blocks(stream):
-        try:
-            block.decode()
-            yield from _parse_records(block, lines_before + 2, header, on_bad_record, keep_blank_lines)
-        except (UnicodeDecodeError, pa.ArrowInvalid):
-            yield from _parse_one_by_one(block, lines_before + 2, header, on_bad_record, keep_blank_lines)
-
-
-def _parse_one_by_one(block: bytes, line: int, header: list[str], on_bad_record, keep_blank_lines: bool):
-    """Parse a block with unreadable records: those are set aside, what lies between is parsed together."""
-    start = 0
-    good: list[bytes] = []
-    batches: list[pa.RecordBatch] = []
-    first = line
-    for end in [*_record_ends(block).tolist(), len(block)]:
-        record = block[start:end]
-        start = end
-        if not record:
-            continue
-        try:
-            record.decode()
-            list(_parse_records(record, line, header, lambda *_: None, keep_blank_lines))
-            good.append(record)
-        except (UnicodeDecodeError, pa.ArrowInvalid) as exc:
-            batches += _parse_records(b"".join(good), first, header, on_bad_record, keep_blank_lines)
-            reason = "not UTF-8" if isinstance(exc, UnicodeDecodeError) else f"unreadable CSV: {exc}"
-            on_bad_record(line, reason, record.decode(errors="replace").rstrip("\r\n"))
-            good, first = [], line + record.count(b"\n")
-        line += record.count(b"\n")
-    return batches + list(_parse_records(b"".join(good), first, header, on_bad_record, keep_blank_lines))
-
-
-def _parse_records(data: bytes, first_line: int, header: list[str], on_bad_record, keep_blank_lines: bool):
-    """Arrow's CSV reader over whole records; none of them is lost to a block border."""
-    starts: list[int] = []
-
-    def on_bad_row(row):
-        if not starts:
-            starts.extend([0, *_record_ends(data).tolist()])
-        line = None if row.number is None else first_line + data.count(b"\n", 0, starts[min(row.number, len(starts)) - 1])
-        on_bad_record(line, f"expected {row.expected_columns} fields, found {row.actual_columns}", row.text)
-        return "skip"
-
-    if not data or (not keep_blank_lines and not data.strip(b"\r\n")):
-        return []
-    table = pacsv.read_csv(
-        io.BytesIO(data),
-        read_options=pacsv.ReadOptions(
-            column_names=[str(i) for i in range(len(header))], block_size=len(data) + 1, use_threads=False),
-        parse_options=pacsv.ParseOptions(
-            newlines_in_values=True, ignore_empty_lines=not keep_blank_lines, invalid_row_handler=on_bad_row),
-        convert_options=pacsv.ConvertOptions(
-            column_types={str(i): pa.string() for i in range(len(header))},
-            strings_can_be_null=True, quoted_strings_can_be_null=False, null_values=[""]),
-    )
-    return table.to_batches()
-
-
 def _records(batch: pa.RecordBatch, path: str, header: list[str], schema: pa.Schema) -> pa.RecordBatch:
     rows = batch.num_rows
     columns = {
@@ -344,7 +238,7 @@ def _parse_partition(required: tuple[str, ...], schema: pa.Schema):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, base, content in _files(batch, "path", "base", "content"):
-                stream, reason = open_delivered(path, base, content)
+                stream, reason = open_delivered(path, base, io.BytesIO(content))
                 if stream is None:
                     yield _batch_of([_reject(path, reason)], schema)
                     continue
@@ -354,18 +248,19 @@ def _parse_partition(required: tuple[str, ...], schema: pa.Schema):
     return parse
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Files dealt to all cores: a file table may be a single split, so the bytes are moved once."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+
+
 def parse_files(chosen_files: DataFrame, required: tuple[str, ...] = INGEST_REQUIRED) -> DataFrame:
     """Rows and rejects of the chosen files, all record columns as text.
 
     ``record`` is ``row`` for a data line and ``reject`` for a rejected line or file;
     ``path`` is the base name (an archive's rows carry the name of its member's file).
     """
-    spark = chosen_files.sparkSession
-    schema = spark.createDataFrame([], PARSED_SCHEMA).schema
-    arrow_schema = pa.schema([pa.field(f.name, pa.int64() if f.name == "line" else pa.string()) for f in schema])
-    # A file table may be a single split; the bytes are moved once so that all cores parse.
-    inputs = chosen_files.select("path", "base", "content").repartition(spark.sparkContext.defaultParallelism)
-    return inputs.mapInArrow(_parse_partition(required, arrow_schema), schema)
+    return _spread(chosen_files.select("path", "base", "content")).mapInArrow(
+        _parse_partition(required, PARSED_ARROW), PARSED_SCHEMA)
 
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -422,7 +317,7 @@ def _count_non_blank(stream) -> int:
     n = 0
     tail = b""
     while True:
-        chunk = stream.read(_BATCH_BYTES)
+        chunk = stream.read(BATCH_BYTES)
         if not chunk:
             break
         chunk = tail + chunk
@@ -442,7 +337,7 @@ def _facts_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         out = []
         for path, received_text, content in _files(batch, "path", "received_text", "content"):
             base = re.sub(r"\.zip$", "", path)
-            stream, _ = open_delivered(path, base, content)
+            stream, _ = open_delivered(path, base, io.BytesIO(content))
             if stream is None:
                 out.append({"path": path, "received_text": received_text, "readable": False,
                             "header": None, "n_data_lines": None})
@@ -473,7 +368,7 @@ def file_facts(files: DataFrame) -> DataFrame:
     received_type = files.schema["received_at"].dataType
     inputs = files.select("path", F.col("received_at").cast("string").alias("received_text"), "content")
     return (
-        inputs.mapInArrow(_facts_partition, FILE_FACTS_SCHEMA)
+        _spread(inputs).mapInArrow(_facts_partition, FILE_FACTS_SCHEMA)
         .withColumn("received_at", F.col("received_text").cast(received_type))
         .select("path", "received_at", "readable", "header", "n_data_lines")
     )
@@ -523,20 +418,14 @@ def _types_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Value facts of the files the ingest reads: good lines of files it accepts."""
     for batch in batches:
         for path, base, content in _files(batch, "path", "base", "content"):
-            stream, _ = open_delivered(path, base, content)
+            stream, _ = open_delivered(path, base, io.BytesIO(content))
             if stream is None:
                 continue
             with stream:
-                header_line = stream.readline()
-                if not header_line.strip():
-                    continue
-                try:
-                    header = _split_header(header_line)
-                except UnicodeDecodeError:
-                    continue
-                if any(header.count(c) != 1 for c in INGEST_REQUIRED):
+                header, reason = read_header(stream.readline(), INGEST_REQUIRED)
+                if reason:
                     continue
-                reader = good_records(stream, header, lambda *_: None)
+                reader = good_records(stream, len(header), lambda *_: None)
                 rows = []
                 seen = False
                 for data in reader:
@@ -562,7 +451,7 @@ _TYPES_ARROW = pa.schema([
 
 def type_facts(chosen_files: DataFrame) -> DataFrame:
     """Per file batch and header name: which types all its non-empty values fit."""
-    return chosen_files.select("path", "base", "content").mapInArrow(_types_partition, TYPE_FACTS_SCHEMA)
+    return _spread(chosen_files.select("path", "base", "content")).mapInArrow(_types_partition, TYPE_FACTS_SCHEMA)
 
 
 def infer_column_types(chosen_files: DataFrame) -> DataFrame:

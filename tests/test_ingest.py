@@ -176,7 +176,6 @@ def test_type_inference(spark, sf_mid):
 
 
 def test_files_read_from_storage(spark, sf_mid, scratch):
-    from blotter.sources.delivered import read_export
     from blotter.sources.tables import read_landed_files
 
     latest = {}
@@ -195,10 +194,6 @@ def test_files_read_from_storage(spark, sf_mid, scratch):
     got = strip(rows_of_spark(rows))
     want = brute_force_rows(receipts_of(sf_mid))
     assert got == want
-    one = sorted(latest)[0]
-    assert read_export(spark, os.path.join(landed, one)).count() == 1
-    with pytest.raises(FileNotFoundError, match="neither"):
-        read_export(spark, os.path.join(landed, "exports/none.csv"))
 
 
 def test_bad_dates_can_fail_the_job(spark):
@@ -322,8 +317,8 @@ def test_type_inference_matches_brute_force(spark, data_root, which):
     assert got == want
 
 
-def test_read_export_prefers_the_plain_file(spark, scratch):
-    from blotter.sources.delivered import read_export
+def test_a_path_is_read_from_the_plain_file_before_its_archive(spark, scratch):
+    from blotter.sources.stored_exports import parse_stored
 
     hdr = list(STANDARD_HEADER)
     plain = _csv(hdr, [[_row(1)[h] for h in hdr]])
@@ -331,8 +326,10 @@ def test_read_export_prefers_the_plain_file(spark, scratch):
         fh.write(plain)
     with open(os.path.join(scratch, "x.csv.zip"), "wb") as fh:
         fh.write(_zip("x.csv", _csv(hdr, [[_row(2)[h] for h in hdr]])))
-    with open(os.path.join(scratch, "y.csv.zip"), "wb") as fh:
-        fh.write(_zip("y.csv", plain))
-    assert read_export(spark, os.path.join(scratch, "x.csv")).first().path.endswith("/x.csv")
-    rows, _ = ingest(read_export(spark, os.path.join(scratch, "y.csv")), os.path.join(scratch, "staged"))
-    assert [r.id for r in rows.collect()] == [1]
+    with open(os.path.join(scratch, "y z+é.csv.zip"), "wb") as fh:
+        fh.write(_zip("y z+é.csv", plain))
+    assert [r.id for r in parse_stored(spark, os.path.join(scratch, "x.csv")).collect()] == ["1"]
+    only_zipped = parse_stored(spark, os.path.join(scratch, "y z+é.csv")).collect()
+    assert [(r.id, r.path.rsplit("/", 1)[-1]) for r in only_zipped] == [("1", "y z+é.csv")]
+    with pytest.raises(FileNotFoundError, match="neither"):
+        parse_stored(spark, os.path.join(scratch, "none.csv"))
