@@ -21,7 +21,8 @@ from pyspark.sql import SparkSession
 JOB_MODULES = (
     "blotter.plans.report_jobs", "blotter.plans.publish_jobs", "blotter.plans.ingest_jobs",
     "blotter.plans.record_jobs", "blotter.plans.analysis_jobs", "blotter.plans.stream_jobs",
-    "blotter.plans.model_jobs",
+    "blotter.plans.model_jobs", "blotter.plans.refresh_jobs",
+    "blotter.plans.trend_jobs",
 )
 
 

@@ -142,3 +142,34 @@ def version_spans(records: DataFrame, changes: DataFrame) -> DataFrame:
         versions.withColumn("valid_to", following).where(F.col("v.op") != "delete")
         .select("id", "valid_from", "valid_to", *[F.col(f"v.{c}").alias(c) for c in CHANGE_RECORD_COLUMNS if c != "id"])
     )
+
+
+def effects_of_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per change: change_id, id, effect, fields; changes take effect in the order they arrive.
+
+    A change older than the version current at its arrival is ``outdated``.  Any other
+    becomes the current version: the incident is ``added``, ``deleted`` or ``changed`` (in
+    the record columns ``fields``), or nothing happens (``none``, a delete without an
+    incident).  The version before a change is the last one that took effect, and changes
+    take effect exactly if none before them is newer; so two running values over an
+    incident's rows in order replace a join of its versions.
+    """
+    values = [c for c in CHANGE_RECORD_COLUMNS if c not in ("id", "updated_on")]
+    version = F.struct("op", *values).alias("v")
+    kind = receipt_type(changes)
+    rows = changes.select("id", "change_id", "received_at", update_time_key().alias("t"), version).unionByName(
+        current.withColumn("op", F.lit("base")).select(
+            "id", F.lit(None).cast("bigint").alias("change_id"), F.lit(None).cast(kind).alias("received_at"),
+            update_time_key().alias("t"), version))
+    before = Window.partitionBy("id").orderBy(
+        F.col("change_id").isNotNull(), "received_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max("t").over(before)
+    rows = rows.withColumn("counts", newest.isNull() | (F.col("t") >= newest))
+    rows = rows.withColumn("old", F.last(F.when(F.col("counts"), F.col("v")), ignorenulls=True).over(before))
+    was, stays = F.coalesce(F.col("old.op") != "delete", F.lit(False)), F.col("v.op") != "delete"
+    effect = (F.when(~F.col("counts"), "outdated").when(was & stays, "changed").when(stays, "added")
+              .when(was, "deleted").otherwise("none"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"v.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in values]))
+    return rows.where("change_id IS NOT NULL").withColumn("effect", effect).select(
+        "change_id", "id", "effect",
+        F.when(F.col("effect") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("fields"))

@@ -6,6 +6,7 @@ them return, over views named after the tables; the tests compare the jobs with
 
 from __future__ import annotations
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -18,11 +19,13 @@ from blotter.operators.near_repeats import near_repeats
 from blotter.operators.versions import (
     distinct_changes,
     distinct_rows,
+    effects_of_changes,
     latest_versions,
     merge_changes,
     version_spans,
 )
 from blotter.sinks.folders import job_folder, write_parquet
+from blotter.sinks.place_store import places_within, store_places
 from blotter.sinks.tables import ensure_database, new_version, replace_table, swap_table_rows
 from blotter.sources.tables import (
     CHANGE_COLUMNS,
@@ -251,3 +254,38 @@ def incident_validation(spark: SparkSession, tables_dir: str,
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(lambda args: write(*args), splits))
     return staged.select("id", "updated_on", "reasons", "valid")
+
+
+PLACE_COLUMNS = ("id", "event_time", "primary_type", "description", "block", "location_description", "arrest",
+                 "latitude", "longitude")
+
+
+def store_incident_places(spark: SparkSession, tables_dir: str, database: str = "incident_places",
+                          tables_base: str | None = None) -> None:
+    """Store the latest version of every incident for lookups by area and period."""
+    current = latest_versions(read_incidents(spark, tables_dir)).withColumn("event_time", parse_export_time("occurred_raw"))
+    store_places(current.select(*PLACE_COLUMNS), database, tables_base or job_folder(spark, "place_period_lookup", "tables"))
+
+
+def incidents_within(spark: SparkSession, south: float, north: float, west: float, east: float, first_day: str,
+                     last_day: str, database: str = "incident_places") -> DataFrame:
+    """The stored incidents of an area and period, all limits included."""
+    first, last = (datetime.date.fromisoformat(day) for day in (first_day, last_day))
+    period = datetime.datetime.combine(first, datetime.time.min), datetime.datetime.combine(last, datetime.time.max)
+    limits = {"latitude": (south, north), "longitude": (west, east),
+              "event_time": tuple(F.lit(str(t)).cast("timestamp_ntz") for t in period)}
+    return places_within(spark, database, limits)
+
+
+def place_period_lookup(spark: SparkSession, tables_dir: str, south: float = 41.8, north: float = 41.9,
+                        west: float = -87.8, east: float = -87.7, first_day: str = "2015-01-01",
+                        last_day: str = "2015-12-31", database: str = "incident_places") -> DataFrame:
+    """Store all current incidents, then fetch those of one area and period."""
+    store_incident_places(spark, tables_dir, database)
+    return incidents_within(spark, south, north, west, east, first_day, last_day, database)
+
+
+def correction_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each correction did when it arrived: change_id, id, effect and the fields it changed."""
+    return effects_of_changes(latest_versions(read_incidents(spark, tables_dir, CHANGE_RECORD_COLUMNS)),
+                              distinct_changes(read_changes(spark, tables_dir)))
