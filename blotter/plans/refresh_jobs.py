@@ -28,7 +28,7 @@ from blotter.sinks.report_sets import publish_set
 from blotter.sources.tables import read_changes, read_incidents
 
 VERSION_COLUMNS = ENRICH_INPUT + ("updated_on",)
-BUCKETS = 32
+BUCKETS = 8
 REPORT_ROWS = "table_name string, label string, n bigint, rank int"
 
 
@@ -91,21 +91,21 @@ def _merge(spark: SparkSession, candidates: DataFrame, state_dir: str, buckets:
             return state.summary
         paths = [state.folders[b] for b in touched if b in state.folders]
         if paths:
-            versions = versions.unionByName(spark.read.parquet(*paths).select(*own, F.lit(True).alias("known")))
+            versions = versions.unionByName(spark.read.schema(candidates.select(*own).schema).parquet(*paths).select(*own, F.lit(True).alias("known")))
 
     merged = versions.groupBy("id").agg(
         F.max("order").alias("order"), F.max_by("v", "order").alias("v"),
         F.max_by(F.when(known, F.col("v")), F.when(known, F.col("order"))).alias("old"))
     changed = ~F.col("v").eqNullSafe(F.col("old"))
     merged = merged.withColumns({"changed": changed, "old": F.when(changed, F.col("old")), "bucket": bucket})
-    write_parquet(merged.repartition("bucket", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(8))), f"{folder}/versions", ("bucket",))
+    write_parquet(merged.repartition("bucket"), f"{folder}/versions", ("bucket",))
 
     written = spark.read.schema(merged.schema).parquet(f"{folder}/versions").where("changed")
     now = _counted(written.select("id", "v"))
     before = _counted(written.where("old IS NOT NULL").select("id", F.col("old").alias("v")))
     summary = now.unionByName(before.withColumn("n", -F.col("n")))
     if state.summary:
-        summary = summary.unionByName(spark.read.parquet(state.summary))
+        summary = summary.unionByName(spark.read.schema(summary.schema).parquet(state.summary))
     keys = [c for c in summary.columns if c != "n"]
     write_parquet(summary.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0"), f"{folder}/summary")
 
