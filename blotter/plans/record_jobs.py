@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.timeparse import parse_export_time
 from blotter.operators import quality as Q
+from blotter.operators.dense_areas import dense_areas
 from blotter.operators.near_repeats import near_repeats
 from blotter.operators.versions import (
     distinct_changes,
@@ -66,6 +67,22 @@ NEAR_REPEAT_INCIDENTS_SQL = (
     "GROUP BY b.id, b.primary_type"
 )
 
+OFFENCE_HOTSPOTS_SQL = f"""
+WITH RECURSIVE spots AS (
+  SELECT id, primary_type, x_coordinate AS x, y_coordinate AS y FROM ({LATEST_INCIDENT_VERSION_SQL})
+  WHERE isfinite(x_coordinate) AND isfinite(y_coordinate) AND x_coordinate <> 0 AND y_coordinate <> 0),
+pairs AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM spots a JOIN spots b USING (primary_type)
+  WHERE (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 1320 * 1320),
+crowded AS MATERIALIZED (SELECT a AS id FROM pairs GROUP BY a HAVING count(*) >= 5),
+reached AS (
+  SELECT id, id AS hotspot FROM crowded
+  UNION
+  SELECT b, hotspot FROM reached JOIN pairs ON a = reached.id WHERE b IN (SELECT id FROM crowded)),
+members AS (SELECT id, min(hotspot) AS hotspot FROM reached GROUP BY id)
+SELECT hotspot, any_value(primary_type), count(*), min(x), max(x), min(y), max(y)
+FROM members JOIN spots USING (id) GROUP BY hotspot"""
+
 CHANGE_FEED_DEDUP_SQL = (
     "SELECT DISTINCT " + ", ".join(CHANGE_COLUMNS) + " FROM incident_changes"
 )
@@ -148,12 +165,22 @@ def near_repeat_incidents(spark: SparkSession, tables_dir: str, days: int = 30,
 
     Looks at the latest version of each incident with a readable time and a real position.
     """
-    columns = ("id", "updated_on", "primary_type", "occurred_raw", "x_coordinate", "y_coordinate")
-    current = latest_versions(read_incidents(spark, tables_dir, columns)).select(
-        "id", "primary_type", parse_export_time("occurred_raw").alias("event_time"),
-        F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
+    current = _current_positions(spark, tables_dir, "occurred_raw")
+    return near_repeats(current.withColumn("event_time", parse_export_time("occurred_raw")), days, distance)
+
+
+def _current_positions(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """id, primary_type, x, y and ``columns`` of the latest version of each incident with a real position."""
+    read = ("id", "updated_on", "primary_type", "x_coordinate", "y_coordinate") + columns
+    current = latest_versions(read_incidents(spark, tables_dir, read)).select(
+        "id", "primary_type", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"), *columns)
     real = [(F.abs(c) > 0) & (F.abs(c) < float("inf")) for c in ("x", "y")]
-    return near_repeats(current.where(real[0] & real[1]), days, distance)
+    return current.where(real[0] & real[1])
+
+
+def offence_hotspots(spark: SparkSession, tables_dir: str, distance: float = 1320.0, min_n: int = 5) -> DataFrame:
+    """Areas of any shape in which incidents of one offence type crowd together, to direct patrols and prevention."""
+    return dense_areas(_current_positions(spark, tables_dir), distance, min_n)
 
 
 def change_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ folder without that marker.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -83,6 +85,13 @@ def write_parquet(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()
     writer.parquet(folder)
 
 
+def staged(df: DataFrame, *job: str) -> DataFrame:
+    """The rows of ``df``, written to a new folder of the job and read back; this cuts the lineage."""
+    folder = job_folder(df.sparkSession, *job, uuid.uuid4().hex)
+    write_parquet(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_csv(df: DataFrame, folder: str, single_file: bool = True, partition_by: tuple[str, ...] = ()) -> None:
     """Replace ``folder`` with CSV text: a header line, then one line per row.
 
