@@ -6,7 +6,8 @@ import pytest
 import xxhash
 from corpora import documents, odd_rows, prose
 
-from blotter.llm import components, exact_dedup, passage_dedup, simhash_dedup
+from blotter.llm import exact_dedup, passage_dedup, simhash_dedup
+from blotter.operators.components import connected_components
 
 SPACE = "[\x20\x09-\x0D]+"
 
@@ -76,16 +77,10 @@ def test_links_connect_exactly_the_close_marks(spark, max_bits):
             if a < b and ((a ^ b) % (1 << 64)).bit_count() <= max_bits:
                 parent[max(root(a), root(b))] = min(root(a), root(b))
     table = spark.createDataFrame([(m,) for m in marks], "mark long")
-    found = dict(map(tuple, components.connected_components(simhash_dedup.near_links(table, max_bits)).collect()))
+    found = dict(map(tuple, connected_components(simhash_dedup.near_links(table, max_bits)).collect()))
     assert {m: found.get(m, m) for m in marks} == {m: root(m) for m in marks}
 
 
-def test_a_long_chain_is_one_component(spark):
-    links = spark.range(0, 300).selectExpr("id as a", "id + 1 as b")
-    assert {r.root for r in components.connected_components(links).collect()} == {0}
-    assert components.connected_components(links.limit(0)).count() == 0
-
-
 def test_near_duplicates_of_odd_rows(spark):
     found = {(r.doc_id, r.fingerprint): r.component_id for r in simhash_dedup.near_duplicates(documents(spark, odd_rows())).collect()}
     assert found[(1, "0" * 16)] == found[(2, "0" * 16)] == found[(3, "0" * 16)] == 1
