@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import pick
+from blotter.llm.frames import let, pick
 
 
 class Rule(NamedTuple):
@@ -134,16 +134,34 @@ def rule_spans(text: Column, rule: Rule, place: int) -> Column:
     values = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
     matches = F.arrays_zip(gaps.alias("gap"), sizes.alias("size"), values.alias("value"))
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + F.coalesce(match["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"))
-        good = match["value"] >= rule.shortest
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(
-            state["spans"]).alias("spans"))
+    def spans(found: Column) -> Column:
+        ends = running_sums(F.transform(found, lambda m: m["gap"] + m["size"]))
+        placed = F.filter(F.arrays_zip(found.alias("match"), ends.alias("end")), lambda m: m["match"]["value"] >= rule.shortest)
+        return F.transform(placed, lambda m: F.struct(
+            (m["end"] - m["match"]["size"]).alias("start"), F.lit(place).alias("place"), m["end"].alias("end")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(matches, start, add, lambda state: state["spans"])
+    # The piece after the last match belongs to none.
+    return let(F.filter(matches, lambda m: m["size"].isNotNull()), spans)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum up to each element of an array of integers.
+
+    Arrays cannot be added to in place, so an array of n numbers is summed in blocks of
+    about the square root of n: what is copied stays small in texts with very many matches.
+    """
+    def sums(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def in_blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda i: F.slice(values, i, width))
+        return let(blocks, lambda parts: F.flatten(F.zip_with(
+            parts, sums(F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda a, n: a + n)), F.lit(0)),
+            lambda part, start: F.when(part.isNotNull(), F.slice(sums(part, start), F.lit(2), F.size(part))).otherwise(
+                F.array().cast("array<int>")))))
+
+    return let(numbers, lambda values: F.when(F.size(values) > 0, in_blocks(values)).otherwise(F.array().cast("array<int>")))
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_RULES) -> DataFrame:

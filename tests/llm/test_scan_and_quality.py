@@ -36,6 +36,13 @@ def test_base_spans_match_plain_regular_expressions(spark):
             assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s.startswith(k) for s in want) for k in KINDS)
 
 
+def test_texts_full_of_matches(spark):
+    # Made-up hashes and passwords; the time must not grow with the square of their number.
+    rows = [(n, " ".join(f"{i:024x} token=é{i}" if i % 3 else f"secret={i:06}" for i in range(n))) for n in (1, 2, 5, 17, 100_000)]
+    for r in secret_scan.secret_report(documents(spark, rows)).collect():
+        assert r.spans == ",".join(base_spans(dict(rows)[r.doc_id]))
+
+
 def test_format_rules_add_spans(spark):
     text = "see ghp_" + "Z1" * 18 + " and -----BEGIN RSA PRIVATE KEY-----"  # made up
     row = secret_scan.secret_report(documents(spark, [(1, text)])).first()
