@@ -32,7 +32,9 @@ def hotspots(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 300)
 
     Spark's KMeans (k-means|| start, Lloyd iterations) stops when no centre moves; the
     centres returned are then recomputed as the means of the points assigned to them,
-    which at the fixed point equal the model's centres.  Raises if some centre still moves
+    which at the fixed point equal the model's centres.  If some centre has no points, the
+    points farthest from theirs become centres and the iterations go on, so there are fewer
+    than k clusters only if there are fewer positions.  Raises if some centre still moves
     after ``max_iter`` iterations.
     """
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
@@ -40,14 +42,46 @@ def hotspots(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 300)
                    predictionCol="raw_cluster").fit(features)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"the centres still move after {max_iter} iterations; raise max_iter")
-    assigned = model.transform(features)
-    clusters = assigned.groupBy("raw_cluster").agg(
-        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
+    assigned = model.transform(features).select("lat", "lon", "raw_cluster")
+    clusters = _means(assigned)
+    centres = _centres(clusters)
+    if len(centres) < k:
+        clusters = _filled_up(points, centres, k, max_iter)
     # At most k rows: renumber the clusters that kept points as 0, 1, ...
     w = F.dense_rank().over(Window.orderBy("raw_cluster"))
     return clusters.select((w - 1).cast("int").alias("cluster"), "lat", "lon", "n")
 
 
+def _means(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("raw_cluster").agg(
+        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
+
+
+def _centres(clusters: DataFrame) -> list[tuple[float, float]]:
+    return [(r.lat, r.lon) for r in clusters.orderBy("raw_cluster").collect()]
+
+
+def _filled_up(points: DataFrame, centres: list[tuple[float, float]], k: int, max_iter: int) -> DataFrame:
+    """Clusters of a fixed point with k centres, starting from fewer."""
+    spots = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    for _ in range(max_iter):
+        def apart(lat: float, lon: float):
+            return (F.col("lat") - lat) * (F.col("lat") - lat) + (F.col("lon") - lon) * (F.col("lon") - lon)
+
+        nearest = F.array_min(F.array(*(F.struct(apart(*c).alias("apart"), F.lit(i).alias("i")) for i, c in enumerate(centres))))
+        assigned = spots.withColumn("nearest", nearest).withColumn("raw_cluster", F.col("nearest.i"))
+        clusters = assigned.groupBy("raw_cluster").agg(
+            (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"),
+            (F.sum(F.col("lon") * F.col("n")) / F.sum("n")).alias("lon"), F.sum("n").alias("n"))
+        moved = _centres(clusters)
+        far = assigned.where("nearest.apart > 1e-18").orderBy(F.desc("nearest.apart"), "lat", "lon").limit(k - len(moved)).collect()
+        if not far and len(moved) == len(centres) and all(
+                abs(a - b) <= 1e-12 for old, new in zip(centres, moved) for a, b in zip(old, new)):
+            return clusters
+        centres = moved + [(r.lat, r.lon) for r in far]
+    raise RuntimeError(f"the centres still move after {max_iter} iterations; raise max_iter")
+
+
 # ---- arrest likelihood ---------------------------------------------------------------
 
 ARREST_FEATURES_CATEGORICAL = ("primary_type", "location", "district", "hour", "month")

@@ -27,20 +27,19 @@ def canonical_text(c: str | Column) -> Column:
 def case_number_conflicts(records: DataFrame) -> DataFrame:
     """Case numbers carried by two or more distinct ids, with the ids and the row count.
 
-    Rows are first reduced to distinct (case number, id) pairs with their counts (a
-    map-side combined aggregate), then grouped per case number; the id lists are built
-    from one row per pair.
+    Conflicts are found by the smallest and largest id of each case number; only their ids
+    are then gathered.
     """
-    pairs = (
-        records.where(F.col("case_number").isNotNull())
-        .groupBy("case_number", "id").agg(F.count(F.lit(1)).alias("n"))
+    shared = (
+        records.where(F.col("case_number").isNotNull()).groupBy("case_number")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n_rows"))
+        .where("first_id < last_id").select("case_number", "n_rows")
     )
-    per_case = pairs.groupBy("case_number").agg(
-        F.count("id").alias("n_ids"),
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.array_sort(F.collect_list("id")).alias("ids"),
+    return (
+        records.select("case_number", "id").join(shared, "case_number")
+        .groupBy("case_number", "n_rows").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+        .select("case_number", "ids", "n_rows")
     )
-    return per_case.where(F.col("n_ids") >= 2).select("case_number", "ids", "n_rows")
 
 
 def location_text_variants(records: DataFrame) -> DataFrame:

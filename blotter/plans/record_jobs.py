@@ -7,9 +7,7 @@ them return, over views named after the tables; the tests compare the jobs with
 from __future__ import annotations
 
 import datetime
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from blotter.operators.versions import (
 )
 from blotter.sinks.folders import job_folder, write_parquet
 from blotter.sinks.place_store import places_within, store_places
-from blotter.sinks.tables import ensure_database, new_version, replace_table, swap_table_rows
+from blotter.sinks.tables import new_version, replace_table, swap_table_rows, table_on_folder
 from blotter.sources.tables import (
     CHANGE_COLUMNS,
     CHANGE_RECORD_COLUMNS,
@@ -261,26 +259,19 @@ def incident_validation(spark: SparkSession, tables_dir: str,
                         database: str = "incident_quality") -> DataFrame:
     """Split incidents into clean and quarantined rows; one verdict row per input row.
 
-    The checked rows are staged once; the catalog tables ``<database>.clean_incidents``
-    (valid rows) and ``<database>.quarantined_incidents`` (failing rows with their
-    reasons) are replaced from the staged rows, with their data in the folders ``clean``
-    and ``quarantine`` below ``output_dir``.
+    The checked rows are written once, to a new folder below ``output_dir``, valid and failing
+    ones apart.  The catalog tables ``<database>.clean_incidents`` (valid rows) and
+    ``<database>.quarantined_incidents`` (failing rows with their reasons) are then put on its
+    two parts; folders of earlier runs stay.
     """
     out = (output_dir or job_folder(spark, "incident_validation")).rstrip("/")
-    checked = Q.with_validation(read_incidents(spark, tables_dir), read_iucr_codes(spark, tables_dir))
-    write_parquet(checked, f"{out}/_checked")
-    staged = spark.read.parquet(f"{out}/_checked")
-    ensure_database(spark, database)
-    splits = [
-        (staged.where("valid").drop("reasons", "valid"), "clean_incidents", f"{out}/clean"),
-        (staged.where("NOT valid").drop("valid"), "quarantined_incidents", f"{out}/quarantine"),
-    ]
-    # The two tables are independent writes of the staged rows; write them side by side.
-    write = inheritable_thread_target(spark)(
-        lambda rows, name, folder: replace_table(rows, database, name, folder, create_database=False))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(lambda args: write(*args), splits))
-    return staged.select("id", "updated_on", "reasons", "valid")
+    incidents = read_incidents(spark, tables_dir)
+    checked = Q.with_validation(incidents, read_iucr_codes(spark, tables_dir))
+    folder = new_version(out, "checked")
+    write_parquet(checked, folder, ("valid",))
+    table_on_folder(spark, f"{folder}/valid=true", database, "clean_incidents", incidents.schema)
+    table_on_folder(spark, f"{folder}/valid=false", database, "quarantined_incidents", checked.drop("valid").schema)
+    return spark.read.schema(checked.schema).parquet(folder).select("id", "updated_on", "reasons", "valid")
 
 
 PLACE_COLUMNS = ("id", "event_time", "primary_type", "description", "block", "location_description", "arrest",

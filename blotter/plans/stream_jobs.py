@@ -86,10 +86,10 @@ def streaming_change_upsert(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def incremental_file_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                            batch_size: int = 4) -> DataFrame:
+                            batch_bytes: int = FI.BATCH_BYTES) -> DataFrame:
     """Delivered files ingested in arrival batches, resumable after a stop."""
     work = work_folder(spark, "incremental_file_ingest", tables_dir, work_dir)
-    FI.ingest_in_batches(read_delivered_files(spark, tables_dir), work, batch_size)
+    FI.ingest_in_batches(read_delivered_files(spark, tables_dir), work, batch_bytes=batch_bytes)
     return FI.ingested_rows(spark, work)
 
 

@@ -18,11 +18,13 @@ one, rewriting the same partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from blotter.sinks.folders import is_complete, write_parquet
+from blotter.sinks.folders import is_complete, remove_own_folder, staged, write_parquet
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
     PARSED_SCHEMA,
@@ -33,6 +35,8 @@ from blotter.sources.delivered import (
     rejects,
 )
 
+BATCH_BYTES = 16 << 30
+
 
 def receipt_key(path: str = "path", received_at: str = "received_at"):
     """Text key of one receipt: its path and receipt time."""
@@ -135,33 +139,44 @@ def ingested_rejects(spark: SparkSession, target: str) -> DataFrame:
     return rejects(_parsed_rows(spark, target))
 
 
-def ingest_in_batches(files: DataFrame, target: str, batch_size: int = 4,
-                      max_batches: int | None = None) -> int:
-    """Apply the receipts not yet processed, oldest first, ``batch_size`` at a time.
+def ingest_in_batches(files: DataFrame, target: str, batch_size: int | None = None,
+                      max_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> int:
+    """Apply the receipts not yet processed, oldest first, in batches of about ``batch_bytes``.
+
+    With ``batch_size`` a batch has that many files instead.  Returns the number of batches
+    applied.  ``max_batches`` stops early (a later call resumes where this one stopped).
 
-    Returns the number of batches applied.  ``max_batches`` stops early (a later call
-    resumes where this one stopped).
+    Several batches are first written apart in one pass, so each then reads its own files only.
     """
     spark = files.sparkSession
     target = target.rstrip("/")
-    applied = 0
-    while max_batches is None or applied < max_batches:
-        done = processed_receipts(spark, target)
-        pending = files.select("path", "received_at")
-        if done is not None:
-            pending = pending.join(done, ["path", "received_at"], "left_anti")
-        batch_keys = pending.orderBy("received_at", "path").limit(batch_size).collect()
-        if not batch_keys:
-            break
-        last = last_batch(spark, target)
-        batch_id = 0 if last is None else last + 1
-        keys = spark.createDataFrame(batch_keys, pending.schema)
-        # At most batch_size keys: a bounded side.
-        # Their paths also go to the scan as literals, so it can skip other files' bytes.
-        batch = files.where(F.col("path").isin([k["path"] for k in batch_keys])).join(F.broadcast(keys), ["path", "received_at"], "inner")
-        apply_receipts(batch, target, batch_id)
-        applied += 1
-    return applied
+    pending = files.groupBy("path", "received_at").agg(F.max("size_bytes").alias("size_bytes"))
+    done = processed_receipts(spark, target)
+    if done is not None:
+        pending = pending.join(done, ["path", "received_at"], "left_anti")
+    # One short row per file.
+    before = Window.orderBy("received_at", "path").rowsBetween(Window.unboundedPreceding, -1)
+    size, limit = (F.lit(1), batch_size) if batch_size else (F.col("size_bytes"), batch_bytes)
+    number = F.floor(F.coalesce(F.sum(size).over(before), F.lit(0)) / limit)
+    numbered = staged(pending.select("path", "received_at", number.alias("number")), "pending_receipts")
+    numbers = [r.number for r in numbered.select("number").distinct().orderBy("number").collect()][:max_batches]
+    if not numbers:
+        return 0
+
+    batches = files.join(broadcast_if_small(numbered.where(F.col("number") <= numbers[-1])), ["path", "received_at"])
+    last = last_batch(spark, target)
+    first = 0 if last is None else last + 1
+    if len(numbers) == 1:
+        apply_receipts(batches.select(*files.columns), target, first)
+        return 1
+    folder = f"{target}/_pending/{uuid.uuid4().hex}"
+    write_parquet(batches, folder, ("number",))
+    try:
+        for batch_id, n in enumerate(numbers, first):
+            apply_receipts(spark.read.schema(files.schema).parquet(f"{folder}/number={n}"), target, batch_id)
+    finally:
+        remove_own_folder(spark, folder)
+    return len(numbers)
 
 
 def file_ingest_stream(landed: DataFrame, target: str, checkpoint_dir: str,

@@ -26,6 +26,19 @@ def test_hotspots_are_a_fixed_point(spark, sf_mid):
         assert np.allclose(mine.mean(axis=0), centres[i], rtol=1e-6)
 
 
+@pytest.mark.parametrize("positions, k", [(3, 5), (6, 6), (40, 25)])
+def test_every_hotspot_keeps_points(spark, positions, k):
+    # Made-up positions, most incidents on the first of them.
+    spots = [(41.0 + i * i / 1000, -87.0 - i / 100) for i in range(positions)]
+    rows = spots + [spots[0]] * 200
+    out = M.hotspots(spark.createDataFrame(rows, "lat double, lon double"), k=k).collect()
+    assert len(out) == min(positions, k) and sum(r.n for r in out) == len(rows)
+    centres = np.array([[r.lat, r.lon] for r in out])
+    nearest = np.argmin(((np.array(rows)[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
+    for i, r in enumerate(out):
+        assert (nearest == i).sum() == r.n and np.allclose(np.array(rows)[nearest == i].mean(axis=0), centres[i], rtol=1e-6)
+
+
 def test_arrest_model_beats_chance_on_held_out_ids(spark, sf_mid):
     scored, auc = MJ.arrest_likelihood_model(spark, sf_mid, return_auc=True)
     assert auc > 0.6

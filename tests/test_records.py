@@ -87,11 +87,21 @@ def test_latest_version_unparseable_is_earliest(spark):
 def test_validation_tables(spark, sf_small, scratch):
     verdicts = J.incident_validation(spark, sf_small, scratch, database="t_quality")
     assert spark.table("t_quality.clean_incidents").count() + spark.table("t_quality.quarantined_incidents").count() == verdicts.count()
-    clean = spark.read.parquet(f"{scratch}/clean").count()
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    clean = spark.table("t_quality.clean_incidents").count()
+    quarantine = spark.table("t_quality.quarantined_incidents")
     total = spark.read.parquet(f"{sf_small}/incidents.parquet").count()
     assert clean + quarantine.count() == total == verdicts.count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
+    assert spark.table("t_quality.clean_incidents").columns == spark.read.parquet(f"{sf_small}/incidents.parquet").columns
+
+
+def test_validation_without_valid_rows(spark, sf_small, scratch):
+    incidents = spark.read.parquet(f"{sf_small}/incidents.parquet")
+    incidents.withColumn("arrest", F.lit("?")).write.parquet(f"{scratch}/incidents.parquet")
+    spark.read.parquet(f"{sf_small}/iucr_codes.parquet").write.parquet(f"{scratch}/iucr_codes.parquet")
+    J.incident_validation(spark, scratch, f"{scratch}/out", database="t_quality")
+    assert spark.table("t_quality.clean_incidents").count() == 0
+    assert spark.table("t_quality.quarantined_incidents").count() == incidents.count()
 
 
 def test_hot_keys_give_exact_results(spark):
