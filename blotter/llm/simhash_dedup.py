@@ -3,11 +3,12 @@
 Two fingerprints that differ in at most two bits have bit counts per segment that differ by
 at most two in total (the Manhattan distance never exceeds the Hamming distance), so some
 grid point of segment counts lies within one step of both.  Every fingerprint is placed on
-the grid points within one step of its own; those that share no point with another one
-have no partner.  The few that do are verified exactly, in the same way but on the bits
-themselves: fingerprints within one bit of the same value are within two bits of each
-other, and there are at most 65 of them, so no group can grow into a quadratic number of
-pairs and no link is lost.
+the grid points within one step of its own, those at one point are paired, and the pairs
+are verified on the bits themselves.
+
+Pairs at a point grow with the square of its fingerprints, so those at crowded points are
+linked in another exact way: fingerprints within one bit of the same value are within two
+bits of each other, and there are at most 65 of them.  No link is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 _HASHES_AT_ONCE = 1 << 16
+# A grid point with more fingerprints is crowded.
+MOST_PAIRED = 64
 # The lower bit of each two-bit segment.
 _LOW_BITS = 0x5555555555555555
 
@@ -65,8 +68,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, mark long")
 
 
-def _grid_neighbours(marks: DataFrame) -> DataFrame:
-    """The marks that share a grid point of segment counts with another mark.
+def _shared_points(marks: DataFrame) -> DataFrame:
+    """mark, point, here: the grid points of segment counts that hold several marks, and how many.
 
     A segment is two bits wide and its count (0, 1 or 2) fits into the same two bits, so a
     grid point is one long.  Steps between 0 and 1 flip a segment's low bit, steps between
@@ -80,9 +83,11 @@ def _grid_neighbours(marks: DataFrame) -> DataFrame:
         segment = F.shiftrightunsigned("counts", low).bitwiseAND(F.lit(3))
         points.append(F.when(segment < 2, F.col("counts").bitwiseXOR(_bits(1 << low))))
         points.append(F.when(segment > 0, F.col("counts").bitwiseXOR(_bits(3 << low))))
-    placed = counted.select("mark", F.explode(F.array(*points)).alias("point")).filter("point is not null")
+    # Every mark becomes up to 65 rows; few bytes of marks would otherwise be read by few tasks.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = counted.repartition(tasks, "mark").select("mark", F.explode(F.array(*points)).alias("point")).filter("point is not null")
     here = F.count(F.lit(1)).over(Window.partitionBy("point"))
-    return placed.withColumn("here", here).filter("here > 1").select("mark").distinct()
+    return placed.withColumn("here", here).filter("here > 1")
 
 
 def _bits(value: int) -> Column:
@@ -93,19 +98,31 @@ def _bits(value: int) -> Column:
 def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links a, b between distinct marks such that marks within ``max_bits`` bits are connected.
 
-    Marks within one bit of the same value are linked to the smallest of them: any two are
-    at most two bits apart.  With ``max_bits=1`` they are linked to that value itself, if it
-    is a mark.
+    Marks at a grid point are paired and verified, those at crowded points are linked by
+    ``_links_by_value``.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    close = staged(_grid_neighbours(marks), "grid-neighbours")
+    placed = staged(_shared_points(marks), "grid-points")
+    paired = placed.filter(F.col("here") <= MOST_PAIRED)
+    pairs = paired.select("point", F.col("mark").alias("a")).join(paired.select("point", F.col("mark").alias("b")), "point")
+    verified = pairs.filter("a > b").filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
+    crowded = placed.filter(F.col("here") > MOST_PAIRED).select("mark").distinct()
+    return verified.unionByName(_links_by_value(crowded, max_bits)).distinct()
+
+
+def _links_by_value(marks: DataFrame, max_bits: int) -> DataFrame:
+    """Links between marks within one bit of the same value.
+
+    They are linked to the smallest of them: any two are at most two bits apart.  With
+    ``max_bits=1`` they are linked to that value itself, if it is a mark.
+    """
     values = F.array(F.col("mark"), *(F.col("mark").bitwiseXOR(_bits(1 << i)) for i in range(64)))
-    around = close.select("mark", F.explode(values).alias("value"))
+    around = marks.select("mark", F.explode(values).alias("value"))
     same = Window.partitionBy("value")
     hub = F.min("mark") if max_bits == 2 else F.min(F.when(F.col("mark") == F.col("value"), F.col("mark")))
     return around.withColumn("hub", hub.over(same)).filter("hub <> mark").select(
-        F.col("mark").alias("a"), F.col("hub").alias("b")).distinct()
+        F.col("mark").alias("a"), F.col("hub").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -64,6 +64,8 @@ def test_links_connect_exactly_the_close_marks(spark, max_bits):
         start = draw.getrandbits(64)
         for _ in range(12):
             marks.add((start := start ^ 1 << draw.randrange(64) ^ 1 << draw.randrange(64)) - (1 << 63))
+    # Marks with one bit in each of ten segments share a grid point, more than are paired there.
+    marks |= {sum(1 + draw.randrange(2) << 4 * i for i in range(10)) for _ in range(250)}
     marks = sorted(marks)
     parent = {m: m for m in marks}
 
