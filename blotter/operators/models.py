@@ -8,15 +8,22 @@ classifier's weights) are small enough to live on the driver.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.sinks.folders import staged
+
 
 # ---- hotspots ------------------------------------------------------------------------
 
@@ -27,59 +34,112 @@ def hotspot_points(records: DataFrame) -> DataFrame:
         lat.cast("double").alias("lat"), lon.cast("double").alias("lon"))
 
 
-def hotspots(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 300) -> DataFrame:
-    """k-means on (lat, lon) run to a fixed point, then each centre's mean and count.
+def hotspots(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int | None = None) -> DataFrame:
+    """k-means on (lat, lon) run to a fixed point: each centre is the mean of the n points nearest to it.
 
-    Spark's KMeans (k-means|| start, Lloyd iterations) stops when no centre moves; the
-    centres returned are then recomputed as the means of the points assigned to them,
-    which at the fixed point equal the model's centres.  If some centre has no points, the
-    points farthest from theirs become centres and the iterations go on, so there are fewer
-    than k clusters only if there are fewer positions.  Raises if some centre still moves
-    after ``max_iter`` iterations.
+    Spark's KMeans gives the first centres.  From then on most points cannot change their
+    centre, since another one would have to come nearer by more than the centres still move.
+    So a pass over all points sums up those, and the steps that follow read only the others,
+    until some centre has moved too far; then all points are read again, and always once
+    more at the end.  If some centre has no points, the points farthest from theirs become
+    centres, so there are fewer than k clusters only if there are fewer positions.  With
+    ``max_iter``, centres that still move after so many steps are an error.
     """
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="raw_cluster").fit(features)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"the centres still move after {max_iter} iterations; raise max_iter")
-    assigned = model.transform(features).select("lat", "lon", "raw_cluster")
-    clusters = _means(assigned)
-    centres = _centres(clusters)
-    if len(centres) < k:
-        clusters = _filled_up(points, centres, k, max_iter)
-    # At most k rows: renumber the clusters that kept points as 0, 1, ...
-    w = F.dense_rank().over(Window.orderBy("raw_cluster"))
-    return clusters.select((w - 1).cast("int").alias("cluster"), "lat", "lon", "n")
-
-
-def _means(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy("raw_cluster").agg(
-        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
-
-
-def _centres(clusters: DataFrame) -> list[tuple[float, float]]:
-    return [(r.lat, r.lon) for r in clusters.orderBy("raw_cluster").collect()]
-
-
-def _filled_up(points: DataFrame, centres: list[tuple[float, float]], k: int, max_iter: int) -> DataFrame:
-    """Clusters of a fixed point with k centres, starting from fewer."""
-    spots = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    for _ in range(max_iter):
-        def apart(lat: float, lon: float):
-            return (F.col("lat") - lat) * (F.col("lat") - lat) + (F.col("lon") - lon) * (F.col("lon") - lon)
-
-        nearest = F.array_min(F.array(*(F.struct(apart(*c).alias("apart"), F.lit(i).alias("i")) for i, c in enumerate(centres))))
-        assigned = spots.withColumn("nearest", nearest).withColumn("raw_cluster", F.col("nearest.i"))
-        clusters = assigned.groupBy("raw_cluster").agg(
-            (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"),
-            (F.sum(F.col("lon") * F.col("n")) / F.sum("n")).alias("lon"), F.sum("n").alias("n"))
-        moved = _centres(clusters)
-        far = assigned.where("nearest.apart > 1e-18").orderBy(F.desc("nearest.apart"), "lat", "lon").limit(k - len(moved)).collect()
-        if not far and len(moved) == len(centres) and all(
-                abs(a - b) <= 1e-12 for old, new in zip(centres, moved) for a, b in zip(old, new)):
-            return clusters
-        centres = moved + [(r.lat, r.lon) for r in far]
-    raise RuntimeError(f"the centres still move after {max_iter} iterations; raise max_iter")
+    model = KMeans(k=k, seed=seed, maxIter=min(max_iter or 20, 20), featuresCol="features").fit(features)
+    centres = [(float(lat), float(lon)) for lat, lon in model.clusterCenters()]
+    steps, reach = model.summary.numIter, 0.0
+    while True:
+        settled, unsettled = _split(points, centres, reach)
+        start = centres
+        while True:
+            clusters = _step(settled, unsettled, centres)
+            moved = [(lat, lon) for lat, lon, n in clusters if n]
+            whole = len(moved) == len(centres)
+            stride = _farthest_move(centres, moved) if whole else 0.0
+            first, centres = centres is start, moved
+            if whole and stride <= (SAME_PLACE if first else SAME_PLACE / 100):
+                break
+            steps += 1
+            if max_iter and steps >= max_iter:
+                raise RuntimeError(f"the centres still move after {steps} iterations; raise max_iter")
+            if not whole or _farthest_move(start, moved) > reach:
+                break
+        added = _far_points(points, centres, k - len(centres)) if len(centres) < k else []
+        if whole and first and stride <= SAME_PLACE and not added:
+            rows = [(i, *cluster) for i, cluster in enumerate(clusters)]
+            return points.sparkSession.createDataFrame(rows, "cluster int, lat double, lon double, n bigint")
+        centres, reach = centres + added, STRIDES_AHEAD * stride
+
+
+# Degrees; sums of very many coordinates are not exact beyond that.
+SAME_PLACE = 1e-10
+# How far the centres may go before all points are read again, in strides of the last step.
+STRIDES_AHEAD = 10
+
+
+def _farthest_move(before: list[tuple[float, float]], after: list[tuple[float, float]]) -> float:
+    return max((math.dist(a, b) for a, b in zip(before, after)), default=0.0)
+
+
+SUMS = "centre int, lat double, lon double, n bigint"
+
+
+def _sums(centres: list[tuple[float, float]], reach: float | None = None) -> Callable:
+    """A task's sums of the points nearest to each centre.
+
+    With ``reach``, points that may get another centre while none moves farther than that are
+    rows of their own, without a centre (-1).
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lat, lon = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("lat", "lon"))
+            nearest, apart, second = np.zeros(len(lat), int), np.full(len(lat), np.inf), np.full(len(lat), np.inf)
+            for i, (y, x) in enumerate(centres):
+                here = (lat - y) * (lat - y) + (lon - x) * (lon - x)
+                closer = here < apart
+                second = np.minimum(second, np.maximum(here, apart))
+                nearest[closer] = i
+                apart = np.minimum(apart, here)
+            stays = np.full(len(lat), True) if reach is None else np.sqrt(second) - np.sqrt(apart) > 2 * reach + SAME_PLACE
+            n, lats, lons = (np.bincount(nearest[stays], weights, len(centres)) for weights in (None, lat[stays], lon[stays]))
+            used, rest = np.flatnonzero(n), np.count_nonzero(~stays)
+            yield pa.RecordBatch.from_pydict({
+                "centre": np.concatenate([used, np.full(rest, -1)]).astype("int32"),
+                "lat": np.concatenate([lats[used], lat[~stays]]), "lon": np.concatenate([lons[used], lon[~stays]]),
+                "n": np.concatenate([n[used], np.ones(rest)]).astype("int64")})
+
+    return sums
+
+
+def _by_centre(sums: DataFrame) -> dict[int, tuple]:
+    """One row per centre."""
+    return {r[0]: tuple(r)[1:] for r in sums.groupBy("centre").agg(F.sum("lat"), F.sum("lon"), F.sum("n")).collect()}
+
+
+def _split(points: DataFrame, centres: list[tuple[float, float]], reach: float) -> tuple[dict[int, tuple], DataFrame]:
+    """Sums (lat, lon, n) per centre of the points that keep it while no centre moves farther than ``reach``, and the other points."""
+    parts = staged(points.select("lat", "lon").mapInArrow(_sums(centres, reach), SUMS), "hotspots")
+    return _by_centre(parts.where("centre >= 0")), parts.where("centre < 0").select("lat", "lon")
+
+
+def _step(settled: dict[int, tuple], unsettled: DataFrame, centres: list[tuple[float, float]]) -> list[tuple]:
+    """Mean position and number of the points of each centre."""
+    others = _by_centre(unsettled.mapInArrow(_sums(centres), SUMS))
+    clusters = []
+    for i in range(len(centres)):
+        lat, lon, n = (a + b for a, b in zip(settled.get(i, (0.0, 0.0, 0)), others.get(i, (0.0, 0.0, 0))))
+        clusters.append((lat / n, lon / n, n) if n else (None, None, 0))
+    return clusters
+
+
+def _far_points(points: DataFrame, centres: list[tuple[float, float]], number: int) -> list[tuple[float, float]]:
+    """The positions farthest from their nearest centre."""
+    if not centres:
+        return []
+    apart = F.least(*(F.pow(F.col("lat") - lat, F.lit(2)) + F.pow(F.col("lon") - lon, F.lit(2)) for lat, lon in [*centres, centres[0]]))
+    far = points.withColumn("apart", apart).where("apart > 1e-18").select("lat", "lon", "apart").distinct()
+    return [(r.lat, r.lon) for r in far.orderBy(F.desc("apart"), "lat", "lon").limit(number).collect()]
 
 
 # ---- arrest likelihood ---------------------------------------------------------------

@@ -39,6 +39,17 @@ def test_every_hotspot_keeps_points(spark, positions, k):
         assert (nearest == i).sum() == r.n and np.allclose(np.array(rows)[nearest == i].mean(axis=0), centres[i], rtol=1e-6)
 
 
+def test_hotspots_that_settle_slowly(spark):
+    # Made-up positions, almost evenly along a line: centres pass their surplus on from one to the next.
+    ids = np.arange(20_000)
+    lat = 41 + (ids + 0.3 * np.sin(ids)) * 1e-5
+    out = M.hotspots(spark.createDataFrame([(float(x), -87.0) for x in lat], "lat double, lon double"), k=20).collect()
+    centres = np.array([r.lat for r in out])
+    nearest = np.argmin(np.abs(lat[:, None] - centres[None, :]), axis=1)
+    assert len(out) == 20 and [r.n for r in out] == np.bincount(nearest).tolist()
+    assert np.allclose(centres, [lat[nearest == i].mean() for i in range(20)], rtol=0, atol=1e-9)
+
+
 def test_arrest_model_beats_chance_on_held_out_ids(spark, sf_mid):
     scored, auc = MJ.arrest_likelihood_model(spark, sf_mid, return_auc=True)
     assert auc > 0.6
