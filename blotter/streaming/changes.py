@@ -7,7 +7,8 @@ folder through the exactly-once file sink.
 ``change_upsert_stream`` merges each micro-batch into the current incident table.  The
 merge state holds one row per id with its winning candidate, deletes included (a delete
 must keep beating older upserts that arrive later), as Parquet partitioned into buckets
-by a hash of the id.  A micro-batch reads only the buckets its changes fall in, merges,
+by a hash of the id.  The first micro-batch is merged with the records the table starts
+from, in the same write.  A later one reads only the buckets its changes fall in, merges,
 stages the new buckets, and swaps them in with a dynamic partition overwrite, so the
 rewrite grows with the buckets touched rather than with the whole table.  The merge picks
 a maximum, so applying a change twice gives the same state: a micro-batch replayed after
@@ -92,22 +93,24 @@ def change_upsert_stream(changes: DataFrame, base: DataFrame, state_dir: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        candidates = change_candidates(batch)
         if not is_complete(spark, marker):
-            start = winners(record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch)))
-            write_parquet(_spread(start, asked), table, ("bucket",))
+            # The first micro-batch is merged as the table is written, not into the written table.
+            start = record_candidates(base.select(*CHANGE_RECORD_COLUMNS), receipt_type(batch))
+            write_parquet(_spread(winners(start.unionByName(candidates)), asked), table, ("bucket",))
             write_parquet(spark.range(1).select(F.lit(asked).alias("buckets")), marker)
+            return
         buckets = spark.read.parquet(marker).first()["buckets"]
-        candidates = change_candidates(batch).withColumn("bucket", _bucket(buckets))
         scratch = f"{state_dir}/_batches/batch={batch_id}"
         staged_candidates = f"{scratch}/candidates"
         write_parquet(candidates, staged_candidates)
         candidates = spark.read.parquet(staged_candidates)
-        touched = [r.bucket for r in candidates.select("bucket").distinct().collect()]
+        touched = [r.bucket for r in candidates.select(_bucket(buckets).alias("bucket")).distinct().collect()]
         if not touched:
             remove_own_folder(spark, scratch)
             return
         current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        merged = winners(current.drop("bucket").unionByName(candidates.drop("bucket")))
+        merged = winners(current.drop("bucket").unionByName(candidates))
         staged = f"{scratch}/buckets"
         write_parquet(_spread(merged, buckets), staged, ("bucket",))
         _write_buckets(spark.read.parquet(staged), table)

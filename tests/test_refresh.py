@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.operators import models as M
 from blotter.plans import publish_jobs as P
 from blotter.plans import record_jobs as J
+from blotter.sinks.folders import list_folders
 from blotter.sources.tables import read_changes, read_incidents
 from blotter.streaming import changes as C
 from blotter.streaming.sources import parquet_stream, run_to_end
@@ -90,3 +91,11 @@ def test_stream_restart_keeps_the_first_bucket_count(spark, sf_small, scratch):
     state = spark.read.parquet(f"{scratch}/state/table")
     assert state.select("bucket").distinct().count() == 2
     assert rows_of_spark(C.current_table(spark, f"{scratch}/state", base)) == rows_of_spark(J.incident_change_upsert(spark, sf_small))
+
+
+def test_first_batch_is_merged_while_the_table_is_written(spark, sf_small, scratch):
+    base = read_incidents(spark, sf_small, J.CHANGE_RECORD_COLUMNS)
+    stream = parquet_stream(spark, f"{sf_small}/incident_changes.parquet")
+    run_to_end(C.change_upsert_stream(stream, base, f"{scratch}/state", f"{scratch}/checkpoint", 2))
+    assert sorted(list_folders(spark, f"{scratch}/state")) == ["initialized", "table"]
+    assert rows_of_spark(C.current_table(spark, f"{scratch}/state", base)) == rows_of_spark(J.incident_change_upsert(spark, sf_small))
