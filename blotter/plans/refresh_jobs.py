@@ -1,9 +1,10 @@
 """Published reports as one set, and reports kept current while corrections come in.
 
-A rolling refresh keeps two things: the winning version of every incident, in buckets by id,
-and the summary the five reports are computed from.  A batch of corrections reads and
-rewrites only the buckets its incidents fall in.  Each incident it changes counts minus one
-in the summary with its old values and plus one with its new ones, so no other incident is
+A rolling refresh keeps two things: the versions of incidents that won so far, and the
+summary the five reports are computed from.  A batch of corrections looks up its incidents
+among those versions and adds only what now wins over them; earlier versions are not written
+again, except when many batches have left many parts.  Each incident it changes counts minus
+one in the summary with its old values and plus one with its new ones, so no other incident is
 counted again.  Both are written as one step that counts only once it is complete; a batch
 that was stopped, or is delivered again, finds its changes already winning and adds nothing.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.enrich import enrich
-from blotter.operators.versions import change_candidates, latest_versions, receipt_type, record_candidates, resolve
+from blotter.operators.versions import change_candidates, latest_versions, receipt_type, record_candidates, resolve, winners
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.publish_jobs import PUBLISHED_NAMES
 from blotter.plans.report_jobs import ENRICH_INPUT
@@ -28,7 +29,7 @@ from blotter.sinks.report_sets import publish_set
 from blotter.sources.tables import read_changes, read_incidents
 
 VERSION_COLUMNS = ENRICH_INPUT + ("updated_on",)
-BUCKETS = 8
+MOST_PARTS = 50
 REPORT_ROWS = "table_name string, label string, n bigint, rank int"
 
 
@@ -55,52 +56,55 @@ def report_set_publish(spark: SparkSession, tables_dir: str, as_of_year: int | N
 
 
 class _State(NamedTuple):
-    """The last complete step: its number, the number of buckets, their folders and the summary's."""
+    """The last complete step: its number, the folders of winning versions and that of the summary."""
 
     step: int
-    buckets: int
-    folders: dict[int, str]
+    parts: list[str]
     summary: str | None
 
 
-_STEP_SCHEMA = "buckets int, bucket int, folder string"
-_SUMMARY = -1
+_STEP_SCHEMA = "folder string"
 
 
-def _last_state(spark: SparkSession, state_dir: str, buckets: int) -> _State:
+def _last_state(spark: SparkSession, state_dir: str) -> _State:
     steps = [int(name.removeprefix("step-")) for name in list_folders(spark, state_dir) if name.startswith("step-")]
     for step in sorted(steps, reverse=True):
         if is_complete(spark, f"{state_dir}/step-{step}"):
-            # One row per bucket.
-            places = spark.read.schema(_STEP_SCHEMA).parquet(f"{state_dir}/step-{step}").collect()
-            folders = {r.bucket: r.folder for r in places}
-            return _State(step, places[0].buckets, folders, folders.pop(_SUMMARY))
-    return _State(0, buckets, {}, None)
+            # One row per part, and one for the summary.
+            folders = [r.folder for r in spark.read.schema(_STEP_SCHEMA).parquet(f"{state_dir}/step-{step}").collect()]
+            summary = next(f for f in folders if f.endswith("/summary"))
+            return _State(step, sorted(f for f in folders if f != summary), summary)
+    return _State(0, [], None)
 
 
-def _merge(spark: SparkSession, candidates: DataFrame, state_dir: str, buckets: int) -> str:
+def _merge(spark: SparkSession, candidates: DataFrame, state_dir: str) -> str:
     """Merge versions or changes into the state as its next step; return the folder of the new summary."""
-    state = _last_state(spark, state_dir, buckets)
-    bucket = F.pmod(F.xxhash64("id"), F.lit(state.buckets)).cast("int")
+    state = _last_state(spark, state_dir)
     folder = f"{state_dir}/data-{uuid.uuid4().hex}"
-    own, known = ("id", "order", "v"), F.col("known")
-    versions = candidates.select(*own, F.lit(False).alias("known"))
-    if state.folders:
-        touched = [r.bucket for r in candidates.select(bucket.alias("bucket")).distinct().collect()]
-        if not touched:
+    known, parts = F.col("known"), state.parts
+    candidates = candidates.select("id", "order", "v")
+    versions = candidates.withColumn("known", F.lit(False))
+    if parts:
+        # Written first, so that a join knows how few incidents a batch has and leaves the others where they are.
+        write_parquet(winners(candidates), f"{folder}/batch")
+        batch = spark.read.schema(candidates.schema).parquet(f"{folder}/batch")
+        if batch.isEmpty():
             return state.summary
-        paths = [state.folders[b] for b in touched if b in state.folders]
-        if paths:
-            versions = versions.unionByName(spark.read.schema(candidates.select(*own).schema).parquet(*paths).select(*own, F.lit(True).alias("known")))
+        earlier = spark.read.schema(candidates.schema).parquet(*parts)
+        if len(parts) >= MOST_PARTS:
+            write_parquet(winners(earlier), f"{folder}/earlier")
+            parts = [f"{folder}/earlier"]
+            earlier = spark.read.schema(candidates.schema).parquet(*parts)
+        versions = batch.withColumn("known", F.lit(False)).unionByName(
+            earlier.join(batch.select("id"), "id", "left_semi").withColumn("known", F.lit(True)))
 
     merged = versions.groupBy("id").agg(
-        F.max("order").alias("order"), F.max_by("v", "order").alias("v"),
+        F.max("order").alias("order"), F.max_by("v", "order").alias("v"), F.max(F.when(known, F.col("order"))).alias("old_order"),
         F.max_by(F.when(known, F.col("v")), F.when(known, F.col("order"))).alias("old"))
-    changed = ~F.col("v").eqNullSafe(F.col("old"))
-    merged = merged.withColumns({"changed": changed, "old": F.when(changed, F.col("old")), "bucket": bucket})
-    write_parquet(merged.repartition("bucket"), f"{folder}/versions", ("bucket",))
+    merged = merged.where("old_order IS NULL OR order > old_order").drop("old_order")
+    write_parquet(merged, f"{folder}/versions")
 
-    written = spark.read.schema(merged.schema).parquet(f"{folder}/versions").where("changed")
+    written = spark.read.schema(merged.schema).parquet(f"{folder}/versions").where(~F.col("v").eqNullSafe(F.col("old")))
     now = _counted(written.select("id", "v"))
     before = _counted(written.where("old IS NOT NULL").select("id", F.col("old").alias("v")))
     summary = now.unionByName(before.withColumn("n", -F.col("n")))
@@ -109,9 +113,7 @@ def _merge(spark: SparkSession, candidates: DataFrame, state_dir: str, buckets:
     keys = [c for c in summary.columns if c != "n"]
     write_parquet(summary.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0"), f"{folder}/summary")
 
-    folders = state.folders | {int(name.removeprefix("bucket=")): f"{folder}/versions/{name}"
-                               for name in list_folders(spark, f"{folder}/versions")} | {_SUMMARY: f"{folder}/summary"}
-    places = spark.createDataFrame([(state.buckets, *place) for place in folders.items()], _STEP_SCHEMA)
+    places = spark.createDataFrame([(f,) for f in (*parts, f"{folder}/versions", f"{folder}/summary")], _STEP_SCHEMA)
     write_parquet(places.coalesce(1), f"{state_dir}/step-{state.step + 1}")
     return f"{folder}/summary"
 
@@ -121,13 +123,13 @@ def _counted(versions: DataFrame) -> DataFrame:
 
 
 def start_rolling_reports(spark: SparkSession, incidents: DataFrame, received: str, state_dir: str, database: str,
-                          tables_base: str, as_of_year: int, buckets: int = BUCKETS) -> None:
+                          tables_base: str, as_of_year: int) -> None:
     """Publish the reports over the latest version of each incident, and keep the state for later corrections.
 
     ``received`` is the type of the feed's ``received_at``.  A state that exists already is kept.
     """
-    state = _last_state(spark, state_dir, buckets)
-    summary = state.summary or _merge(spark, record_candidates(incidents, received, VERSION_COLUMNS), state_dir, buckets)
+    state = _last_state(spark, state_dir)
+    summary = state.summary or _merge(spark, record_candidates(incidents, received, VERSION_COLUMNS), state_dir)
     publish_set(spark, report_set(spark.read.parquet(summary), as_of_year, "n"), database, tables_base)
 
 
@@ -137,7 +139,7 @@ def refresh_reports(spark: SparkSession, changes: DataFrame, state_dir: str, dat
     A change counts if it wins over all that were received for its incident, in this batch
     or before, so batches may overlap, repeat and come in any order.
     """
-    summary = _merge(spark, change_candidates(changes, VERSION_COLUMNS), state_dir, BUCKETS)
+    summary = _merge(spark, change_candidates(changes, VERSION_COLUMNS), state_dir)
     publish_set(spark, report_set(spark.read.parquet(summary), as_of_year, "n"), database, tables_base)
 
 

@@ -63,3 +63,21 @@ def test_reports_after_each_year_follow_the_feed(spark, sf_small, scratch):
     assert rows(after.where("batch = 2012").drop("batch")) == published(spark, "yearly_test")
     publish_jobs.post_merge_report_run(spark, scratch, YEAR, f"{scratch}/f", "yearly_full_test", f"{scratch}/ft")
     assert published(spark, "yearly_test") == published(spark, "yearly_full_test")
+
+
+def test_a_batch_writes_only_what_it_changes(spark, sf_small, scratch, monkeypatch):
+    where = (f"{scratch}/state", "small_batch_test", f"{scratch}/tables", YEAR)
+    changes = read_changes(spark, sf_small, ("change_id", "op", "received_at") + refresh_jobs.VERSION_COLUMNS)
+    refresh_jobs.start_rolling_reports(spark, read_incidents(spark, sf_small), "timestamp_ntz", *where)
+    before = spark.read.parquet(f"{scratch}/state/data-*/versions").count()
+    few = changes.where("change_id % 10 = 1")
+    refresh_jobs.refresh_reports(spark, few, *where)
+    added = spark.read.parquet(f"{scratch}/state/data-*/versions").count() - before
+    assert 0 < added <= few.select("id").distinct().count()
+
+    # Parts that are put together on the way give the same reports.
+    monkeypatch.setattr(refresh_jobs, "MOST_PARTS", 2)
+    for batch in ("change_id % 10 > 5", "change_id % 10 <= 5"):
+        refresh_jobs.refresh_reports(spark, changes.where(batch), *where)
+    publish_jobs.post_merge_report_run(spark, sf_small, YEAR, f"{scratch}/f", "small_batch_full_test", f"{scratch}/ft")
+    assert published(spark, "small_batch_test") == published(spark, "small_batch_full_test")
