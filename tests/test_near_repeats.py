@@ -42,3 +42,19 @@ def test_crowded_places_and_exact_limits(spark):
 def test_no_incidents(spark):
     empty = spark.createDataFrame([], "id long, primary_type string, event_time timestamp_ntz, x double, y double")
     assert near_repeats(empty).count() == 0
+
+
+def test_incidents_are_read_once(spark):
+    # Reading may include costly work, such as parsing times, that no step should repeat.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    kind = "id long, primary_type string, event_time timestamp_ntz, x double, y double"
+    start = datetime.datetime(2020, 1, 1)
+    rows = [(i, "a", start + datetime.timedelta(days=i), 10.0 * (i % 3), 10.0) for i in range(50)]
+    assert near_repeats(spark.createDataFrame(rows, kind).mapInArrow(counted, kind)).count() == 49
+    assert read.value == 50
