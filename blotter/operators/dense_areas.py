@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def dense_areas(incidents: DataFrame, distance: float = 1320.0, min_n: int = 5)
         F.min("y").alias("y_min"), F.max("y").alias("y_max"))
     squares = staged(squares, "dense_areas")
 
-    roots = connected_components(_links(crowded.join(squares.select(*SQUARE, "square"), SQUARE), distance))
+    roots = _areas(crowded.join(squares.select(*SQUARE, "square"), SQUARE), distance)
     return (squares.join(roots.withColumnRenamed("node", "square"), "square", "left")
             .groupBy(F.coalesce("root", "square").alias("hotspot"))
             .agg(F.min("primary_type").alias("primary_type"), F.sum("n").alias("n"), F.min("x_min").alias("x_min"),
@@ -68,12 +70,13 @@ def _shifted(rows: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
         {"column": F.col("column") + F.col("step.i"), "line": F.col("line") + F.col("step.j")}).drop("step")
 
 
-def _links(crowded: DataFrame, distance: float) -> DataFrame:
-    """Pairs (a, b) of squares that hold two crowded incidents within the distance.
+def _areas(crowded: DataFrame, distance: float) -> DataFrame:
+    """Columns node, root: the squares that chains of crowded incidents within the distance link, by smallest square.
 
     Two squares are compared by the limits of what they hold and by one incident of each.  If
     that settles nothing, both are split and the parts compared, so crowded squares are not
-    compared incident by incident.
+    compared incident by incident.  Squares that others already link are not compared further,
+    which leaves little to split where incidents are many.
     """
     crowded = staged(crowded, "dense_areas")
     whole = _parts(crowded, distance, 0).join(crowded.select(*SQUARE, "square").distinct(), "square")
@@ -90,22 +93,28 @@ def _links(crowded: DataFrame, distance: float) -> DataFrame:
 
     limit = distance * distance
     linked = squared(*(F.col(f"p.one.{c}") - F.col(f"q.one.{c}") for c in ("x", "y"))) <= limit
-    links = None
-    for depth in range(1, DEEPEST + 2):
+    roots = None
+    # The last parts are single positions, which settle every pair.
+    for depth in count(1):
         judged = staged(pairs.where(squared(gap("x"), gap("y")) <= limit).withColumn("linked", linked), "dense_areas")
-        found = judged.where("linked").select("a", "b").distinct()
-        links = found if links is None else links.unionByName(found)
-        unsettled = judged.where("NOT linked").join(found, ["a", "b"], "left_anti")
+        links = judged.where("linked").select("a", "b").distinct()
+        roots = staged(connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b"))), "dense_areas")
+        unsettled = staged(_apart(judged.where("NOT linked"), roots).select(
+            "a", "b", F.col("p.key").alias("p_key"), F.col("q.key").alias("q_key")), "dense_areas")
         if unsettled.isEmpty():
-            return links
+            return roots
         parts = staged(_parts(crowded, distance, depth), "dense_areas")
-        pairs = unsettled.select("a", "b", F.col("p.key").alias("p_key"), F.col("q.key").alias("q_key"))
+        pairs = unsettled
         for square, side in (("a", "p"), ("b", "q")):
             pairs = pairs.join(parts.toDF(square, f"{side}_key", side), [square, f"{side}_key"])
         pairs = pairs.select("a", "b", "p", "q")
-    # The last parts are single positions, which settle every pair.
-    last = pairs.where(linked).select("a", "b").distinct()
-    return links.unionByName(last)
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of squares ``a`` and ``b`` that no chain links yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.toDF(side, f"{side}_root"), side, "left")
+    return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
 
 
 def _parts(crowded: DataFrame, distance: float, depth: int) -> DataFrame:

@@ -63,5 +63,16 @@ def test_crowded_squares_side_by_side(spark):
     assert {tuple(r) for r in got} == all_pairs(rows, 10.0, 5)
 
 
+def test_linked_squares_are_not_split(spark, monkeypatch):
+    # One made-up crowd over many squares, whose chains leave nothing to find out between its squares.
+    draw = random.Random(7)
+    rows = [(i, "a", draw.uniform(0, 60), draw.uniform(0, 60)) for i in range(1200)]
+    depths, parts = [], D._parts
+    monkeypatch.setattr(D, "_parts", lambda crowded, distance, depth: (depths.append(depth), parts(crowded, distance, depth))[1])
+    got = D.dense_areas(spark.createDataFrame(rows, SCHEMA), 10.0, 5).collect()
+    assert {tuple(r) for r in got} == all_pairs(rows, 10.0, 5)
+    assert depths == [0]
+
+
 def test_no_incidents(spark):
     assert D.dense_areas(spark.createDataFrame([], SCHEMA)).count() == 0
