@@ -15,7 +15,7 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.plans.params import resolve_as_of_year
 from blotter.plans.report_jobs import ENRICH_INPUT
 from blotter.plans.run import default_locations, run_reports
-from blotter.sinks.folders import job_folder, write_parquet
+from blotter.sinks.folders import job_folder, scratch_beside, write_parquet
 from blotter.sinks.tables import new_version, table_on_folder
 from blotter.sources.delivered import (
     INGEST_COLUMNS,
@@ -128,7 +128,9 @@ def report_run_from_path(spark: SparkSession, path: str, as_of_year: int | None
     default_staged, default_tables = default_locations(spark, "report_run_from_path")
     staged = (staging_dir or default_staged).rstrip("/")
     folder = f"{staged}/_ingest"
-    write_parquet(parse_stored(spark, path, REPORT_REQUIRED).select("record", *REJECT_COLUMNS, *ENRICH_INPUT), folder)
+    with scratch_beside(spark, folder) as scratch:
+        parsed = parse_stored(spark, path, REPORT_REQUIRED, scratch=scratch)
+        write_parquet(parsed.select("record", *REJECT_COLUMNS, *ENRICH_INPUT), folder)
     parsed = spark.read.parquet(folder)
     unread = parsed.where("record = 'reject' AND line IS NULL").first()
     if unread:
@@ -146,12 +148,12 @@ def load_stored_exports(spark: SparkSession, path: str, database: str = "inciden
     Rejected lines and files lie beside the table's rows, in ``record=reject``.  A number that
     does not parse or a missing column stops the job and leaves the table as it was.
     """
-    parsed = parse_stored(spark, path, STANDARD_HEADER)
     file = F.element_at(F.split("path", "/"), -1).alias("file")
-    typed = parsed.select("record", *REJECT_COLUMNS, file, *[
-        F.col(c).cast(INCIDENT_NUMBERS.get(c, "string")) for c in INCIDENT_COLUMNS])
     folder = new_version(tables_base or job_folder(spark, "load_stored_exports", "tables"), name)
-    write_parquet(typed, folder, partition_by=("record",))
+    with scratch_beside(spark, folder) as scratch:
+        typed = parse_stored(spark, path, STANDARD_HEADER, scratch=scratch).select("record", *REJECT_COLUMNS, file, *[
+            F.col(c).cast(INCIDENT_NUMBERS.get(c, "string")) for c in INCIDENT_COLUMNS])
+        write_parquet(typed, folder, partition_by=("record",))
     # Written in one go: the table is put on the rows' part of the folder.
     unread = spark.read.schema(typed.schema).parquet(folder).where("record = 'reject' AND line IS NULL").first()
     if unread:

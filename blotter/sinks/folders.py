@@ -9,6 +9,8 @@ folder without that marker.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,6 +74,23 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
         fs.delete(p, True)
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make ``folder`` and return its URI."""
+    fs, p = _fs_path(spark, folder)
+    fs.mkdirs(p)
+    return fs.makeQualified(p).toUri().toASCIIString()
+
+
+@contextmanager
+def scratch_beside(spark: SparkSession, folder: str) -> Iterator[str]:
+    """URI of a new folder beside ``folder``, which is deleted when the ``with`` block ends."""
+    scratch = f"{folder.rstrip('/')}-{uuid.uuid4().hex}"
+    try:
+        yield new_folder(spark, scratch)
+    finally:
+        remove_own_folder(spark, scratch)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` exists and holds the success marker of a finished write."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

@@ -129,24 +129,37 @@ def member_name(base: str) -> str:
     return base.rsplit("/", 1)[-1]
 
 
+class UnreadableArchive(Exception):
+    """An archive without its member, or with a damaged one."""
+
+
+def member_text(base: str, file) -> Iterator[bytes]:
+    """The text of the member in an archive (an open binary file), piece by piece."""
+    try:
+        archive = zipfile.ZipFile(file)
+    except zipfile.BadZipFile:
+        raise UnreadableArchive("not a readable zip archive") from None
+    name = member_name(base)
+    if name not in archive.namelist():
+        raise UnreadableArchive(f"archive lacks member {name}")
+    try:
+        with archive.open(name) as member:
+            while piece := member.read(BATCH_BYTES):
+                yield piece
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError) as exc:
+        raise UnreadableArchive(f"damaged archive: {exc}") from exc
+
+
 def open_delivered(path: str, base: str, file):
     """A binary stream of the CSV text in one delivered file (an open binary file), or (None, reason)."""
     if path.endswith(".zip"):
-        try:
-            archive = zipfile.ZipFile(file)
-        except zipfile.BadZipFile:
-            return None, "not a readable zip archive"
-        name = member_name(base)
-        if name not in archive.namelist():
-            return None, f"archive lacks member {name}"
         # Read to the end once: a member that turns out damaged must not leave some rows behind.
         try:
-            with archive.open(name) as member:
-                while member.read(BATCH_BYTES):
-                    pass
-        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError) as exc:
-            return None, f"damaged archive: {exc}"
-        return archive.open(name), None
+            for _ in member_text(base, file):
+                pass
+        except UnreadableArchive as exc:
+            return None, str(exc)
+        return zipfile.ZipFile(file).open(member_name(base)), None
     return file, None
 
 

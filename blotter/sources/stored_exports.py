@@ -5,7 +5,8 @@ own.  Whether a block begins inside a quoted text with line breaks depends on al
 before it.  So a first pass notes for every block how it ends if it begins outside a quoted
 text, and how if it begins inside one; put in order, these notes give each block's true
 beginning.  A record belongs to the block it starts in.  An archive cannot be cut: one task
-inflates its member as a stream.  Neither kind is ever held whole.
+unpacks its member as a stream to a plain file, which is then read like any other.  Neither
+kind is ever held whole.
 
 Tasks open the files through Arrow's file systems (local or shared folders, HDFS, S3, GCS).
 """
@@ -14,21 +15,23 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sinks.folders import list_files
+from blotter.sinks.folders import job_folder, list_files, new_folder
 from blotter.sources.csv_records import BATCH_BYTES, quoted_spans, record_ends
 from blotter.sources.delivered import (
     INGEST_REQUIRED,
     PARSED_ARROW,
     PARSED_SCHEMA,
-    open_delivered,
-    parse_csv_stream,
+    UnreadableArchive,
+    member_text,
     parsed_rows,
     read_header,
     reject_rows,
@@ -38,12 +41,15 @@ BLOCK_BYTES = 128 << 20
 
 
 class Block(NamedTuple):
-    """A part of a plain file, or a whole archive (``upto`` is then 0)."""
+    """A part of a plain file, which may have been unpacked from an archive."""
 
     uri: str
     start: int
     upto: int
     size: int
+    # The file as delivered, and why nothing in it can be read, if so.
+    delivered: str
+    unreadable: str | None = None
     # Known after the first pass: the block begins inside a quoted text, the place by which
     # a record that runs into this or the next block has ended, and the first line's number.
     inside: bool = False
@@ -54,11 +60,11 @@ class Block(NamedTuple):
 
     @property
     def path(self) -> str:
-        return unquote(self.uri)
+        return unquote(self.delivered)
 
 
-BLOCK_SCHEMA = ("uri string, start long, upto long, size long, inside boolean, own_limit long, "
-                "next_inside boolean, next_limit long, first_line long")
+BLOCK_SCHEMA = ("uri string, start long, upto long, size long, delivered string, unreadable string, inside boolean, "
+                "own_limit long, next_inside boolean, next_limit long, first_line long")
 _NOTE_SCHEMA = "uri string, start long, lines long, quotes boolean, from_outside boolean, from_inside boolean"
 
 
@@ -74,14 +80,42 @@ def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return sorted((uri, size) for uri, size in found.items() if not (uri.endswith(".zip") and uri[:-4] in found))
 
 
+def _place(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+
+
 def open_stored(uri: str) -> pa.NativeFile:
     """The file at ``uri``, open for reading at any place."""
-    from pyarrow.fs import FileSystem
-
-    files, path = FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    files, path = _place(uri)
     return files.open_input_file(path)
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the member of each archive to its place as a plain file; gives its size, or why it cannot be read."""
+    for batch in batches:
+        for archive, target in zip(*batch.to_pydict().values()):
+            files, path = _place(target)
+            size, reason = 0, None
+            with open_stored(archive) as file, files.open_output_stream(path) as out:
+                try:
+                    for piece in member_text(unquote(archive)[:-4], file):
+                        size += out.write(piece)
+                except UnreadableArchive as exc:
+                    reason = str(exc)
+            yield pa.RecordBatch.from_pylist([{"uri": target, "size": size, "delivered": archive, "unreadable": reason}])
+
+
+def _unpacked(spark: SparkSession, archives: list[str], scratch: str | None) -> list[tuple[str, int, str, str | None]]:
+    """URI and size of the plain files unpacked from archives, by one task each, with the archive and what is wrong with it."""
+    if not archives:
+        return []
+    folder = scratch or new_folder(spark, job_folder(spark, "unpacked", uuid.uuid4().hex))
+    places = [(uri, f"{folder}/{i}.csv") for i, uri in enumerate(archives)]
+    tasks = spark.createDataFrame(places, "archive string, target string").repartitionByRange(len(places), "archive")
+    return [tuple(r) for r in tasks.mapInArrow(
+        _unpack, "uri string, size long, delivered string, unreadable string").collect()]
+
+
 def _line_start(file, at: int, size: int) -> int:
     """Where the first line that begins at ``at`` or later begins."""
     if at == 0 or at >= size:
@@ -110,7 +144,7 @@ def _after_open_record(file, at: int, limit: int) -> int:
     return limit
 
 
-class _Stretch(io.RawIOBase):
+class Stretch(io.RawIOBase):
     """The bytes of a file between two places, as a stream."""
 
     def __init__(self, file, start: int, end: int):
@@ -134,7 +168,7 @@ def _note_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         with open_stored(block.uri) as file:
             start, end = _line_start(file, block.start, block.size), _line_start(file, block.upto, block.size)
-            stream, rest = _Stretch(file, start, end), b""
+            stream, rest = Stretch(file, start, end), b""
             lines, quotes, outside, inside = 0, False, False, True
             while chunk := stream.read(BATCH_BYTES):
                 lines += chunk.count(b"\n")
@@ -207,32 +241,33 @@ def _parse_block(block: Block, file, required: tuple[str, ...]) -> Iterator[pa.R
     if block.start == 0:
         start, line = len(first), 2
     elif start > at:
-        line += _Stretch(file, at, start).read().count(b"\n")
-    yield from parsed_rows(_Stretch(file, start, end), header, block.path, block.path, PARSED_ARROW, first_line=line)
+        line += Stretch(file, at, start).read().count(b"\n")
+    yield from parsed_rows(
+        Stretch(file, start, end), header, block.path.removesuffix(".zip"), block.path, PARSED_ARROW, first_line=line)
 
 
 def parse_stored(spark: SparkSession, path: str, required: tuple[str, ...] = INGEST_REQUIRED,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES, scratch: str | None = None) -> DataFrame:
     """Rows and rejects of the export files at ``path``, as ``delivered.parse_files`` gives them.
 
-    ``path`` is that of the file, in a row without ``.zip``.
+    ``path`` is that of the file, in a row without ``.zip``.  Archives are unpacked to the folder
+    with the URI ``scratch``, which must stay until the rows have been read; without it, to a new
+    one below the shared folder.
     """
     files = stored_files(spark, path)
-    plain = [Block(uri, start, min(start + block_bytes, size), size)
-             for uri, size in files if not uri.endswith(".zip") for start in range(0, max(size, 1), block_bytes)]
-    blocks = _with_beginnings(spark, plain) + [Block(uri, 0, 0, size) for uri, size in files if uri.endswith(".zip")]
+    texts = [(uri, size, uri, None) for uri, size in files if not uri.endswith(".zip")]
+    texts += _unpacked(spark, [uri for uri, _ in files if uri.endswith(".zip")], scratch)
+    unreadable = [Block(uri, 0, 0, 0, archive, reason) for uri, _, archive, reason in texts if reason]
+    blocks = _with_beginnings(spark, [
+        Block(uri, start, min(start + block_bytes, size), size, delivered)
+        for uri, size, delivered, reason in texts if not reason for start in range(0, max(size, 1), block_bytes)])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
+            if block.unreadable:
+                yield reject_rows(block.path, block.unreadable)
+                continue
             with open_stored(block.uri) as file:
-                if not block.uri.endswith(".zip"):
-                    yield from _parse_block(block, file, required)
-                    continue
-                base = block.path[:-4]
-                stream, reason = open_delivered(block.path, base, file)
-                if stream is None:
-                    yield reject_rows(block.path, reason)
-                else:
-                    yield from parse_csv_stream(stream, base, required, PARSED_ARROW, delivered_path=block.path)
-
-    return _one_per_task(spark, blocks).mapInArrow(parse, PARSED_SCHEMA)
+                yield from _parse_block(block, file, required)
+
+    return _one_per_task(spark, blocks + unreadable).mapInArrow(parse, PARSED_SCHEMA)

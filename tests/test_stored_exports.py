@@ -7,6 +7,7 @@ import zipfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import ingest_jobs
 from blotter.sources import csv_records
@@ -56,6 +57,25 @@ def test_many_blocks_give_the_rows_of_one(spark, scratch, block_bytes):
     assert found(parse_stored(spark, path, block_bytes=block_bytes)) == one
 
 
+def test_the_text_of_an_archive_is_parsed_by_many_tasks(spark, scratch):
+    lines = with_line_breaks(400)
+    # Made up for the test: a short row, and an archive with some bytes overwritten.
+    lines[50] = b"1,2\n"
+    data = HEADER + b"".join(lines)
+    plain = parse_stored(spark, stored(scratch, "a.csv", data))
+    stored(scratch, "b.csv.zip", zipped("b.csv", data))
+    rows = parse_stored(spark, f"{scratch}/b.csv", block_bytes=997)
+    assert found(rows) == found(plain)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+    assert {(r.record, r.path.rsplit("/", 1)[-1]) for r in rows.collect()} == {("row", "b.csv"), ("reject", "b.csv.zip")}
+    damaged = bytearray(zipped("c.csv", data))
+    damaged[500:600] = bytes(100)
+    stored(scratch, "c.csv.zip", damaged)
+    (reject,) = parse_stored(spark, f"{scratch}/c.csv", block_bytes=997).collect()
+    assert (reject.record, reject.line, reject.path.rsplit("/", 1)[-1]) == ("reject", None, "c.csv.zip")
+    assert reject.reason.startswith("damaged archive")
+
+
 @pytest.mark.parametrize("block_bytes", [30_000, 1 << 27])
 def test_damage_costs_only_its_own_lines(spark, scratch, block_bytes):
     # Damaged on purpose: a stray quote, a quote that is never closed and a byte that is not UTF-8.
